@@ -1,0 +1,137 @@
+"""What a trip should take and cost, as linear models fitted with Spark ML.
+
+Both are solved from their normal equations, which take one pass over the training trips
+whatever their number.
+"""
+
+from __future__ import annotations
+
+import math
+from datetime import date
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from faremill.functions.rules import DEFAULT_LIMITS
+from faremill.functions.times import midnight
+from faremill.operators.trips import once_per_message
+from faremill.schemas import ROUTE
+from faremill.sources.scratch import materialize
+
+# Ids and codes are folded into this many slots, which bounds the size of a model.
+_ZONE_SLOTS = 320
+_TARIFF_SLOTS = 100
+
+# A zone, hour or tariff needs about this many trips before its own effect counts.
+_PRIOR_TRIPS = 4
+
+# A fare this far from the model's, in currency units, gets half weight in the next fit.
+_FARE_TOLERANCE = 2.0
+_LOWEST_FARE = 0.01
+
+
+def predict_durations(trips: DataFrame, cutoff: date) -> DataFrame:
+    """Learn durations from the trips before ``cutoff`` and predict those of all later ones.
+
+    A duration is a power of the distance, times a factor each for the hour (weekdays and
+    weekends apart), the pickup zone and the dropoff zone. An unseen zone gets factor 1.
+    """
+    usable = once_per_message(
+        trips.where(_plausible()), "pickup_ts", "trip_distance", *ROUTE, "trip_duration_min"
+    )
+    hour = F.hour("pickup_ts") + 24 * (F.weekday("pickup_ts") >= 5).cast("int")
+    rows = materialize(usable).select(
+        "*",
+        F.log("trip_duration_min").alias("label"),
+        F.log("trip_distance").alias("log_distance"),
+        _slot(hour, 48, "hour"),
+        _slot(F.col("pu_location_id"), _ZONE_SLOTS, "origin"),
+        _slot(F.col("do_location_id"), _ZONE_SLOTS, "destination"),
+    )
+    factors = ["hour", "origin", "destination"]
+    indicators = [f"is_{name}" for name in factors]
+    stages = [
+        OneHotEncoder(inputCols=factors, outputCols=indicators),
+        VectorAssembler(inputCols=["log_distance", *indicators], outputCol="features"),
+    ]
+    bounds = math.log(DEFAULT_LIMITS.min_duration_min), math.log(DEFAULT_LIMITS.max_duration_min)
+    return _predict_later(rows, cutoff, Pipeline(stages=stages).fit(rows)).select(
+        "msg_offset",
+        F.col("trip_duration_min").alias("actual_min"),
+        F.exp(_clamped(*bounds)).alias("predicted_min"),
+    )
+
+
+def expected_fares(trips: DataFrame, cutoff: date, overcharge_factor: float = 2) -> DataFrame:
+    """Learn the tariffs from the trips before ``cutoff`` and price all later ones.
+
+    Each rate code has a base charge and rates per mile and per minute; an unseen code gets the
+    common ones. The history holds overcharges too, so a second fit discounts the fares that the
+    first could not explain. A fare above ``overcharge_factor`` times its price is flagged.
+    """
+    fare = F.col("fare_amount")
+    priced = trips.where(_plausible() & (fare > 0) & (fare <= DEFAULT_LIMITS.max_fare))
+    meter = ["trip_distance", "trip_duration_min"]
+    usable = once_per_message(priced, "pickup_ts", "rate_code_id", *meter, fare)
+    rows = materialize(usable).select(
+        "*",
+        fare.cast("double").alias("label"),
+        F.lit(1.0).alias("base"),
+        _slot(F.col("rate_code_id"), _TARIFF_SLOTS, "tariff"),
+    )
+    stages = [
+        VectorAssembler(inputCols=["base", *meter], outputCol="meter"),
+        Interaction(inputCols=["tariff", "meter"], outputCol="tariff_meter"),
+        VectorAssembler(inputCols=[*meter, "tariff_meter"], outputCol="features"),
+    ]
+    expected = _clamped(_LOWEST_FARE, DEFAULT_LIMITS.max_fare)
+    return _predict_later(rows, cutoff, PipelineModel(stages), _FARE_TOLERANCE).select(
+        "msg_offset",
+        fare,
+        expected.alias("expected_fare"),
+        (fare > overcharge_factor * expected).alias("is_overcharge"),
+    )
+
+
+def _plausible() -> Column:
+    limits, distance = DEFAULT_LIMITS, F.col("trip_distance")
+    return (
+        F.isnotnull("pickup_ts")
+        & F.col("trip_duration_min").between(limits.min_duration_min, limits.max_duration_min)
+        & (distance > 0)
+        & (distance <= limits.max_distance)
+    )
+
+
+def _slot(code: Column, slots: int, name: str) -> Column:
+    """A category with a last slot for null. Stating its size saves Spark ML a pass to find it."""
+    index = F.coalesce(F.pmod(code, slots), F.lit(slots)).cast("double")
+    return index.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": slots + 1}})
+
+
+def _clamped(lowest: float, highest: float) -> Column:
+    return F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
+
+
+def _predict_later(
+    rows: DataFrame, cutoff: date, features: PipelineModel, tolerance: float | None = None
+) -> DataFrame:
+    """The rows from ``cutoff`` on, with the ``prediction`` of a model of the earlier ones."""
+    rows = features.transform(rows)
+    is_earlier = F.col("pickup_ts") < midnight(cutoff)
+    training, later = rows.where(is_earlier), rows.where(~is_earlier)
+    count = training.count()
+    if not count:
+        if not later.isEmpty():
+            raise ValueError(f"there are no usable trips before {cutoff} to learn from")
+        return later.withColumn("prediction", F.lit(0.0))
+    ridge = LinearRegression(solver="normal", regParam=_PRIOR_TRIPS / count, standardization=False)
+    model = ridge.fit(training)
+    if tolerance:
+        miss = (F.col("label") - F.col("prediction")) / tolerance
+        weighted = model.transform(training).withColumn("trust", 1 / (1 + miss * miss))
+        model = ridge.setWeightCol("trust").fit(weighted.drop("prediction"))
+    return model.transform(later)
