@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremill.analytics.revenue import named_borough
-from faremill.functions.rules import Checks, label_checks, labels, with_fallback
+from faremill.functions.numbers import exceeds
+from faremill.functions.rules import (
+    DEFAULT_LIMITS,
+    Checks,
+    label_checks,
+    labels,
+    rule_checks,
+    upper_limits,
+    with_fallback,
+)
 from faremill.functions.times import arrival_date
 from faremill.operators.trips import once_per_message
 from faremill.operators.zones import look_up
+from faremill.sources.scratch import materialize
 
 
 def anomaly_labels(anomalies: DataFrame) -> DataFrame:
@@ -46,6 +57,7 @@ def with_totals(counts: DataFrame) -> DataFrame:
     A subtotal adds up labels, of which a trip can have several; the grand total counts trips.
     The positions are numbered in one task, over at most twelve rows per borough.
     """
+    counts = materialize(counts)
     by_label = Window.partitionBy("borough").orderBy("anomaly_type")
     trips = F.when(F.row_number().over(by_label) == 1, F.col("borough_rows"))
     grand_total = counts.select(trips.alias("trips")).agg(
@@ -93,6 +105,51 @@ def label_overlap(anomalies: DataFrame) -> DataFrame:
     )
 
 
+def limit_sensitivity(
+    trips: DataFrame, factors: Sequence[float] = (0.5, 0.75, 1, 1.5, 2)
+) -> DataFrame:
+    """What each upper limit would flag at some multiples of its value, the others unchanged.
+
+    ``sole_count`` and ``sole_revenue`` cover the flagged rows that break no other rule, which
+    are the ones that this limit alone keeps out of the reports. Rows are first counted per set
+    of verdicts, of which there are few.
+    """
+    checks = rule_checks()
+    tried = [
+        (label, F.col(measure), float(limit * factor))
+        for label, (measure, limit) in upper_limits(DEFAULT_LIMITS).items()
+        for factor in factors
+    ]
+    verdicts = trips.groupBy(
+        *(broken.alias(label) for label, broken in checks.items()),
+        *(exceeds(value, limit).alias(f"over_{n}") for n, (_, value, limit) in enumerate(tried)),
+    ).agg(F.count("*").alias("rows"), F.sum("total_amount").alias("revenue"))
+    outcomes = [
+        F.struct(
+            F.lit(label).alias("anomaly_type"),
+            F.lit(limit).alias("upper_limit"),
+            F.col(f"over_{n}").alias("flagged"),
+            F.greatest(*(other for other in checks if other != label)).alias("breaks_another"),
+        )
+        for n, (label, _, limit) in enumerate(tried)
+    ]
+
+    def total(column: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(column)).otherwise(0))
+
+    flagged = F.col("flagged")
+    sole = flagged & ~F.col("breaks_another")
+    return (
+        verdicts.select("rows", "revenue", F.inline(F.array(*outcomes)))
+        .groupBy("anomaly_type", "upper_limit")
+        .agg(
+            total("rows", flagged).alias("flagged_count"),
+            total("rows", sole).alias("sole_count"),
+            total("revenue", sole).alias("sole_revenue"),
+        )
+    )
+
+
 def anomaly_rate_by_vendor_day(trips: DataFrame, anomalies: DataFrame) -> DataFrame:
     """Each vendor's daily share of anomalous trips, next to that of all vendors."""
     arrivals = trips.select("vendor_id", arrival_date(), F.lit(False).alias("is_anomaly")).union(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
-from operator import add, and_
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from pyspark.sql.types import NumericType, StructField
 from faremill.functions.numbers import or_zero, whole_cents
 from faremill.functions.rules import DEFAULT_LIMITS, AnomalyLimits
 from faremill.functions.times import parse_time_leniently, seconds_between
+from faremill.operators.columns import with_computed
 from faremill.operators.trips import once_per_message
 from faremill.schemas import CHARGES, ROUTE
 
@@ -68,16 +69,19 @@ def total_mismatches(trips: DataFrame, tolerance_cents: int = 1) -> DataFrame:
 
     An amount that is NaN or beyond a billion isn't money, so such a trip can't be checked.
     """
-    is_money = [F.abs(or_zero(name)) <= _LARGEST_AMOUNT for name in (*CHARGES, "total_amount")]
-    checkable = reduce(and_, is_money)
-    charged = reduce(add, (whole_cents(or_zero(name)) for name in CHARGES))
-    amounts = trips.select(
-        "msg_offset",
-        "vendor_id",
-        F.when(checkable, charged).alias("charged_cents"),
-        F.when(checkable, whole_cents(or_zero("total_amount"))).alias("total_cents"),
-    ).withColumn("difference_cents", F.col("total_cents") - F.col("charged_cents"))
-    return amounts.where(F.abs("difference_cents") > tolerance_cents).distinct()
+
+    def cents(name: str) -> Column:
+        amount = or_zero(name)
+        return F.when(F.abs(amount) <= _LARGEST_AMOUNT, whole_cents(amount))
+
+    amounts = with_computed(
+        trips, charged_cents=reduce(add, map(cents, CHARGES)), total_cents=cents("total_amount")
+    )
+    difference = F.col("total_cents") - F.col("charged_cents")
+    wrong = amounts.where(F.abs(difference) > tolerance_cents)
+    return once_per_message(
+        wrong, "vendor_id", "charged_cents", "total_cents", difference.alias("difference_cents")
+    )
 
 
 def repair_times(trips: DataFrame, limits: AnomalyLimits = DEFAULT_LIMITS) -> DataFrame:

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faremill.analytics.revenue import named_borough
+from faremill.functions.numbers import or_zero
 from faremill.functions.times import seconds_between
+from faremill.operators.copies import split_off_repeated
 from faremill.operators.ordering import id_block, with_row_number
 from faremill.schemas import TRIP_KEY
 from faremill.sources.scratch import lookup_table
@@ -57,3 +60,29 @@ def refund_pairs(trips: DataFrame, anomalies: DataFrame) -> DataFrame:
         delay.alias("delay_s"),
     )
     return pairs.where(F.isnotnull("refund_offset")).drop(*CHARGE_KEY, "row_number")
+
+
+def net_revenue_per_borough(trips: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """Each borough's reported trips and revenue, and what is left without repeats and refunds.
+
+    The standing report counts every stored row. Here a trip counts once, in its latest version,
+    as ``refunded`` if a refund shares its key and otherwise as ``net``.
+    """
+    amounts = trips.select("*", named_borough(), or_zero("total_amount").alias("total"))
+    sale = F.struct("msg_offset", "borough", "total").alias("sale")
+    events = amounts.select(*TRIP_KEY, sale).union(
+        anomalies.where(is_refund()).select(*TRIP_KEY, F.lit(None))
+    )
+    single, shared = split_off_repeated(events, TRIP_KEY)
+    standing = F.when(F.some(F.isnull("sale")), "refunded").otherwise("net")
+    latest = shared.groupBy(*TRIP_KEY).agg(F.max("sale").alias("sale"), standing.alias("standing"))
+    settled = latest.union(single.withColumn("standing", F.lit("net"))).where(F.isnotnull("sale"))
+    counted = settled.select("sale.borough", "sale.total", "standing").union(
+        amounts.select("borough", "total", F.lit("reported"))
+    )
+    figures = []
+    for name in ("reported", "refunded", "net"):
+        counts = F.col("standing") == name
+        figures.append(F.count_if(counts).alias(f"{name}_trips"))
+        figures.append(F.sum(F.when(counts, F.col("total")).otherwise(0)).alias(f"{name}_revenue"))
+    return counted.groupBy("borough").agg(*figures)

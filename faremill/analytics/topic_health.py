@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,9 +57,15 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     A member is ``unknown``; a field is ``missing``, ``null`` or of the ``wrong_type``. Messages
     are first counted per shape, of which there are few, and only shapes are taken apart.
     """
+    # With all 18 fields and no 18th comma a message conforms, and needn't be parsed again.
+    text = F.col("payload").cast("string")
+    conforms = reduce(and_, map(F.isnotnull, FIELD_NAMES)) & (
+        F.substring_index(text, ",", len(FIELD_NAMES)) == text
+    )
+    suspects = with_trip_fields(messages).where(~conforms)
     members = F.col("members")
-    objects = with_computed(messages, members=payload_members(F.col("payload")))
-    objects = with_trip_fields(objects.where(members.isNotNull()))
+    objects = with_computed(suspects, members=payload_members(F.col("payload")))
+    objects = objects.where(members.isNotNull())
     field_issues = [
         F.when(F.isnotnull(name), None)
         .when(members[name].isNotNull(), f"{name}:wrong_type")

@@ -32,22 +32,31 @@ class AnomalyLimits:
 DEFAULT_LIMITS = AnomalyLimits()
 
 
-def _rule_table(limits: AnomalyLimits, measure: Callable[[str], Column]) -> dict[str, Column]:
-    fare, distance = measure("fare_amount"), measure("trip_distance")
-    passengers, duration = measure("passenger_count"), measure("trip_duration_min")
-    # The anomaly labels, each with its rule.
+def upper_limits(limits: AnomalyLimits) -> dict[str, tuple[str, float]]:
+    """The labels for a value that is too high, each with its measure and that measure's limit."""
     return {
-        "fare_too_high": exceeds(fare, limits.max_fare),
-        "fare_zero_or_negative": fare <= 0,
-        "distance_too_high": exceeds(distance, limits.max_distance),
-        "distance_zero_or_negative": distance <= 0,
-        "too_many_passengers": passengers > limits.max_passengers,
-        "no_passengers": passengers <= 0,
+        "fare_too_high": ("fare_amount", limits.max_fare),
+        "distance_too_high": ("trip_distance", limits.max_distance),
+        "too_many_passengers": ("passenger_count", limits.max_passengers),
+        "duration_too_long": ("trip_duration_min", limits.max_duration_min),
+    }
+
+
+def _rule_table(limits: AnomalyLimits, measure: Callable[[str], Column]) -> dict[str, Column]:
+    too_high = {
+        label: exceeds(measure(name), limit)
+        for label, (name, limit) in upper_limits(limits).items()
+    }
+    # The labels for a value that is too low, each with its rule.
+    too_low = {
+        "fare_zero_or_negative": measure("fare_amount") <= 0,
+        "distance_zero_or_negative": measure("trip_distance") <= 0,
+        "no_passengers": measure("passenger_count") <= 0,
         "negative_tip": measure("tip_amount") < 0,
         "negative_total": measure("total_amount") < 0,
-        "duration_too_long": exceeds(duration, limits.max_duration_min),
-        "duration_too_short": duration < limits.min_duration_min,
+        "duration_too_short": measure("trip_duration_min") < limits.min_duration_min,
     }
+    return too_high | too_low
 
 
 def rule_checks(limits: AnomalyLimits = DEFAULT_LIMITS) -> Checks:

@@ -12,35 +12,41 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_METER_DATE = r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4}) "
+_METER_DATE = r"\A\d\d?/\d\d?/(?!0000)\d{4} "
 
 # The form that meters write: M/d/yyyy H:mm.
-_METER_TIME = _METER_DATE + r"(\d{1,2}:\d\d)\z"
+_METER_TIME = _METER_DATE + r"\d\d?:\d\d\z"
 
 # Other forms that turn up in the feed.
-_WITH_SECONDS = _METER_DATE + r"(\d{1,2}:\d\d:\d\d)\z"
-_TWELVE_HOUR = _METER_DATE + r"((?:0?[1-9]|1[0-2]):\d\d) [AP]M\z"
+_WITH_SECONDS = _METER_DATE + r"\d\d?:\d\d:\d\d\z"
+_TWELVE_HOUR = _METER_DATE + r"(?:0?[1-9]|1[0-2]):\d\d [AP]M\z"
 _ISO = r"\A(?!0000)\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d\z"
 
 
-def _month_first(text: Column, form: str) -> Column:
-    year_first = F.regexp_replace(text, form, "$3-$1-$2 $4")
-    return F.when(text.rlike(form), year_first.try_cast("timestamp_ntz"))
+def _month_first(text: Column) -> Column:
+    """Read ``2/13/2023 7:05`` by moving the year to the front, where a cast expects it.
+
+    Unlike a parse with a pattern, a cast doesn't depend on the session's time parser policy.
+    """
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    year_and_clock = F.substring_index(text, "/", -1)
+    year_first = F.overlay(year_and_clock, F.concat(F.lit("-"), month_and_day), pos=5, len=0)
+    return year_first.try_cast("timestamp_ntz")
 
 
 def parse_meter_time(text: Column) -> Column:
     """A time written exactly as ``2/13/2023 7:05``; null for other forms and impossible dates."""
-    return _month_first(text, _METER_TIME)
+    return F.when(text.rlike(_METER_TIME), _month_first(text))
 
 
 def parse_time_leniently(text: Column) -> Column:
     """A time in the meter form, that form with seconds or AM/PM, or ISO; blanks may surround it."""
     text = F.trim(text)
-    on_the_dial = _month_first(text, _TWELVE_HOUR)
+    on_the_dial = F.when(text.rlike(_TWELVE_HOUR), _month_first(F.substring_index(text, " ", 2)))
     half_days = text.endswith("PM").cast("int") - (F.hour(on_the_dial) == 12).cast("int")
     return F.coalesce(
         parse_meter_time(text),
-        _month_first(text, _WITH_SECONDS),
+        F.when(text.rlike(_WITH_SECONDS), _month_first(text)),
         add_hours(on_the_dial, half_days * 12),
         F.when(text.rlike(_ISO), text.try_cast("timestamp_ntz")),
     )

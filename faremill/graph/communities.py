@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremill.functions.text import or_unknown
+from faremill.operators.tally import Tally
+from faremill.operators.zones import look_up
 from faremill.schemas import ROUTE
 from faremill.sources.scratch import materialize
 
@@ -31,24 +33,25 @@ def travel_communities(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-
     """
     if min_gain <= 0:
         raise ValueError("min_gain must be above 0")
-    edges = materialize(_edges(trips, zones))
-    boroughs = zones.select(
-        F.col("zone_location_id").alias("location_id"), or_unknown("borough").alias("community")
-    )
-    members = edges.groupBy("location_id").agg(F.sum("trips").alias("trip_ends"))
-    members = members.join(boroughs, "location_id")
-    all_ends = edges.agg(F.sum("trips")).first()[0]
-    if all_ends:
-        current = _assess(materialize(members), edges, all_ends)
+    tally = Tally(ends=F.sum("trips"))
+    edges = materialize(tally.watch(_edges(trips, zones)))
+    members = edges.where(F.col("location_id") == F.col("neighbour_id"))
+    members = look_up(members, zones, "location_id", community="borough")
+    members = members.withColumn("community", or_unknown("community"))
+    if all_ends := tally["ends"]:
+        current = _assess(members, edges, all_ends)
         while current.best_gain > min_gain:
             current = _improve(current, edges, all_ends)
         members = current.zones
-    names = members.groupBy("community").agg(F.min("location_id").alias("community_id"))
-    return members.join(names, "community").select("location_id", "trip_ends", "community_id")
+    name = F.min("location_id").over(Window.partitionBy("community"))
+    return members.select("location_id", "trip_ends", name.alias("community_id"))
 
 
 def _edges(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """The trips between each two zones of the lookup, listed once from either side."""
+    """The trips between each two zones of the lookup, listed once from either side.
+
+    Every zone also has an edge without trips to itself, which ties it to its own community.
+    """
     pairs = (
         trips.where(F.col("pu_location_id") != F.col("do_location_id"))
         .groupBy(F.least(*ROUTE).alias("low"), F.greatest(*ROUTE).alias("high"))
@@ -56,8 +59,11 @@ def _edges(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
     for end in ("low", "high"):
         pairs = pairs.join(zones, F.col(end) == F.col("zone_location_id"), "semi")
-    sides = F.create_map("low", "high", "high", "low")
-    return pairs.select(F.explode(sides).alias("location_id", "neighbour_id"), "trips")
+    for end in ("location_id", "neighbour_id"):
+        pairs = pairs.withColumn(end, F.explode(F.array("low", "high")))
+    between = F.when(F.col("location_id") != F.col("neighbour_id"), F.col("trips")).otherwise(0)
+    edges = pairs.groupBy("location_id", "neighbour_id").agg(F.sum(between).alias("trips"))
+    return edges.withColumn("trip_ends", F.sum("trips").over(Window.partitionBy("location_id")))
 
 
 def _improve(current: _Assessment, edges: DataFrame, all_ends: int) -> _Assessment:
@@ -66,8 +72,7 @@ def _improve(current: _Assessment, edges: DataFrame, all_ends: int) -> _Assessme
     attempts = (gain > 0, gain >= current.best_gain / 2, F.col("location_id") == current.best_mover)
     for moves in attempts:
         community = F.when(moves, F.col("target")).otherwise(F.col("community"))
-        members = current.zones.select("location_id", "trip_ends", community.alias("community"))
-        result = _assess(members, edges, all_ends)
+        result = _assess(current.zones.withColumn("community", community), edges, all_ends)
         if result.modularity > current.modularity + current.best_gain / 2:
             break
     return result
@@ -75,36 +80,34 @@ def _improve(current: _Assessment, edges: DataFrame, all_ends: int) -> _Assessme
 
 def _assess(members: DataFrame, edges: DataFrame, all_ends: int) -> _Assessment:
     neighbours = members.select(
-        F.col("location_id").alias("neighbour_id"), F.col("community").alias("target")
+        F.col("location_id").alias("neighbour_id"),
+        F.col("community").alias("target"),
+        F.sum("trip_ends").over(Window.partitionBy("community")).alias("target_ends"),
     )
-    sizes = members.groupBy(F.col("community").alias("target")).agg(
-        F.sum("trip_ends").alias("target_ends")
+    ties = (
+        edges.join(neighbours, "neighbour_id")
+        .groupBy("location_id", "trip_ends", "target", "target_ends")
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.some(F.col("location_id") == F.col("neighbour_id")).alias("at_home"),
+        )
     )
-    ties = edges.join(neighbours, "neighbour_id").groupBy("location_id", "target")
-    ties = ties.agg(F.sum("trips").alias("trips")).join(sizes, "target").join(members, "location_id")
 
     # A zone's pull toward a community: their share of all trips, less what chance would give.
-    at_home = F.col("target") == F.col("community")
-    weight = F.col("trip_ends") / all_ends
+    at_home, weight = F.col("at_home"), F.col("trip_ends") / all_ends
     others = F.col("target_ends") / all_ends - F.when(at_home, weight).otherwise(0)
     pull = F.col("trips") / all_ends - weight * others
-    home_sizes = sizes.toDF("community", "home_ends")
-    home_chance = weight * (F.col("home_ends") / all_ends - weight)
-    home_pull = F.sum(F.when(at_home, F.col("trips")).otherwise(0)) / all_ends - home_chance
-    assessed = (
-        ties.join(home_sizes, "community")
-        .groupBy("location_id", "trip_ends", "community", "home_ends")
-        .agg(
-            F.max_by("target", F.struct(pull, "target")).alias("target"),
-            (2 * (F.max(pull) - home_pull)).alias("gain"),
-            (home_pull - weight * weight).alias("modularity"),
-        )
+    home_pull = F.max_by(pull, at_home)
+    assessed = ties.groupBy("location_id", "trip_ends").agg(
+        F.max_by("target", at_home).alias("community"),
+        F.max_by("target", F.struct(pull, "target")).alias("target"),
+        (2 * (F.max(pull) - home_pull)).alias("gain"),
+        (home_pull - weight * weight).alias("modularity"),
     )
-    totals = Observation()
-    assessed = assessed.observe(
-        totals,
-        F.sum("modularity").alias("modularity"),
-        F.max("gain").alias("best_gain"),
-        F.max_by("location_id", F.struct("gain", "location_id")).alias("best_mover"),
+    totals = Tally(
+        modularity=F.sum("modularity"),
+        best_gain=F.max("gain"),
+        best_mover=F.max_by("location_id", F.struct("gain", "location_id")),
     )
-    return _Assessment(materialize(assessed), **totals.get)
+    assessed = materialize(totals.watch(assessed))
+    return _Assessment(assessed, totals["modularity"], totals["best_gain"], totals["best_mover"])

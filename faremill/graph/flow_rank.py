@@ -1,90 +1,104 @@
-"""Where a cab that keeps taking trips tends to end up: weighted PageRank over routes."""
+"""Where a cab that keeps taking trips tends to end up: weighted PageRank over routes.
+
+Let one cab start at every location, and let it stop wherever the PageRank walk would jump. The
+scores are proportional to the visits that these cabs pay (Del Corso, Gulli and Romani, 2005).
+That takes no edge for a jump and no special case for a location without pickups.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremill.analytics.demand import both_ends
+from faremill.operators.tally import Tally
 from faremill.schemas import ROUTE
 from faremill.sources.scratch import materialize
 
-_STEPS_PER_JOB = 16
-_MOVES_PER_TASK = 250_000
-
 
-def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+def flow_rank(
+    trips: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-12,
+    routes_per_task: int = 500_000,
+) -> DataFrame:
     """Each location's pickups, dropoffs and PageRank, as ``flow_score``.
 
     A walk follows a random trip from its location with probability ``damping``. Otherwise,
-    and from a location without pickups, it jumps to any location. The walk is advanced until
-    a step shifts less than ``tolerance`` of it.
+    and from a location without pickups, it jumps to any location.
+
+    This is a block Jacobi iteration. Locations are dealt into blocks of at most about
+    ``routes_per_task`` routes. In each pass a task per block settles the visits within it, and
+    a join carries them between blocks, until none changes by more than ``tolerance`` of itself.
+    A city of a few hundred zones needs one pass, where plain power iteration needs dozens.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    routes = materialize(trips.groupBy(*ROUTE).agg(F.count("*").alias("trips")))
-    is_pickup, count = F.col("is_pickup"), F.col("trips")
-    locations = (
-        routes.select(count, both_ends(location_id=ROUTE))
+    size = Tally(routes=F.count("*"))
+    routes = materialize(size.watch(trips.groupBy(*ROUTE).agg(F.count("*").alias("trips"))))
+    blocks = 1 + size["routes"] // routes_per_task
+
+    def block(location: str) -> Column:
+        return F.pmod(F.xxhash64(location), blocks)
+
+    locations = _locations(routes).withColumn("block", block("location_id"))
+    moves = routes.join(locations, F.col("pu_location_id") == F.col("location_id")).select(
+        *ROUTE,
+        (damping * F.col("trips") / F.col("pickup_count")).alias("chance"),
+        block("do_location_id").alias("block"),
+    )
+    stays = block("pu_location_id") == F.col("block")
+    within, between = moves.where(stays), moves.where(~stays)
+
+    starts = locations.withColumns(dict.fromkeys(("entering", "visits", "before"), F.lit(1.0)))
+    visited = materialize(_settle(starts, within, tolerance))
+    converged = blocks == 1
+    while not converged:
+        progress = Tally(change=F.max(F.abs(1 - F.col("before") / F.col("visits"))))
+        visited = materialize(progress.watch(_settle(_carry(visited, between), within, tolerance)))
+        converged = progress["change"] <= tolerance
+    score = F.col("visits") / visited.agg(F.sum("visits")).scalar()
+    return visited.select("location_id", "pickup_count", "dropoff_count", score.alias("flow_score"))
+
+
+def _locations(routes: DataFrame) -> DataFrame:
+    is_pickup, trips = F.col("is_pickup"), F.col("trips")
+    return (
+        routes.select(trips, both_ends(location_id=ROUTE))
         .groupBy("location_id")
         .agg(
-            F.sum(F.when(is_pickup, count).otherwise(0)).alias("pickup_count"),
-            F.sum(F.when(~is_pickup, count).otherwise(0)).alias("dropoff_count"),
+            F.sum(F.when(is_pickup, trips).otherwise(0)).alias("pickup_count"),
+            F.sum(F.when(~is_pickup, trips).otherwise(0)).alias("dropoff_count"),
         )
     )
-    shares = _long_run_shares(_moves(routes, locations, damping), tolerance)
-    shares = shares.where(~F.col("jumping"))
-    score = F.col("share") / shares.agg(F.sum("share")).scalar()
-    return locations.join(shares.select("location_id", score.alias("flow_score")), "location_id")
-
 
-def _moves(routes: DataFrame, locations: DataFrame, damping: float) -> DataFrame:
-    """The walk's transition probabilities.
 
-    Jumps pass through one extra state, ``jumping``. That takes two moves per location instead
-    of one per pair, and leaves the proportions among locations as they are.
-    """
-
-    def moves(rows, start, end, probability):
-        return rows.select(
-            F.lit(start is None).alias("jumping"),
-            (F.col(start) if start else F.lit(0)).cast("long").alias("location_id"),
-            F.lit(end is None).alias("next_jumping"),
-            (F.col(end) if end else F.lit(0)).cast("long").alias("next_location_id"),
-            probability.alias("probability"),
-        )
-
-    pickups = F.col("pickup_count")
-    each = 1 / locations.agg(F.count("*")).scalar()
-    from_pickups = routes.join(locations, F.col("pu_location_id") == F.col("location_id"))
-    return (
-        moves(from_pickups, *ROUTE, damping * F.col("trips") / pickups)
-        .union(moves(locations, "location_id", None, F.when(pickups > 0, 1 - damping).otherwise(1)))
-        .union(moves(locations, None, "location_id", each / 2))
-        # Lingering keeps the walk from swinging between the extra state and the locations.
-        .union(moves(locations, None, None, each / 2))
+def _carry(locations: DataFrame, moves: DataFrame) -> DataFrame:
+    """Renew ``entering``: the cab that starts at a location, and those from other blocks."""
+    sources = locations.select(F.col("location_id").alias("pu_location_id"), "visits")
+    arrivals = (
+        moves.join(sources, "pu_location_id")
+        .groupBy(F.col("do_location_id").alias("location_id"))
+        .agg(F.sum(F.col("visits") * F.col("chance")).alias("arriving"))
     )
+    carried = locations.join(arrivals, "location_id", "left")
+    return carried.withColumn("entering", 1 + F.zeroifnull("arriving")).drop("arriving")
 
 
-def _long_run_shares(moves: DataFrame, tolerance: float) -> DataFrame:
-    """Power iteration, several steps to a job and with as many tasks as the moves need."""
-    state = ["jumping", "location_id"]
-    moves = materialize(moves)
-    tasks = 1 + moves.count() // _MOVES_PER_TASK
-    moves = moves.repartition(tasks, *state)
+def _settle(locations: DataFrame, moves: DataFrame, tolerance: float) -> DataFrame:
+    """Renew ``visits`` by following the entering cabs for as long as they stay in their block."""
 
-    def step(shares: DataFrame) -> DataFrame:
-        arrivals = moves.join(shares.hint("shuffle_hash"), state).groupBy(
-            *(F.col(f"next_{name}").alias(name) for name in state)
-        )
-        return arrivals.agg(F.sum(F.col("share") * F.col("probability")).alias("share"))
-
-    shares = moves.where("jumping").select(*state).distinct().withColumn("share", F.lit(1.0))
-    while True:
-        for _ in range(_STEPS_PER_JOB):
-            shares = step(shares)
-        shares = materialize(shares)
-        change = step(shares).union(shares.withColumn("share", -F.col("share")))
-        change = change.groupBy(*state).agg(F.abs(F.sum("share")).alias("shift"))
-        if (change.agg(F.sum("shift")).first()[0] or 0) < tolerance:
-            return shares
+    def settle_block(block: pd.DataFrame, own_moves: pd.DataFrame) -> pd.DataFrame:
+        ids = pd.Index(block["location_id"])
+        source, target = (ids.get_indexer(own_moves[end]) for end in ROUTE)
+        chance, entering = own_moves["chance"].to_numpy(), block["entering"].to_numpy()
+        previous, visits = 0, block["visits"].to_numpy()
+        while np.abs(1 - previous / visits).max() > tolerance:
+            moved = np.bincount(target, weights=chance * visits[source], minlength=len(ids))
+            previous, visits = visits, entering + moved
+        return block.assign(before=block["visits"], visits=visits)
+
+    by_block = locations.groupBy("block").cogroup(moves.groupBy("block"))
+    return by_block.applyInPandas(settle_block, locations.schema)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from faremill.functions.numbers import or_zero
 from faremill.functions.times import minutes_between
-from faremill.operators.columns import with_computed
+from faremill.operators.columns import with_fields
 from faremill.schemas import CHARGES, ROUTE
 from faremill.sources.scratch import lookup_table
 
@@ -36,7 +36,8 @@ class _Aspect:
 def _bin(value: Column, unit: float, ratio: float) -> Column:
     """Bins that are even within ``unit`` of zero and beyond that grow by ``ratio`` each."""
     position = F.rint(F.asinh(value / unit) / math.log(ratio))
-    return F.when(value.isNotNull(), F.greatest(F.least(position, F.lit(_LAST_BIN)), F.lit(-_LAST_BIN)))
+    in_range = F.greatest(F.least(position, F.lit(_LAST_BIN)), F.lit(-_LAST_BIN))
+    return F.when(value.isNotNull(), in_range)
 
 
 def _aspects() -> dict[str, _Aspect]:
@@ -94,22 +95,23 @@ def score_trips(trips: DataFrame, model: DataFrame, threshold: float = 2) -> Dat
     """
     model = lookup_table(model)
     observations = _observations()
-    scored = with_computed(trips, **observations)
-    for name in observations:
-        alike = F.zeroifnull(F.col("trips_in_bin")[F.col(f"{name}.bin")])
-        surprise = F.when(F.isnotnull(f"{name}.bin"), F.log1p("trips_in_mode") - F.log1p(alike))
+    scored = trips
+    for name, observation in observations.items():
+        alike = F.zeroifnull(F.col("trips_in_bin")[F.col("bin")])
+        surprise = F.when(F.isnotnull("bin"), F.log1p("trips_in_mode") - F.log1p(alike))
         scored = (
-            scored.join(model, F.col(f"{name}.histogram") == F.col("histogram"), "left")
+            with_fields(scored, observation)
+            .join(model, "histogram", "left")
             .withColumn(f"{name}_surprise", F.zeroifnull(surprise) / math.log(10))
-            .drop(name, *model.columns)
+            .drop("bin", *model.columns)
         )
     surprises = {name: F.col(f"{name}_surprise") for name in observations}
     highest = F.greatest(*surprises.values())
     oddest = F.coalesce(*(F.when(value == highest, name) for name, value in surprises.items()))
-    return scored.withColumns(
-        {
-            "anomaly_score": reduce(add, surprises.values()),
-            "is_unusual": highest >= threshold,
-            "oddest_aspect": F.when(highest >= threshold, oddest),
-        }
+    return scored.select(
+        *trips.columns,
+        *surprises.values(),
+        reduce(add, surprises.values()).alias("anomaly_score"),
+        (highest >= threshold).alias("is_unusual"),
+        F.when(highest >= threshold, oddest).alias("oddest_aspect"),
     )

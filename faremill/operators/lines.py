@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,22 +13,28 @@ HEADER, BLANK, ACCEPTED, REJECTED = "header", "blank", "accepted", "rejected"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add each line's ``cells``, its 18 typed fields and its ``status``.
+    """Add each line's ``cells``, its 18 typed fields, its first ``failure`` and its ``status``.
 
-    ``lines`` come from `faremill.sources.trip_files`. A field that is absent or invalid is
-    null and makes the line ``rejected``; the other statuses are ``header``, ``blank`` and
-    ``accepted``. Decimals keep double precision until a message is decoded.
+    ``lines`` have their layout from `faremill.sources.trip_files`. A field that is absent or
+    invalid is null and makes the line ``rejected``. Other lines are ``blank`` or ``accepted``,
+    or the ``header`` if they are marked so. Decimals keep double precision until a message is
+    decoded.
     """
+    # In one step the generated method would be too long for the JVM to compile.
+    cells = {f"{name}_cell": _cell(number) for number, name in enumerate(FIELD_NAMES)}
     split = with_computed(lines, cells=split_cells(F.col("line_text")))
-    typed = with_computed(split, **{field.name: _value(field) for field in TRIP_FIELDS})
-    cells = F.col("cells")
+    picked = with_computed(split, **cells)
+    values = {field.name: _value(field, F.col(cell)) for field, cell in zip(TRIP_FIELDS, cells)}
+    typed = with_computed(picked, **values).drop(*cells)
+
+    failures = (F.when(F.isnull(name), number) for number, name in enumerate(FIELD_NAMES))
     status = (
-        F.when(F.col("is_header"), HEADER)
-        .when((F.size(cells) == 1) & (cells[0] == ""), BLANK)
-        .when(reduce(and_, (F.isnotnull(name) for name in FIELD_NAMES)), ACCEPTED)
+        F.when(F.col("is_header") if "is_header" in lines.columns else F.lit(False), HEADER)
+        .when(F.col("cells") == F.lit([""]), BLANK)
+        .when(F.isnull("failure"), ACCEPTED)
         .otherwise(REJECTED)
     )
-    return typed.withColumn("status", status)
+    return typed.withColumn("failure", F.coalesce(*failures)).withColumn("status", status)
 
 
 def has_status(status: str) -> Column:
@@ -40,30 +43,29 @@ def has_status(status: str) -> Column:
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """The rejected lines, unchanged, each with the first field that failed and why.
+    """The rejected ones among numbered lines, unchanged, with the first field that failed and why.
 
     ``reason`` is ``no_column`` if the header lacks the field, ``short_line`` if the line
     ends before its cell, and otherwise ``bad_value``, with the cell as ``bad_text``.
     """
-    first_failure = F.coalesce(
-        *(F.when(F.isnull(name), number) for number, name in enumerate(FIELD_NAMES))
+    failure = F.col("failure")
+    reason = (
+        F.when(F.get("layout", failure).isNull(), "no_column")
+        .when(_cell(failure).isNull(), "short_line")
+        .otherwise("bad_value")
     )
-    failed = parsed.where(has_status(REJECTED)).withColumn("failure", first_failure)
-    index = F.get("layout", F.col("failure"))
-    cell = F.get("cells", index)
-    reason = F.when(index.isNull(), "no_column").when(cell.isNull(), "short_line")
-    return failed.select(
+    return parsed.where(has_status(REJECTED)).select(
         "file_name",
         "line_no",
-        F.get(F.lit(list(FIELD_NAMES)), F.col("failure")).alias("bad_field"),
-        reason.otherwise("bad_value").alias("reason"),
-        strip(cell).alias("bad_text"),
+        F.get(F.lit(list(FIELD_NAMES)), failure).alias("bad_field"),
+        reason.alias("reason"),
+        strip(_cell(failure)).alias("bad_text"),
         "line_text",
     )
 
 
 def tally_per_file(parsed: DataFrame) -> DataFrame:
-    """Account for each file's lines: one header, and the blank, sent and skipped ones."""
+    """Account for each file's numbered lines: one header, and the blank, sent and skipped ones."""
     return parsed.groupBy("file_name").agg(
         F.count("*").alias("line_count"),
         F.count_if(has_status(BLANK)).alias("blank_count"),
@@ -72,8 +74,11 @@ def tally_per_file(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _value(field: TripField) -> Column:
-    cell = F.get("cells", F.get("layout", TRIP_FIELDS.index(field)))
+def _cell(field_number: Column | int) -> Column:
+    return F.get("cells", F.get("layout", field_number))
+
+
+def _value(field: TripField, cell: Column) -> Column:
     if field.form is CellForm.TEXT:
         return strip(cell)
     if field.form is CellForm.INTEGER:

@@ -1,0 +1,24 @@
+"""Counting rows while a job writes them, instead of in a pass of its own."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Observation
+
+
+class Tally:
+    """Named counts or sums over the rows that pass one point of a job.
+
+    Watch the rows after the job's last shuffle. Spark counts a task of that stage once, however
+    often a lost executor makes it run.
+    """
+
+    def __init__(self, **aggregates: Column) -> None:
+        self._aggregates = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+        self._observation = Observation()
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows. The first action on them fills the tally."""
+        return rows.observe(self._observation, *self._aggregates)
+
+    def __getitem__(self, name: str) -> int:
+        return self._observation.get[name] or 0

@@ -6,17 +6,19 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremill.functions.payloads import encode_trip
+from faremill.operators.copies import possible_partners
 from faremill.operators.lines import ACCEPTED, REJECTED, has_status, parse_lines, rejected_lines
 from faremill.operators.ordering import id_block, with_row_number
+from faremill.operators.tally import Tally
 from faremill.operators.trips import decode_messages, once_per_message
 from faremill.schemas import FIELD_NAMES, TRIP_FIELDS
 from faremill.sources.scratch import lookup_table, materialize
 from faremill.sources.topics import Topic
-from faremill.sources.trip_files import read_trip_files
+from faremill.sources.trip_files import lay_out_text, read_text
 
 log = logging.getLogger(__name__)
 
@@ -34,22 +36,24 @@ class IngestCounts:
 
 def ingest_files(spark: SparkSession, files: str | Sequence[str], topic: Topic) -> IngestCounts:
     """Publish one JSON message per accepted line of trip files. Bad lines are counted."""
-    return publish_lines(read_trip_files(spark, files), topic)
+    return publish_text(read_text(spark, files), topic)
 
 
-def publish_lines(lines: DataFrame, topic: Topic, delivery: str | None = None) -> IngestCounts:
-    """Publish the accepted lines, each with its ``file_name`` beside it, counting as they pass."""
-    tally = Observation()
-    if not topic.publish(_accepted(lines, tally).select(encode_trip(), "file_name"), delivery):
+def publish_text(text: DataFrame, topic: Topic, delivery: str | None = None) -> IngestCounts:
+    """Publish the accepted lines of raw text, each with its ``file_name`` beside it."""
+    if delivery and topic.holds(text.sparkSession, delivery):
         log.info("the topic already holds delivery %s", delivery)
         return IngestCounts()
-    counts = IngestCounts(tally.get["accepted"], tally.get["rejected"])
+    files = lay_out_text(text)
+    accepted, tally = _accepted(files.lines)
+    topic.publish(accepted.select(encode_trip(), "file_name"), delivery)
+    counts = IngestCounts(sent=tally[ACCEPTED], skipped=tally[REJECTED] - files.header_count)
     log.info("sent %d messages, skipped %d lines", counts.sent, counts.skipped)
     return counts
 
 
 def quarantine_lines(lines: DataFrame, folder: str) -> DataFrame:
-    """Write the rejected lines with their reasons to a new Parquet folder; return its rows."""
+    """Write the rejected ones among numbered lines to a new Parquet folder; return its rows."""
     rejected = rejected_lines(parse_lines(lines))
     rejected.hint("rebalance").write.parquet(folder)
     return lines.sparkSession.read.schema(rejected.schema).parquet(folder)
@@ -58,21 +62,17 @@ def quarantine_lines(lines: DataFrame, folder: str) -> DataFrame:
 def resume_ingest(
     lines: DataFrame, published: DataFrame, topic: Topic
 ) -> tuple[DataFrame, IngestCounts]:
-    """Publish the accepted lines that are not among the ``published`` messages; return them.
+    """Publish the accepted numbered lines that the ``published`` messages lack; return them.
 
     Lines carry no id, so they are matched on all 18 fields. Where m messages match several
     equal lines, the first m of those count as published, which keeps real repeats.
     """
-    tally, sent = Observation(), Observation()
-    accepted = materialize(_accepted(lines, tally).select(*_LINE, *FIELD_NAMES))
+    accepted, tally = _accepted(lines)
+    accepted = materialize(accepted.select(*_LINE, *FIELD_NAMES))
     remaining = accepted.join(lookup_table(_published_lines(accepted, published)), _LINE, "anti")
-    counted = remaining.observe(sent, F.count("*").alias("lines"))
-    topic.publish(counted.select(encode_trip(), "file_name"))
-    counts = IngestCounts(
-        sent=sent.get["lines"],
-        skipped=tally.get["rejected"],
-        already_published=tally.get["accepted"] - sent.get["lines"],
-    )
+    sent = Tally(lines=F.count("*"))
+    topic.publish(sent.watch(remaining).select(encode_trip(), "file_name"))
+    counts = IngestCounts(sent["lines"], tally[REJECTED], tally[ACCEPTED] - sent["lines"])
     log.info(
         "found %d lines already published, sent %d, skipped %d",
         counts.already_published,
@@ -84,19 +84,23 @@ def resume_ingest(
 
 def republish(stored: DataFrame, topic: Topic) -> None:
     """Publish each stored message's 18 fields again, with its old offset as ``source_offset``."""
-    messages = once_per_message(stored, encode_trip())
-    topic.publish(messages.withColumnRenamed("msg_offset", "source_offset"))
+    messages = once_per_message(stored, *FIELD_NAMES)
+    topic.publish(messages.select(encode_trip(), F.col("msg_offset").alias("source_offset")))
 
 
-def _accepted(lines: DataFrame, tally: Observation) -> DataFrame:
-    counts = [F.count_if(has_status(status)).alias(status) for status in (ACCEPTED, REJECTED)]
-    return parse_lines(lines).observe(tally, *counts).where(has_status(ACCEPTED))
+def _accepted(lines: DataFrame) -> tuple[DataFrame, Tally]:
+    tally = Tally(**{status: F.count_if(has_status(status)) for status in (ACCEPTED, REJECTED)})
+    parsed = parse_lines(lines).drop("line_text", "layout", "cells")
+    return tally.watch(parsed).where(has_status(ACCEPTED)), tally
 
 
 def _published_lines(accepted: DataFrame, published: DataFrame) -> DataFrame:
-    copies = decode_messages(published).groupBy(*FIELD_NAMES).agg(F.count("*").alias("copies"))
     as_decoded = accepted.select(*_LINE, *(F.col(f.name).cast(f.data_type) for f in TRIP_FIELDS))
-    matched = materialize(as_decoded.join(lookup_table(copies), list(FIELD_NAMES)))
+    candidates = possible_partners(decode_messages(published), as_decoded, FIELD_NAMES)
+    copies = candidates.groupBy(*FIELD_NAMES).agg(F.count("*").alias("copies"))
+    copies = lookup_table(copies.withColumn("trip_id", F.monotonically_increasing_id()))
+    matched = as_decoded.join(copies, list(FIELD_NAMES))
+    matched = materialize(matched.select(*_LINE, "trip_id", "copies"))
     block = F.struct("file_name", id_block("line_no"))
-    in_turn = with_row_number(matched, FIELD_NAMES, _LINE, block)
+    in_turn = with_row_number(matched, ["trip_id"], _LINE, block)
     return in_turn.where(F.col("row_number") <= F.col("copies")).select(*_LINE)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from faremill.analytics.anomalies import count_labels
 from faremill.analytics.revenue import revenue_per_borough, trips_per_borough
 from faremill.functions.rules import label_checks, rule_checks
+from faremill.operators.tally import Tally
 from faremill.operators.zones import with_zone_names
 from faremill.sources.csv_reports import write_csv_report
 from faremill.sources.scratch import materialize
@@ -20,22 +21,22 @@ log = logging.getLogger(__name__)
 
 def report_trips(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Report the trips per pickup borough of the table in ``source``, busiest first."""
-    report = trips_per_borough(read_trips(spark, source))
-    written = write_csv_report(report, target, [F.desc("trip_count"), "borough"])
-    _log_rows_read(written, source)
-    return written
+    return write_borough_report(trips_per_borough(read_trips(spark, source)), "trip_count", target)
 
 
 def report_revenue(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Report the revenue per pickup borough of the table in ``source``, highest first."""
-    written = write_revenue_report(revenue_per_borough(read_trips(spark, source)), target)
-    _log_rows_read(written, source)
-    return written
+    report = revenue_per_borough(read_trips(spark, source))
+    return write_borough_report(report, "total_revenue", target)
 
 
-def write_revenue_report(report: DataFrame, target: str) -> DataFrame:
-    """Write revenue rows in the report's order."""
-    return write_csv_report(report, target, [F.desc("total_revenue"), "borough"])
+def write_borough_report(report: DataFrame, measure: str, target: str) -> DataFrame:
+    """Write a row per borough, the highest ``measure`` first; log how many trips they cover."""
+    # Every trip is counted under some borough, so the report knows how many were read.
+    tally = Tally(trips=F.sum("trip_count"))
+    written = write_csv_report(report, target, [F.desc(measure), "borough"], tally)
+    log.info("%d rows read for the report in %s", tally["trips"], target)
+    return written
 
 
 def report_anomalies(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -46,10 +47,12 @@ def report_anomalies(spark: SparkSession, source: str, target: str) -> DataFrame
     """
     counts = materialize(count_labels(read_trips(spark, source), label_checks()))
     written = _write_anomaly_report(counts.drop("borough_rows"), target)
-    boroughs = counts.groupBy("borough", "borough_rows").sum("count").collect()
-    for borough, _, labels in sorted(boroughs):
+    rows_read = 0
+    subtotals = counts.groupBy("borough", "borough_rows").sum("count")
+    for borough, rows, labels in subtotals.sortWithinPartitions("borough").collect():
         log.info("subtotal for %s: %d labels", borough, labels)
-    log.info("grand total: %d rows read from %s", sum(b.borough_rows for b in boroughs), source)
+        rows_read += rows
+    log.info("grand total: %d rows read for the report in %s", rows_read, target)
     return written
 
 
@@ -66,8 +69,3 @@ def report_anomalies_by_borough(
 
 def _write_anomaly_report(counts: DataFrame, target: str) -> DataFrame:
     return write_csv_report(counts, target, ["borough", F.desc("count"), "anomaly_type"])
-
-
-def _log_rows_read(report: DataFrame, source: str) -> None:
-    # Every row is counted under some borough, so the report knows how many there were.
-    log.info("%d rows read from %s", report.agg(F.sum("trip_count")).first()[0] or 0, source)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faremill.functions.rules import AnomalyLimits, any_broken, count_broken, rule_checks
+from faremill.operators.copies import split_off_repeated
 from faremill.operators.trips import normal_trips, once_per_message
 from faremill.operators.zones import with_zone_names
 from faremill.schemas import FIELD_NAMES, TRIP_ENDS, TRIP_KEY, ZONE_NAMES
@@ -18,22 +19,19 @@ def dedupe_trips(trips: DataFrame, target: str) -> DataFrame:
     Rows are copies if their 18 fields are equal. The returned DataFrame tells for each kept
     row how many rows and messages there were of it; it is computed only if it is used.
     """
+    single, repeated = split_off_repeated(trips, FIELD_NAMES)
     others = [name for name in trips.columns if name not in FIELD_NAMES]
-    first_copies = trips.groupBy(_sort_prefix(FIELD_NAMES), *FIELD_NAMES).agg(
-        F.min_by(F.struct(*others), "msg_offset").alias("first")
-    )
-    first_copies.select(*FIELD_NAMES, "first.*").select(*trips.columns).write.parquet(target)
-
-    messages = trips.groupBy(*FIELD_NAMES, "msg_offset", "kafka_timestamp").count()
-    copies = messages.groupBy(*FIELD_NAMES).agg(
-        F.min("msg_offset").alias("msg_offset"),
-        F.min_by("kafka_timestamp", "msg_offset").alias("kafka_timestamp"),
+    messages = repeated.groupBy(*trips.columns).count()
+    merged = messages.groupBy(*FIELD_NAMES).agg(
+        F.min_by(F.struct(*others), "msg_offset").alias("first"),
         F.sum("count").alias("row_count"),
         F.count("*").alias("message_count"),
     )
-    return copies.select(
-        "msg_offset", "kafka_timestamp", "total_amount", "row_count", "message_count"
-    )
+    merged = materialize(merged.select("*", "first.*").drop("first"))
+    once = dict.fromkeys(("row_count", "message_count"), F.lit(1))
+    kept = single.withColumns(once).unionByName(merged)
+    kept.select(*trips.columns).write.parquet(target)
+    return kept.select("msg_offset", "kafka_timestamp", "total_amount", *once)
 
 
 def upsert_trips(trips: DataFrame, messages: DataFrame, zones: DataFrame, target: str) -> DataFrame:
@@ -44,26 +42,20 @@ def upsert_trips(trips: DataFrame, messages: DataFrame, zones: DataFrame, target
     only if it is used.
     """
     arrived = materialize(with_zone_names(normal_trips(messages), zones))
-    versions = trips.withColumn("is_new", F.lit(False)).unionByName(
-        arrived.withColumn("is_new", F.lit(True))
+    versions = trips.withColumn("outcome", F.lit("kept")).unionByName(
+        arrived.withColumn("outcome", F.lit("inserted"))
     )
-    is_new = F.col("is_new")
+    single, contested = split_off_repeated(versions, TRIP_KEY)
+    is_new = F.col("outcome") == "inserted"
+    outcome = F.when(F.every(is_new), "inserted").when(F.some(is_new), "updated").otherwise("kept")
     others = [name for name in trips.columns if name not in TRIP_KEY]
-    merged = versions.groupBy(_sort_prefix(TRIP_KEY), *TRIP_KEY).agg(
-        F.max_by(F.struct(*others), F.struct(is_new, "msg_offset")).alias("winner")
-    )
-    merged.select(*TRIP_KEY, "winner.*").select(*trips.columns).write.parquet(target)
-
-    outcomes = versions.groupBy(_sort_prefix(TRIP_KEY), *TRIP_KEY).agg(
-        F.when(F.every(is_new), "inserted")
-        .when(F.some(is_new), "updated")
-        .otherwise("kept")
-        .alias("outcome"),
-        F.max(F.struct(is_new, "msg_offset", "tip_amount", "total_amount")).alias("winner"),
-    )
-    return outcomes.select(
-        "outcome", "winner.msg_offset", *TRIP_KEY, "winner.tip_amount", "winner.total_amount"
+    winners = contested.groupBy(*TRIP_KEY).agg(
+        F.max_by(F.struct(*others), F.struct(is_new, "msg_offset")).alias("winner"),
+        outcome.alias("outcome"),
     )
+    merged = single.unionByName(materialize(winners.select("*", "winner.*").drop("winner")))
+    merged.select(*trips.columns).write.parquet(target)
+    return merged.select("outcome", "msg_offset", *TRIP_KEY, "tip_amount", "total_amount")
 
 
 def refresh_zone_names(trips: DataFrame, zones: DataFrame, target: str) -> DataFrame:
@@ -114,12 +106,3 @@ def reclassify(
         return moved.select(F.lit(source_table).alias("source_table"), "*")
 
     return moves(demoted, "stored_trips").union(moves(cleared, "stored_anomalies"))
-
-
-def _sort_prefix(keys: tuple[str, ...]) -> Column:
-    """A leading group key that changes no group.
-
-    Picking whole rows makes Spark aggregate by sorting, and a sort is fast only if its first
-    column tells rows apart. The vendor id doesn't; a hash of all keys does.
-    """
-    return F.xxhash64(*keys).alias("sort_prefix")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from faremill.analytics.revenue import add_up_totals, revenue_report, revenue_totals
 from faremill.operators.trips import normal_trips
 from faremill.operators.zones import with_zone_names
-from faremill.plans.reports import write_revenue_report
+from faremill.plans.reports import write_borough_report
 from faremill.sources.scratch import lookup_table, materialize
 from faremill.sources.storage import list_names, new_folder
 
@@ -49,7 +49,7 @@ class RevenueLedger:
     def write_report(self, target: str) -> DataFrame:
         """Write the revenue report over all entries as CSV; return its rows."""
         totals = self.spark.read.parquet(posixpath.join(self.path, "{history,update-*}", "totals"))
-        return write_revenue_report(revenue_report(add_up_totals(totals)), target)
+        return write_borough_report(revenue_report(add_up_totals(totals)), "total_revenue", target)
 
     def _not_yet_counted(self, messages: DataFrame) -> DataFrame:
         offsets = self.spark.read.parquet(posixpath.join(self.path, "update-*", "offsets"))

@@ -42,6 +42,11 @@ def anomaly_label_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomalies.label_overlap(DataFolder(spark, data_dir).anomalies())
 
 
+def anomaly_limit_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored rows, and how much revenue, tighter or looser upper limits would flag."""
+    return anomalies.limit_sensitivity(DataFolder(spark, data_dir).trips_and_anomalies())
+
+
 def anomaly_rate_by_vendor_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's daily share of anomalies against that of all vendors."""
     data = DataFolder(spark, data_dir)

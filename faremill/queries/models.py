@@ -10,9 +10,10 @@ from faremill.graph.communities import travel_communities
 from faremill.graph.connections import fastest_connections, route_links
 from faremill.graph.flow_rank import flow_rank
 from faremill.models.clusters import demand_clusters
+from faremill.models.durations import backtest_durations
+from faremill.models.fares import backtest_fares
 from faremill.models.forecast import forecast_demand
 from faremill.models.oddity import learn_usual_trips, score_trips
-from faremill.models.regression import expected_fares, predict_durations
 from faremill.operators.trips import flag_trips
 from faremill.sources.data_folder import DataFolder
 
@@ -43,12 +44,12 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_duration_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Predicted and actual durations of the trips from ``cutoff`` on."""
-    return predict_durations(DataFolder(spark, data_dir).trips(), cutoff)
+    return backtest_durations(DataFolder(spark, data_dir).trips(), cutoff)
 
 
 def expected_fare_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """What the trips from ``cutoff`` on should have cost, with likely overcharges flagged."""
-    return expected_fares(DataFolder(spark, data_dir).trips(), cutoff)
+    return backtest_fares(DataFolder(spark, data_dir).trips(), cutoff)
 
 
 def borough_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faremill.analytics import demand, revenue, routes, sketches
+from faremill.analytics import demand, refunds, revenue, routes, sketches
 from faremill.plans.reports import report_revenue, report_trips
 from faremill.plans.revenue_ledger import RevenueLedger
 from faremill.sources.data_folder import DataFolder
@@ -32,6 +32,12 @@ def incremental_revenue_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.write_report(scratch_path(spark, "revenue-report"))
 
 
+def net_revenue_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reported revenue per borough next to what is left without repeats and refunds."""
+    data = DataFolder(spark, data_dir)
+    return refunds.net_revenue_per_borough(data.trips(), data.anomalies())
+
+
 def revenue_by_zone_with_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue from the whole city down to boroughs, service areas and pickup zones."""
     data = DataFolder(spark, data_dir)

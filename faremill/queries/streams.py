@@ -9,7 +9,7 @@ from faremill.operators.zones import with_zone_names
 from faremill.sources.data_folder import DataFolder
 from faremill.sources.scratch import scratch_path
 from faremill.sources.snapshots import SnapshotTable
-from faremill.streaming import monitors, refunds, resends, sorting
+from faremill.streaming import monitors, oddities, refunds, resends, sorting
 from faremill.streaming.batches import read_batches
 from faremill.streaming.workspace import Workspace
 
@@ -40,6 +40,13 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(workspace.path(sorting.DEAD_LETTERS)).drop("payload")
 
 
+def stream_unusual_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The normal trips that look like nothing among the stored ones, with their scores."""
+    messages, workspace = _catch_up(spark, data_dir)
+    oddities.keep_unusual_trips(messages, DataFolder(spark, data_dir).trips(), workspace)
+    return spark.read.parquet(workspace.path(oddities.UNUSUAL_TRIPS))
+
+
 def stream_drop_resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each complete trip once, however often it was delivered."""
     messages, workspace = _catch_up(spark, data_dir)
@@ -58,28 +65,28 @@ def stream_running_borough_revenue(spark: SparkSession, data_dir: str) -> DataFr
     """The revenue report, kept current batch by batch."""
     messages, workspace = _catch_up(spark, data_dir)
     monitors.track_revenue(messages, DataFolder(spark, data_dir).zones(), workspace)
-    return SnapshotTable(workspace.path(monitors.RUNNING_REVENUE)).read(spark)
+    return SnapshotTable(spark, workspace.path(monitors.RUNNING_REVENUE)).read()
 
 
 def stream_hourly_borough_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue per borough and pickup hour, with late arrivals set apart."""
     messages, workspace = _catch_up(spark, data_dir)
     monitors.track_hourly_trips(messages, DataFolder(spark, data_dir).zones(), workspace)
-    return SnapshotTable(workspace.path(monitors.HOURLY_TRIPS)).read(spark)
+    return SnapshotTable(spark, workspace.path(monitors.HOURLY_TRIPS)).read()
 
 
 def stream_anomaly_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's anomaly share in six-hour sliding windows, with alerts."""
     messages, workspace = _catch_up(spark, data_dir)
     monitors.track_anomaly_rates(messages, workspace)
-    return SnapshotTable(workspace.path(monitors.ANOMALY_RATES)).read(spark)
+    return SnapshotTable(spark, workspace.path(monitors.ANOMALY_RATES)).read()
 
 
 def stream_vendor_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unbroken stretches of each vendor's feed; outages are the gaps between them."""
     messages, workspace = _catch_up(spark, data_dir)
     monitors.track_feed_sessions(messages, workspace)
-    return SnapshotTable(workspace.path(monitors.FEED_SESSIONS)).read(spark)
+    return SnapshotTable(spark, workspace.path(monitors.FEED_SESSIONS)).read()
 
 
 def _catch_up(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Workspace]:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-import re
+import posixpath
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from faremill.sources.storage import exists, list_names, size_in_bytes
+from faremill.operators.tally import Tally
+from faremill.sources.storage import replaced_file
+
+REPORT_FILE = "report.csv"
 
 # Standard quoting, with the white space in names left alone.
 _DIALECT = {
@@ -18,20 +21,17 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_REPORT_FILE = re.compile(r"part-.*\.csv|_SUCCESS|_temporary|\..*\.crc")
-
 
-def write_csv_report(report: DataFrame, path: str, order: Sequence[Column | str]) -> DataFrame:
-    """Write an aggregated report as one sorted file and return the rows that the file holds.
+def write_csv_report(
+    report: DataFrame, folder: str, order: Sequence[Column | str], tally: Tally | None = None
+) -> DataFrame:
+    """Write an aggregated report to ``report.csv`` in a folder; return the rows that it holds.
 
-    An earlier report in ``path`` is replaced. Anything else there is refused, so that a
-    mistyped path cannot cost a table.
+    The new file takes the place of an earlier one in a single step, and the folder's other
+    files are left alone. Only the finished rows are gathered in one task.
     """
-    spark = report.sparkSession
-    if exists(spark, path) and size_in_bytes(spark, path) > 0:
-        names = list_names(spark, path)
-        if not names or not all(_REPORT_FILE.fullmatch(name) for name in names):
-            raise FileExistsError(f"{path} holds something other than a report")
-    in_order = report.coalesce(1).sortWithinPartitions(*order)
-    in_order.write.mode("overwrite").csv(path, **_DIALECT)
+    spark, path = report.sparkSession, posixpath.join(folder, REPORT_FILE)
+    rows = report.repartition(1).sortWithinPartitions(*order)
+    with replaced_file(spark, path) as draft:
+        (tally.watch(rows) if tally else rows).write.csv(draft, **_DIALECT)
     return spark.read.schema(report.schema).csv(path, multiLine=True, **_DIALECT)

@@ -11,11 +11,11 @@ from faremill.schemas import FILE_LINE_SCHEMA
 from faremill.sources.storage import size_in_bytes
 from faremill.sources.stores import read_anomalies, read_trips
 from faremill.sources.topics import FolderTopic
-from faremill.sources.trip_files import attach_layouts
+from faremill.sources.trip_files import lay_out_numbered
 from faremill.sources.zones import read_zone_table
 
-# Parsing one usual Parquet row group of compressed text keeps a core busy for a minute or so.
-_ROW_GROUP_BYTES = 128 * 2**20
+# With less compressed text than this per core, a table has too few row groups to go round.
+_SPREAD_BELOW_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -57,15 +57,15 @@ class DataFolder:
     def file_lines(self) -> DataFrame:
         """The archived lines of trip files, each with its file's layout."""
         path = self.path("trip_file_lines")
-        lines = attach_layouts(self.spark.read.schema(FILE_LINE_SCHEMA).parquet(path))
+        lines = lay_out_numbered(self.spark.read.schema(FILE_LINE_SCHEMA).parquet(path))
         tasks = self._parsing_tasks(path)
         return lines.repartition(tasks, "file_name", "line_no") if tasks else lines
 
     def _parsing_tasks(self, path: str) -> int | None:
-        """A task per core for a table too small to hold a row group per core; else None.
+        """A task per core for a table whose scan would leave cores idle; else None.
 
         Parsing text costs several times as much as shuffling it, so spreading such a table
         pays. A larger one is parsed where it is read.
         """
         cores = self.spark.sparkContext.defaultParallelism
-        return cores if size_in_bytes(self.spark, path) < cores * _ROW_GROUP_BYTES else None
+        return cores if size_in_bytes(self.spark, path) < cores * _SPREAD_BELOW_BYTES else None

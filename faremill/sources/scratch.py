@@ -9,27 +9,27 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faremill.sources.storage import size_in_bytes
+from faremill.sources.storage import OwnFolder, size_in_bytes
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_LIMIT = "spark.faremill.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
-
-def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if root:
-        return root
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="faremill-"))
-    return context.getCheckpointDir()
+# This run's own folder below each shared folder that it has used.
+_run_folders: dict[str, OwnFolder] = {}
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path below the shared folder that nothing has used yet."""
-    return posixpath.join(_shared_root(spark), "faremill", f"{purpose}-{uuid.uuid4().hex}")
+    """A path in this run's part of the shared folder that nothing has used yet."""
+    root = _shared_root(spark)
+    folder = _run_folders.setdefault(root, OwnFolder(root, "faremill"))
+    return posixpath.join(folder.path, f"{purpose}-{uuid.uuid4().hex}")
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Delete what this run has put in the shared folder. DataFrames that read it stop working."""
+    for folder in _run_folders.values():
+        folder.remove(spark)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -59,3 +59,14 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     path = scratch_path(spark, "lookup")
     rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="none")
     return broadcast_if_small(spark.read.schema(rows.schema).parquet(path), path)
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="faremill-"))
+    return context.getCheckpointDir()

@@ -3,57 +3,55 @@
 from __future__ import annotations
 
 import posixpath
+from collections import deque
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faremill.sources.storage import list_names, touch
+from faremill.sources.storage import OwnFolder, list_names, new_folder
 
-_SLOTS = 3
-_MARKER = "_version-"
+_SNAPSHOTS_KEPT = 3
 
 
-@dataclass(frozen=True)
 class SnapshotTable:
-    """Parquet snapshots that take turns in three folders below ``path``.
+    """Numbered Parquet snapshots below ``path``, of which the highest is the table's content.
 
-    A snapshot counts once its version marker is written. A reader or a restarted job
-    therefore always finds a whole one, and the table's size stays bounded.
+    A snapshot appears at once, so a reader or a restarted job always finds a whole one. A
+    writer deletes those that it wrote itself, except for the last three.
     """
 
-    path: str
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = path
+        self._written: deque[OwnFolder] = deque()
 
-    def exists(self, spark: SparkSession) -> bool:
-        """Whether a snapshot has been written."""
-        return self._version(spark) > 0
-
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self) -> DataFrame:
         """The current rows. They stay readable through the next two writes."""
-        version = self._version(spark)
-        if not version:
-            raise FileNotFoundError(f"{self.path} holds no finished snapshot")
-        return spark.read.parquet(self._slot(version))
+        snapshots = self._snapshots()
+        if not snapshots:
+            raise FileNotFoundError(f"{self.path} holds no snapshot")
+        return self.spark.read.parquet(posixpath.join(self.path, snapshots[-1]))
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's content."""
-        version = self._version(rows.sparkSession) + 1
-        rows.write.mode("overwrite").parquet(self._slot(version))
-        touch(rows.sparkSession, posixpath.join(self._slot(version), f"{_MARKER}{version}"))
+        number = 1 + max((int(name.split("-")[1]) for name in self._snapshots()), default=0)
+        snapshot = OwnFolder(self.path, f"snapshot-{number:012d}")
+        with new_folder(self.spark, snapshot.path) as draft:
+            rows.write.parquet(draft)
+        self._written.append(snapshot)
+        if len(self._written) > _SNAPSHOTS_KEPT:
+            self._written.popleft().remove(self.spark)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str]) -> None:
         """Put ``changes`` in place of the rows with the same keys. Doing it twice is harmless."""
-        spark = changes.sparkSession
-        rows = changes.withColumn("is_change", F.lit(True))
-        if self.exists(spark):
-            rows = rows.unionByName(self.read(spark).withColumn("is_change", F.lit(False)))
+        if not self._snapshots():
+            self.replace(changes)
+            return
+        current = self.read().withColumn("is_change", F.lit(False))
+        rows = changes.withColumn("is_change", F.lit(True)).unionByName(current)
         newest = F.max_by(F.struct(*changes.columns), "is_change")
         self.replace(rows.groupBy(*keys).agg(newest.alias("newest")).select("newest.*"))
 
-    def _version(self, spark: SparkSession) -> int:
-        markers = list_names(spark, self.path, f"slot-*/{_MARKER}*")
-        return max((int(name.removeprefix(_MARKER)) for name in markers), default=0)
-
-    def _slot(self, version: int) -> str:
-        return posixpath.join(self.path, f"slot-{version % _SLOTS}")
+    def _snapshots(self) -> list[str]:
+        return list_names(self.spark, self.path, "snapshot-*")

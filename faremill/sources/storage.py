@@ -34,24 +34,64 @@ def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str
     return sorted(status.getPath().getName() for status in file_system.globStatus(location) or ())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file."""
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless something is at ``path`` already."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+
+
+class OwnFolder:
+    """A folder under a random name that this run has drawn. Nothing else is ever deleted."""
+
+    def __init__(self, parent: str, prefix: str) -> None:
+        self.path = posixpath.join(parent, f"{prefix}-{uuid.uuid4().hex}")
+
+    def remove(self, spark: SparkSession) -> None:
+        """Delete the folder with all that was written to it."""
+        file_system, location = _locate(spark, self.path)
+        file_system.delete(location, True)
 
 
 @contextmanager
 def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield a hidden draft folder, and rename it to ``path`` if the block succeeds.
+    """Yield a draft folder, and rename it to ``path`` if the block succeeds.
 
-    Readers thus see all of the folder or nothing. Spark's readers ignore the draft that a
-    failed run leaves behind, because its name starts with an underscore.
+    Readers thus see all of the folder or nothing.
     """
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(f"{path} already exists")
-    draft = posixpath.join(posixpath.dirname(path.rstrip("/")), f"_draft-{uuid.uuid4().hex}")
-    yield draft
-    # Renaming onto an existing folder would move the draft inside it.
-    if file_system.exists(location) or not file_system.rename(_locate(spark, draft)[1], location):
-        raise OSError(f"could not put {draft} in place as {path}")
+    with _draft_beside(spark, path) as draft:
+        yield draft
+        _, source = _locate(spark, draft)
+        # Renaming onto an existing folder would move the draft inside it.
+        if file_system.exists(location) or not file_system.rename(source, location):
+            raise OSError(f"could not put {draft} in place as {path}")
+
+
+@contextmanager
+def replaced_file(spark: SparkSession, path: str) -> Iterator[str]:
+    """Yield a draft folder, whose one part file becomes the file ``path`` if the block succeeds.
+
+    Until then, and if it fails, readers find the earlier file.
+    """
+    with _draft_beside(spark, path) as draft:
+        yield draft
+        (part,) = list_names(spark, draft, "part-*")
+        file_system, source = _locate(spark, posixpath.join(draft, part))
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        files = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        files.rename(source, _locate(spark, path)[1], options)
+
+
+@contextmanager
+def _draft_beside(spark: SparkSession, path: str) -> Iterator[str]:
+    # Spark's readers pass over names that start with an underscore.
+    draft = OwnFolder(posixpath.dirname(path.rstrip("/")), "_draft")
+    try:
+        yield draft.path
+    finally:
+        draft.remove(spark)

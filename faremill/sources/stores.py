@@ -14,7 +14,7 @@ def read_trips(spark: SparkSession, path: str) -> DataFrame:
     Of a folder that a stream writes, only finished batches are read. An empty folder gives
     no rows, and a column that the files lack, such as a zone name, reads as null.
     """
-    return spark.read.schema(STORED_SCHEMA).parquet(path)
+    return spark.read.schema(STORED_SCHEMA).parquet(path).select(*STORED_SCHEMA.names)
 
 
 def read_anomalies(spark: SparkSession, path: str) -> DataFrame:

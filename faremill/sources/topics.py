@@ -18,7 +18,9 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructField, StructType
 
 from faremill.schemas import MESSAGE_SCHEMA
-from faremill.sources.storage import list_names, new_folder
+from faremill.sources.storage import ensure_folder, list_names, new_folder
+
+KAFKA_FORMAT = "kafka"
 
 # Start at the oldest message, and carry on past offsets that the broker has dropped.
 _KAFKA_READ_OPTIONS = {"startingOffsets": "earliest", "failOnDataLoss": "false"}
@@ -29,6 +31,11 @@ _KAFKA_WRITE_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3"}
 # A Kafka partition's number is kept above this many bits of its offsets.
 PARTITION_SHIFT = 48
 
+# A backlog in a folder is taken in batches of this size, so that a restart loses little work.
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
+_OFFSET_DIGITS = 19
+
 
 def _in_utc(instant: Column) -> Column:
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
@@ -55,15 +62,18 @@ class KafkaTopic:
         """The topic as a stream, from its earliest message."""
         return self._load(spark.readStream)
 
-    def publish(self, messages: DataFrame, delivery: str | None = None) -> bool:
-        """Send messages. Kafka cannot recognise a repeated ``delivery``, so it is sent again."""
-        writer = to_kafka_records(messages).write.format("kafka")
+    def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
+        """Send messages, at least once."""
+        writer = to_kafka_records(messages).write.format(KAFKA_FORMAT).mode("append")
         writer.options(topic=self.name, **self._options(_KAFKA_WRITE_OPTIONS)).save()
-        return True
+
+    def holds(self, spark: SparkSession, delivery: str) -> bool:
+        """False: Kafka keeps no record of deliveries, so a repeated one is sent again."""
+        return False
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         options = self._options(_KAFKA_READ_OPTIONS)
-        return from_kafka_records(reader.format("kafka").load(subscribe=self.name, **options))
+        return from_kafka_records(reader.format(KAFKA_FORMAT).load(subscribe=self.name, **options))
 
     def _options(self, defaults: Mapping[str, str]) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
@@ -112,24 +122,29 @@ class FolderTopic:
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream, from its earliest message."""
-        return self._load(spark.readStream.schema(MESSAGE_SCHEMA))
+        ensure_folder(spark, self.path)
+        batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
+        reader = spark.readStream.schema(MESSAGE_SCHEMA)
+        return self._load(reader.option("maxBytesPerTrigger", batch_bytes))
 
-    def publish(self, messages: DataFrame, delivery: str | None = None) -> bool:
-        """Add messages, all or none. Return False, adding nothing, for a repeated ``delivery``."""
+    def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
+        """Add messages, all or none, under the name ``delivery`` or a random one."""
         spark = messages.sparkSession
         delivery = delivery or uuid.uuid4().hex
         segments = list_names(spark, self.path, "[0-9]*-*")
-        if any(segment.partition("-")[2] == delivery for segment in segments):
-            return False
         first = self._offset_after(spark, segments[-1]) if segments else 0
         stamped = messages.select(
             (F.monotonically_increasing_id() + first).alias("msg_offset"),
             _in_utc(F.current_timestamp()).alias("kafka_timestamp"),
             "*",
         )
-        with new_folder(spark, posixpath.join(self.path, f"{first:019d}-{delivery}")) as draft:
+        segment = f"{first:0{_OFFSET_DIGITS}d}-{delivery}"
+        with new_folder(spark, posixpath.join(self.path, segment)) as draft:
             stamped.write.parquet(draft)
-        return True
+
+    def holds(self, spark: SparkSession, delivery: str) -> bool:
+        """Whether messages were published under that name."""
+        return bool(list_names(spark, self.path, f"{'?' * _OFFSET_DIGITS}-{delivery}"))
 
     def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         messages = reader.options(recursiveFileLookup="true", **self.options).parquet(self.path)

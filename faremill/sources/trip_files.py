@@ -1,93 +1,124 @@
-"""Tab-separated trip files as rows of ``file_name, line_no, line_text, is_header, layout``.
+"""The lines of tab-separated trip files, each with the ``layout`` of its file.
 
 Every file has its own header, and quotes wrap whole lines instead of cells, so Spark's CSV
-reader cannot be used. Files are read as splittable text. A first, light pass finds each
-file's header; the ``layout`` taken from it tells every line where its 18 fields stand.
+reader cannot be used. Files are read as splittable text instead. A first, light pass finds the
+headers; the layout taken from one tells where each of the 18 fields stands in that file's lines.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faremill.functions.text import split_cells
+from faremill.functions.text import split_cells, unwrap_line
+from faremill.operators.tally import Tally
 from faremill.schemas import TRIP_FIELDS
-from faremill.sources.scratch import lookup_table
+from faremill.sources.scratch import lookup_table, materialize
+from faremill.sources.storage import ensure_folder
 
 # Only a line feed ends a line, so that a quarantined line keeps its carriage returns.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
+_SPLIT_BYTES = 128 * 2**20
 
-def read_trip_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The lines of the given files, folders or globs. ``file_name`` is the file's URI."""
+
+@dataclass(frozen=True)
+class FileLines:
+    """All lines of some files. The headers that aren't blank look like bad data lines."""
+
+    lines: DataFrame
+    header_count: int
+
+
+def read_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The raw text of the given files, folders or globs. ``file_name`` is a file's URI."""
     paths = [paths] if isinstance(paths, str) else list(paths)
-    return locate_lines(_with_splits(spark.read.text(paths, **_TEXT_OPTIONS)))
+    return _with_splits(spark.read.text(paths, **_TEXT_OPTIONS))
 
 
-def watch_trip_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """A stream of the whole files that appear in a folder; give each batch to `locate_lines`."""
+def watch_text(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """The same as a stream of the whole files that appear in a folder."""
+    ensure_folder(spark, folder)
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     # Without this, Spark skips a file that is a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")
     return _with_splits(reader.text(folder, **_TEXT_OPTIONS))
 
 
+def lay_out_text(text: DataFrame) -> FileLines:
+    """Give raw text its layouts.
+
+    The two passes meet on the file name alone, because Spark may split the files differently
+    the second time if executors have come or gone.
+    """
+    # One task reads a split in order, so a rising id finds its first line.
+    first_splits = text.where(F.col("split_start") == 0).withColumns(
+        {
+            "line_no": F.monotonically_increasing_id(),
+            "is_blank": unwrap_line(F.col("line_text")) == "",
+        }
+    )
+    tally = Tally(headers=F.count_if(~F.col("is_blank")), size=F.sum("file_size"))
+    layouts = lookup_table(tally.watch(_headers(first_splits, "is_blank", "file_size")))
+
+    lines = text.select("file_name", "line_text")
+    cores = text.sparkSession.sparkContext.defaultParallelism
+    if tally["size"] < cores * _SPLIT_BYTES:
+        # Uneven files would leave most cores idle, and parsing costs far more than a shuffle.
+        lines = lines.repartition(cores)
+    laid_out = lines.join(layouts.select("file_name", "layout"), "file_name", "left")
+    return FileLines(laid_out, tally["headers"])
+
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """Raw text as a table of ``file_name, line_no, line_text``, for jobs that point at lines.
+
+    A line's number is its place in its split plus the lengths of the file's earlier splits, so
+    no file is brought together in one task. The text is saved first, which fixes the splits.
+    """
+    text = materialize(text.withColumn("row_id", F.monotonically_increasing_id()))
+    split = ["file_name", "split_start"]
+    splits = text.groupBy(*split).agg(F.count("*").alias("lines"), F.max("row_id").alias("last_id"))
+    last_line = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split_start"))
+    shifts = splits.select(*split, (last_line - F.col("last_id")).alias("shift"))
+    return text.join(lookup_table(shifts), split).select(
+        "file_name", (F.col("row_id") + F.col("shift")).alias("line_no"), "line_text"
+    )
+
+
+def lay_out_numbered(lines: DataFrame) -> DataFrame:
+    """Give numbered lines their layouts and ``is_header``, true for a file's lowest line."""
+    headers = _headers(lines).withColumnRenamed("line_no", "header_no")
+    laid_out = lines.join(lookup_table(headers), "file_name", "left")
+    is_header = F.col("line_no") == F.col("header_no")
+    return laid_out.withColumn("is_header", is_header).drop("header_no")
+
+
 def _with_splits(text: DataFrame) -> DataFrame:
     return text.select(
         F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_size").alias("file_size"),
         F.col("_metadata.file_block_start").alias("split_start"),
         F.col("value").alias("line_text"),
     )
 
 
-def locate_lines(text: DataFrame) -> DataFrame:
-    """Give lines straight from a text scan their line number and their file's layout.
+def _headers(lines: DataFrame, *kept: str) -> DataFrame:
+    """The ``line_no``, ``layout`` and ``kept`` columns of each file's lowest line.
 
-    A split is read in order by one task, so a row id that counts up within the task numbers
-    its lines. Adding the lengths of the file's earlier splits gives the line number without
-    bringing a file together in one place.
+    Under a header that lacks the first field every line fails on that field, so only text that
+    names it matters. A file's other lines collapse into one row of a hash aggregation; picking
+    the first of all texts would sort them.
     """
-    text = text.withColumn("row_id", F.monotonically_increasing_id())
-    header_candidate = F.when(F.col("split_start") == 0, F.col("line_text"))
-    splits = text.groupBy("file_name", "split_start").agg(
-        F.count("*").alias("line_count"),
-        F.max("row_id").alias("last_row_id"),
-        F.min_by(header_candidate, "row_id").alias("header"),
-    )
-    so_far = Window.partitionBy("file_name").orderBy("split_start")
-    splits = splits.select(
-        "file_name",
-        "split_start",
-        (F.sum("line_count").over(so_far) - F.col("last_row_id")).alias("id_to_line"),
-        split_cells(F.first("header").over(so_far)).alias("names"),
-    )
-    splits = splits.withColumn("layout", _layout(F.col("names"))).drop("names")
-    line_no = F.col("row_id") + F.col("id_to_line")
-    return text.join(lookup_table(splits), ["file_name", "split_start"], "left").select(
-        "file_name",
-        line_no.alias("line_no"),
-        "line_text",
-        (line_no == 1).alias("is_header"),
-        "layout",
-    )
-
-
-def attach_layouts(lines: DataFrame) -> DataFrame:
-    """Give a table of numbered lines the same shape. A file's lowest line is its header."""
-    headers = lines.groupBy("file_name").agg(
-        F.min("line_no").alias("header_no"),
-        split_cells(F.min_by("line_text", "line_no")).alias("names"),
-    )
-    headers = headers.withColumn("layout", _layout(F.col("names"))).drop("names")
-    return lines.join(lookup_table(headers), "file_name", "left").select(
-        "file_name",
-        "line_no",
-        "line_text",
-        (F.col("line_no") == F.col("header_no")).alias("is_header"),
-        "layout",
-    )
+    text = F.col("line_text")
+    candidate = F.when(text.contains(TRIP_FIELDS[0].header), text).alias("header")
+    kinds = lines.groupBy("file_name", candidate, *kept).agg(F.min("line_no").alias("line_no"))
+    first = F.min(F.struct("line_no", "header", *kept)).alias("first")
+    headers = kinds.groupBy("file_name").agg(first).select("file_name", "first.*")
+    return headers.withColumn("layout", _layout(split_cells(F.col("header")))).drop("header")
 
 
 def _layout(names: Column) -> Column:

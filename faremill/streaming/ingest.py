@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremill.operators.trips import with_trip_fields
-from faremill.plans.ingest import IngestCounts, publish_lines
+from faremill.plans.ingest import IngestCounts, publish_text
 from faremill.schemas import PUBLISHED_SCHEMA
 from faremill.sources.topics import Topic
-from faremill.sources.trip_files import locate_lines, watch_trip_files
+from faremill.sources.trip_files import watch_text
 from faremill.streaming.workspace import Workspace
 
 INGEST = "ingest"
@@ -33,10 +33,10 @@ def ingest_arriving_files(
     def publish(text: DataFrame, batch_id: int) -> None:
         nonlocal total
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        counts = publish_lines(locate_lines(text), topic, delivery=f"{query_id}-{batch_id}")
+        counts = publish_text(text, topic, delivery=f"{query_id}-{batch_id}")
         total = IngestCounts(total.sent + counts.sent, total.skipped + counts.skipped)
 
-    arriving = watch_trip_files(spark, folder, files_per_batch)
+    arriving = watch_text(spark, folder, files_per_batch)
     workspace.run({INGEST: arriving.writeStream.foreachBatch(publish)})
     return total
 

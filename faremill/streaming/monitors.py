@@ -2,7 +2,7 @@
 
 No message is ever dropped as late, so there is no watermark. The state still stays small: it
 has a row per borough or vendor and stretch of time, not per trip. Read a table with
-``SnapshotTable(workspace.path(name)).read(spark)``.
+``SnapshotTable(spark, workspace.path(name)).read()``.
 """
 
 from __future__ import annotations
@@ -120,12 +120,12 @@ def _keep_whole(
     name: str,
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
-    table = SnapshotTable(workspace.path(name))
+    table = SnapshotTable(summary.sparkSession, workspace.path(name))
     writer = summary.writeStream.outputMode("complete")
     workspace.run({name: writer.foreachBatch(lambda rows, _: table.replace(finish(rows)))})
 
 
 def _keep_changed(summary: DataFrame, keys: Sequence[str], workspace: Workspace, name: str) -> None:
-    table = SnapshotTable(workspace.path(name))
+    table = SnapshotTable(summary.sparkSession, workspace.path(name))
     writer = summary.writeStream.outputMode("update")
     workspace.run({name: writer.foreachBatch(lambda rows, _: table.upsert(rows, keys))})

@@ -5,11 +5,12 @@ from __future__ import annotations
 import posixpath
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faremill.analytics.refunds import CHARGE_KEY, as_charged, is_refund
 from faremill.functions.times import arrival_date, seconds_between
+from faremill.operators.tally import Tally
 from faremill.operators.trips import flag_trips
 from faremill.sources.scratch import lookup_table
 from faremill.sources.storage import list_names
@@ -42,14 +43,12 @@ def match_refunds(messages: DataFrame, workspace: Workspace) -> None:
 
 
 def _file_and_read_nearby(batch: DataFrame, folder: str) -> DataFrame:
-    """File a batch, replacing an earlier try at it; return all charges within a day of its own."""
+    """File a batch; return all charges within a day of its own."""
     spark = batch.sparkSession
-    seen = Observation()
-    filed = batch.hint("rebalance", "arrival_date")
-    filed = filed.observe(seen, F.collect_set("arrival_date").alias("days"))
-    writer = filed.write.partitionBy("arrival_date", "batch_id")
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(folder)
-    wanted = {_partition(day, shift) for day in seen.get.get("days", ()) for shift in (-1, 0, 1)}
+    tally = Tally(days=F.collect_set("arrival_date"))
+    filed = tally.watch(batch.hint("rebalance", "arrival_date"))
+    filed.write.partitionBy("arrival_date").mode("append").parquet(folder)
+    wanted = {_partition(day, shift) for day in tally["days"] or () for shift in (-1, 0, 1)}
     paths = [posixpath.join(folder, name) for name in list_names(spark, folder) if name in wanted]
     return spark.read.schema(batch.schema).option("basePath", folder).parquet(*paths)
 
@@ -59,7 +58,7 @@ def _partition(day: date, shift: int) -> str:
 
 
 def _new_pairs(charges: DataFrame, batch_id: int) -> DataFrame:
-    """The pairs whose later half came with this batch."""
+    """The pairs whose later half came with this batch, once each even if a replay filed it twice."""
     day = F.col("arrival_date")
     refunds = charges.where("is_refund").select(
         *CHARGE_KEY,
@@ -80,4 +79,5 @@ def _new_pairs(charges: DataFrame, batch_id: int) -> DataFrame:
             "total_amount",
             delay.alias("delay_s"),
         )
+        .distinct()
     )

@@ -32,13 +32,18 @@ def sort_trips(
     zones: DataFrame,
     workspace: Workspace,
     limits: AnomalyLimits = DEFAULT_LIMITS,
+    by_date: bool = False,
 ) -> None:
     """Stream normal trips to ``clean`` and, with zone names, ``joined``; the rest to ``anomalies``.
 
     Each folder has its own query and checkpoint and gets each of its trips exactly once,
     though one folder may be a batch ahead of another. There is no shuffle and no state.
+    ``by_date`` partitions the folders by arrival date, and must stay the same across restarts.
     """
-    workspace.append(sorted_trips(messages, zones, limits))
+    folders = sorted_trips(messages, zones, limits)
+    if by_date:
+        folders = {name: rows.select("*", arrival_date()) for name, rows in folders.items()}
+    workspace.append(folders, partition_by=["arrival_date"] if by_date else [])
 
 
 def keep_dead_letters(messages: DataFrame, workspace: Workspace) -> None:

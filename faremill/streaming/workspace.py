@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import posixpath
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -34,14 +34,13 @@ class Workspace:
         """The folder of an output."""
         return posixpath.join(self.base, name)
 
-    def append(self, outputs: Mapping[str, DataFrame]) -> None:
+    def append(self, outputs: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> None:
         """Append each stream's rows, exactly once, to the Parquet folder of its name."""
-        self.run(
-            {
-                name: rows.writeStream.format("parquet").option("path", self.path(name))
-                for name, rows in outputs.items()
-            }
-        )
+        writers = {}
+        for name, rows in outputs.items():
+            writer = rows.writeStream.format("parquet").outputMode("append")
+            writers[name] = writer.partitionBy(*partition_by).option("path", self.path(name))
+        self.run(writers)
 
     def run(self, writers: Mapping[str, DataStreamWriter]) -> None:
         """Start or resume a query per output and block until they end.
