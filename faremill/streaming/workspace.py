@@ -34,6 +34,10 @@ class Workspace:
         """The folder of an output."""
         return posixpath.join(self.base, name)
 
+    def checkpoint(self, name: str) -> str:
+        """The folder of an output's checkpoint."""
+        return posixpath.join(self.base, "checkpoints", name)
+
     def append(self, outputs: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> None:
         """Append each stream's rows, exactly once, to the Parquet folder of its name."""
         writers = {}
@@ -50,8 +54,8 @@ class Workspace:
         queries = {}
         try:
             for name, writer in writers.items():
-                checkpoint = posixpath.join(self.base, "checkpoints", name)
-                queries[name] = self._triggered(writer).start(checkpointLocation=checkpoint)
+                writer = self._triggered(writer).option("checkpointLocation", self.checkpoint(name))
+                queries[name] = writer.start()
             self._wait_for(queries)
         finally:
             for query in queries.values():

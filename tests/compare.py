@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.tables import SCHEMAS
 
@@ -44,6 +45,12 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
     assert_same_rows(actual, expected)
 
 
+def evaluate(spark: SparkSession, function: Callable, values: list, data_type: str) -> list:
+    """What a column function makes of each value, in order."""
+    rows = spark.createDataFrame(pa.table({"value": pa.array(values, data_type)}))
+    return [row[0] for row in rows.select(function(rows.value)).collect()]
+
+
 def _sort_key(row: tuple) -> list[str]:
     return [f"{value + 0:.6e}" if isinstance(value, float) else repr(value) for value in row]
 

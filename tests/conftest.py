@@ -8,8 +8,11 @@ from pathlib import Path
 import pytest
 
 from faremill.session import build_session
+from faremill.sources.data_folder import DataFolder
+from faremill.sources.topics import FolderTopic
+from faremill.streaming.workspace import Workspace
 from tests.odd_tables import write_odd_tables
-from tests.tables import write_tables
+from tests.tables import ZONES, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -70,3 +73,44 @@ def configure(spark):
             spark.conf.unset(key)
         else:
             spark.conf.set(key, value)
+
+
+@pytest.fixture
+def tables(spark, tmp_path_factory):
+    """Write rows, given per table name, to a new data folder."""
+
+    def write(**rows):
+        folder = write_tables(tmp_path_factory.mktemp("tables"), **{"zone_lookup": ZONES} | rows)
+        return DataFolder(spark, folder)
+
+    return write
+
+
+@pytest.fixture(scope="session")
+def odd(spark, odd_dir):
+    return DataFolder(spark, odd_dir)
+
+
+@pytest.fixture(scope="session")
+def sample(spark, sample_dir):
+    return DataFolder(spark, sample_dir)
+
+
+@pytest.fixture(scope="session")
+def zones(odd):
+    return odd.zones()
+
+
+@pytest.fixture
+def workspace(tmp_path):
+    return Workspace(str(tmp_path / "streams"), trigger_seconds=None)
+
+
+@pytest.fixture
+def topic(tmp_path):
+    return FolderTopic(str(tmp_path / "topic"))
+
+
+@pytest.fixture
+def target(tmp_path):
+    return str(tmp_path / "target")

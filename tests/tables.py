@@ -121,6 +121,12 @@ def write_table(path: Path, table: str, rows: list[dict]) -> str:
     return str(path)
 
 
+def write_text(path: Path, lines: list[str]) -> str:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(f"{text}\n" for text in lines).encode())
+    return str(path)
+
+
 def write_tables(folder: Path, **rows: list[dict]) -> str:
     """Write a folder of all five tables; those not given are empty."""
     for table in SCHEMAS:
