@@ -36,7 +36,7 @@ def end_counts() -> list[Column]:
 
 
 def demand_by_weekday_hour(trips: DataFrame) -> DataFrame:
-    """Trips, passengers, mean fare and traffic speed per borough, weekday (1 is Monday) and hour."""
+    """Trips, passengers, mean fare and speed per borough, weekday (1 is Monday) and hour."""
     duration = F.col("trip_duration_min")
     timed = is_finite(duration) & (duration > 0)
     miles, minutes = F.sum(F.when(timed, F.col("trip_distance"))), F.sum(F.when(timed, duration))

@@ -19,7 +19,7 @@ from faremill.operators.trips import (
     with_derived_values,
     with_trip_fields,
 )
-from faremill.schemas import FIELD_NAMES
+from faremill.schemas import CORE_SCHEMA, FIELD_NAMES
 
 # Merging this many neighbouring blocks four times over covers all 64-bit offsets.
 _BLOCKS_PER_MERGE = 2**16
@@ -39,7 +39,8 @@ def funnel_by_day(messages: DataFrame) -> DataFrame:
         .when(any_broken(rule_checks()), "anomaly")
         .otherwise("normal")
     )
-    sorted_out = with_computed(with_derived_values(with_trip_fields(messages)), fate=fate)
+    decoded = with_derived_values(with_trip_fields(messages, CORE_SCHEMA))
+    sorted_out = with_computed(decoded, fate=fate)
     untimed = (F.col("fate") == "normal") & F.isnull("trip_duration_min")
     return sorted_out.groupBy(arrival_date()).agg(
         F.count("*").alias("received_count"),
@@ -100,7 +101,8 @@ def lost_offset_ranges(messages: DataFrame) -> DataFrame:
     """The runs of offsets that no message holds, with the arrival times on either side.
 
     There is no global sort. Gaps are found within blocks of neighbouring offsets; then each
-    block shrinks to its two ends, and the same is done within blocks of blocks.
+    block shrinks to its two ends, and the same is done within blocks of blocks. Of a Kafka
+    topic, pass one partition at a time: the space between two would count as a gap.
     """
     message = F.struct("msg_offset", "kafka_timestamp")
     spans = messages.select(

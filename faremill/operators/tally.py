@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import Column, DataFrame, Observation
 
 
 class Tally:
-    """Named counts or sums over the rows that pass one point of a job.
+    """Named aggregates over the rows that pass one point of a job.
 
     Watch the rows after the job's last shuffle. Spark counts a task of that stage once, however
     often a lost executor makes it run.
@@ -20,5 +22,7 @@ class Tally:
         """The same rows. The first action on them fills the tally."""
         return rows.observe(self._observation, *self._aggregates)
 
-    def __getitem__(self, name: str) -> int:
-        return self._observation.get[name] or 0
+    def __getitem__(self, name: str) -> Any:
+        """An aggregate's value, once the action has finished; 0 in place of null."""
+        value = self._observation.get[name]
+        return 0 if value is None else value

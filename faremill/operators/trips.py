@@ -13,7 +13,7 @@ from faremill.functions.payloads import decode_trip, payload_members
 from faremill.functions.rules import DEFAULT_LIMITS, AnomalyLimits, any_broken, rule_checks
 from faremill.functions.times import minutes_between, parse_meter_time
 from faremill.operators.columns import with_computed, with_fields
-from faremill.schemas import FIELD_NAMES, REQUIRED_FIELDS, TRIP_SCHEMA, CellForm, TripField
+from faremill.schemas import CORE_SCHEMA, REQUIRED_FIELDS, TRIP_SCHEMA, CellForm, TripField
 
 
 def with_trip_fields(messages: DataFrame, schema: StructType = TRIP_SCHEMA) -> DataFrame:
@@ -21,9 +21,9 @@ def with_trip_fields(messages: DataFrame, schema: StructType = TRIP_SCHEMA) -> D
     return with_fields(messages, decode_trip(F.col("payload"), schema))
 
 
-def decode_messages(messages: DataFrame) -> DataFrame:
-    """Each message as its offset, the 18 typed fields and its arrival time."""
-    return with_trip_fields(messages).select("msg_offset", *FIELD_NAMES, "kafka_timestamp")
+def decode_messages(messages: DataFrame, schema: StructType = TRIP_SCHEMA) -> DataFrame:
+    """Each message as its offset, its typed fields and its arrival time."""
+    return with_trip_fields(messages, schema).select("msg_offset", *schema.names, "kafka_timestamp")
 
 
 def lacks(field: TripField) -> Column:
@@ -61,9 +61,11 @@ def with_derived_values(trips: DataFrame) -> DataFrame:
     )
 
 
-def flag_trips(messages: DataFrame, limits: AnomalyLimits = DEFAULT_LIMITS) -> DataFrame:
+def flag_trips(
+    messages: DataFrame, limits: AnomalyLimits = DEFAULT_LIMITS, schema: StructType = TRIP_SCHEMA
+) -> DataFrame:
     """The complete messages as trips, with their derived values and ``is_anomaly``."""
-    complete = decode_messages(messages).where(is_complete())
+    complete = decode_messages(messages, schema).where(is_complete())
     return with_derived_values(complete).withColumn("is_anomaly", any_broken(rule_checks(limits)))
 
 
@@ -77,9 +79,11 @@ def keep_anomalous(flagged: DataFrame) -> DataFrame:
     return flagged.where("is_anomaly")
 
 
-def normal_trips(messages: DataFrame, limits: AnomalyLimits = DEFAULT_LIMITS) -> DataFrame:
+def normal_trips(
+    messages: DataFrame, limits: AnomalyLimits = DEFAULT_LIMITS, schema: StructType = TRIP_SCHEMA
+) -> DataFrame:
     """The complete messages that break no rule, as trips with their derived values."""
-    return keep_normal(flag_trips(messages, limits))
+    return keep_normal(flag_trips(messages, limits, schema))
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
@@ -91,9 +95,8 @@ def dead_letters(messages: DataFrame) -> DataFrame:
     size = F.octet_length("payload")
     reason = F.when(size.isNull() | (size == 0), "empty").when(is_unreadable(), "unreadable")
     lacking = F.concat_ws(",", *(F.when(lacks(field), field.name) for field in REQUIRED_FIELDS))
-    dropped = with_trip_fields(messages, StructType([TRIP_SCHEMA[f.name] for f in REQUIRED_FIELDS]))
-    dropped = dropped.where(~is_complete()).withColumn("reason", reason.otherwise("incomplete"))
-    return dropped.select(
+    dropped = with_trip_fields(messages, CORE_SCHEMA).where(~is_complete())
+    return dropped.withColumn("reason", reason.otherwise("incomplete")).select(
         "msg_offset",
         "kafka_timestamp",
         size.alias("payload_bytes"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,9 +26,12 @@ def backfill_trips(
     are replaced; the files of all others stay untouched. All messages are read even then,
     because a trip can arrive any time after its pickup.
     """
-    trips = with_zone_names(normal_trips(messages), zones).select("*", pickup_date())
     if dates:
-        trips = trips.where(F.col("pickup_date").between(*dates))
+        trips = normal_trips(messages.where(_may_mention(*dates)))
+        trips = trips.where(pickup_date().between(*dates))
+    else:
+        trips = normal_trips(messages)
+    trips = with_zone_names(trips, zones).select("*", pickup_date())
     # Rebalancing gathers quiet days into few files and splits busy ones over many tasks.
     writer = trips.hint("rebalance", "pickup_date").write.partitionBy("pickup_date")
     writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(table)
@@ -44,3 +47,14 @@ def backfill_totals(spark: SparkSession, table: str) -> DataFrame:
         F.min("msg_offset").alias("first_offset"),
         F.max("msg_offset").alias("last_offset"),
     )
+
+
+def _may_mention(first: date, last: date) -> Column:
+    """Whether a payload holds one of the dates, or an escape that could hide one.
+
+    This costs a fraction of decoding, and spares that for most of a long topic.
+    """
+    days = (first + timedelta(days=number) for number in range((last - first).days + 1))
+    spellings = "|".join(f"0?{day.month}/0?{day.day}/{day.year:04d}" for day in days)
+    text = F.col("payload").cast("string")
+    return text.contains("\\") | text.rlike(rf'"(?=\d)(?:{spellings})')

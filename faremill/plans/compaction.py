@@ -73,7 +73,7 @@ def compaction_totals(spark: SparkSession, table: str) -> DataFrame:
         F.sum("revenue").alias("total_revenue"),
         F.count("*").alias("file_count"),
     )
-    messages = trips.groupBy("arrival_date").agg(F.countDistinct("msg_offset").alias("offset_count"))
-    return sizes.join(messages, "arrival_date").select(
+    offsets = trips.groupBy("arrival_date").agg(F.countDistinct("msg_offset").alias("offset_count"))
+    return sizes.join(offsets, "arrival_date").select(
         "arrival_date", "row_count", "offset_count", "total_revenue", "file_count"
     )

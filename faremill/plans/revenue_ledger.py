@@ -12,6 +12,7 @@ from faremill.analytics.revenue import add_up_totals, revenue_report, revenue_to
 from faremill.operators.trips import normal_trips
 from faremill.operators.zones import with_zone_names
 from faremill.plans.reports import write_borough_report
+from faremill.schemas import CORE_SCHEMA
 from faremill.sources.scratch import lookup_table, materialize
 from faremill.sources.storage import list_names, new_folder
 
@@ -37,7 +38,7 @@ class RevenueLedger:
         updates = len(list_names(self.spark, self.path, "update-*"))
         if updates:
             messages = self._not_yet_counted(messages)
-        trips = with_zone_names(normal_trips(messages), zones, ends=["pu"])
+        trips = with_zone_names(normal_trips(messages, schema=CORE_SCHEMA), zones, ends=["pu"])
         trips = materialize(
             trips.select("msg_offset", "pu_borough", "total_amount", "fare_amount", "tip_amount")
         )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faremill.analytics import routes, topic_health
 from faremill.operators.trips import decode_messages, normal_trips
+from faremill.schemas import CORE_SCHEMA
 from faremill.sources.data_folder import DataFolder
 from faremill.sources.topics import FolderTopic
 
@@ -38,4 +39,5 @@ def arrival_delay_by_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that carry a notable share of the topic's normal trips."""
-    return routes.busiest_routes(normal_trips(DataFolder(spark, data_dir).messages()))
+    messages = DataFolder(spark, data_dir).messages()
+    return routes.busiest_routes(normal_trips(messages, schema=CORE_SCHEMA))

@@ -108,6 +108,11 @@ MESSAGE_SCHEMA = _schema(
 
 TRIP_SCHEMA = _schema(**_TRIP_TYPES)
 
+# The fields that cleaning and the rules look at. Jobs that store no trips decode only these.
+CORE_SCHEMA = _schema(
+    **{f.name: f.data_type for f in TRIP_FIELDS if f.required or f.name == "tip_amount"}
+)
+
 # Ingest publishes decimals at double precision; the stream narrows them when it decodes.
 PUBLISHED_SCHEMA = _schema(
     **{f.name: DoubleType() if f.form is CellForm.DECIMAL else f.data_type for f in TRIP_FIELDS}

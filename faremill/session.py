@@ -7,7 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+    # Split a hot key of a shuffle join even where that costs another shuffle afterwards.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression dominates planning time.

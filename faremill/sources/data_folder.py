@@ -1,4 +1,4 @@
-"""A folder that holds the project's five tables, each as ``<name>.parquet``."""
+"""A folder with the project's five tables, as an archive or as the running jobs keep them."""
 
 from __future__ import annotations
 
@@ -8,11 +8,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from faremill.schemas import FILE_LINE_SCHEMA
-from faremill.sources.storage import size_in_bytes
+from faremill.sources.storage import exists, size_in_bytes
 from faremill.sources.stores import read_anomalies, read_trips
 from faremill.sources.topics import FolderTopic
-from faremill.sources.trip_files import lay_out_numbered
-from faremill.sources.zones import read_zone_table
+from faremill.sources.trip_files import lay_out_numbered, number_lines, read_text
+from faremill.sources.zones import read_zone_csv, read_zone_table
+
+_ARCHIVED = ".parquet"
+
+# Each table's name in an archive, and where the same data lies beside the running jobs.
+_LIVE_NAMES = {
+    "trip_file_lines": "files",
+    "trip_messages": "topic",
+    "zone_lookup": "zones.csv",
+    "stored_trips": "joined",
+    "stored_anomalies": "anomalies",
+}
 
 # With less compressed text than this per core, a table has too few row groups to go round.
 _SPREAD_BELOW_BYTES = 8 * 2**20
@@ -26,8 +37,12 @@ class DataFolder:
     root: str
 
     def path(self, table: str) -> str:
-        """Where a table lies."""
-        return posixpath.join(self.root, f"{table}.parquet")
+        """Where a table lies: in ``<table>.parquet``, or else under its live name."""
+        names = table + _ARCHIVED, _LIVE_NAMES[table]
+        for name in names:
+            if exists(self.spark, path := posixpath.join(self.root, name)):
+                return path
+        raise FileNotFoundError(f"{self.root} holds neither {' nor '.join(names)}")
 
     def trips(self) -> DataFrame:
         """Normal trips that the stream has stored, with their zone names."""
@@ -43,22 +58,27 @@ class DataFolder:
 
     def zones(self) -> DataFrame:
         """The current zone lookup."""
-        return read_zone_table(self.spark, self.path("zone_lookup"))
+        path = self.path("zone_lookup")
+        read = read_zone_table if path.endswith(_ARCHIVED) else read_zone_csv
+        return read(self.spark, path)
 
     def topic(self) -> FolderTopic:
-        """The archived topic, set up for decoding."""
+        """The topic, set up for decoding."""
         path = self.path("trip_messages")
         return FolderTopic(path, partitions=self._parsing_tasks(path))
 
     def messages(self) -> DataFrame:
-        """All messages of the archived topic."""
+        """All messages of the topic."""
         return self.topic().read(self.spark)
 
     def file_lines(self) -> DataFrame:
-        """The archived lines of trip files, each with its file's layout."""
+        """The numbered lines of trip files, each with its file's layout."""
         path = self.path("trip_file_lines")
-        lines = lay_out_numbered(self.spark.read.schema(FILE_LINE_SCHEMA).parquet(path))
-        tasks = self._parsing_tasks(path)
+        if path.endswith(_ARCHIVED):
+            numbered = self.spark.read.schema(FILE_LINE_SCHEMA).parquet(path)
+        else:
+            numbered = number_lines(read_text(self.spark, path))
+        lines, tasks = lay_out_numbered(numbered), self._parsing_tasks(path)
         return lines.repartition(tasks, "file_name", "line_no") if tasks else lines
 
     def _parsing_tasks(self, path: str) -> int | None:

@@ -17,7 +17,7 @@ from faremill.analytics.revenue import revenue_per_borough
 from faremill.functions.times import add_hours, hour_start, seconds_between
 from faremill.operators.trips import flag_trips, normal_trips, with_trip_fields
 from faremill.operators.zones import with_pickup_borough, with_zone_names
-from faremill.schemas import TRIP_SCHEMA
+from faremill.schemas import CORE_SCHEMA, TRIP_SCHEMA
 from faremill.sources.snapshots import SnapshotTable
 from faremill.streaming.workspace import Workspace
 
@@ -29,7 +29,7 @@ FEED_SESSIONS = "feed_sessions"
 
 def track_revenue(messages: DataFrame, zones: DataFrame, workspace: Workspace) -> None:
     """Keep the revenue report of all normal trips so far in ``running_revenue``."""
-    trips = with_zone_names(normal_trips(messages), zones, ends=["pu"])
+    trips = with_zone_names(normal_trips(messages, schema=CORE_SCHEMA), zones, ends=["pu"])
     _keep_whole(revenue_per_borough(trips), workspace, RUNNING_REVENUE)
 
 
@@ -41,7 +41,8 @@ def track_hourly_trips(
     A trip that arrives more than ``grace_hours`` after its hour's end only raises
     ``late_count``, so an hour's published figures stop changing.
     """
-    trips = with_pickup_borough(normal_trips(messages).where(F.isnotnull("pickup_ts")), zones)
+    trips = normal_trips(messages, schema=CORE_SCHEMA).where(F.isnotnull("pickup_ts"))
+    trips = with_pickup_borough(trips, zones)
     trips = trips.withColumn("window_start", hour_start(F.col("pickup_ts")))
     late = F.col("kafka_timestamp") > add_hours(F.col("window_start"), F.lit(1 + grace_hours))
     keys = ("borough", "window_start")
@@ -67,7 +68,7 @@ def track_anomaly_rates(
     """
     window = F.window("kafka_timestamp", f"{window_hours} hours", "1 hour")
     received, anomalous = F.count("*"), F.count_if("is_anomaly")
-    rates = flag_trips(messages).groupBy("vendor_id", window)
+    rates = flag_trips(messages, schema=CORE_SCHEMA).groupBy("vendor_id", window)
     rates = rates.agg(
         received.alias("message_count"),
         anomalous.alias("anomaly_count"),

@@ -12,6 +12,7 @@ from faremill.analytics.refunds import CHARGE_KEY, as_charged, is_refund
 from faremill.functions.times import arrival_date, seconds_between
 from faremill.operators.tally import Tally
 from faremill.operators.trips import flag_trips
+from faremill.schemas import CORE_SCHEMA
 from faremill.sources.scratch import lookup_table
 from faremill.sources.storage import list_names
 from faremill.streaming.batches import append_batch
@@ -31,7 +32,7 @@ def match_refunds(messages: DataFrame, workspace: Workspace) -> None:
     by arrival date and joined with the neighbouring dates only. Dates for which no more
     messages are expected may be cleared from there.
     """
-    flagged = flag_trips(messages)
+    flagged = flag_trips(messages, schema=CORE_SCHEMA)
     charges = as_charged(flagged.where(~F.col("is_anomaly") | is_refund()), is_refund())
 
     def match(batch: DataFrame, batch_id: int) -> None:
@@ -48,7 +49,7 @@ def _file_and_read_nearby(batch: DataFrame, folder: str) -> DataFrame:
     tally = Tally(days=F.collect_set("arrival_date"))
     filed = tally.watch(batch.hint("rebalance", "arrival_date"))
     filed.write.partitionBy("arrival_date").mode("append").parquet(folder)
-    wanted = {_partition(day, shift) for day in tally["days"] or () for shift in (-1, 0, 1)}
+    wanted = {_partition(day, shift) for day in tally["days"] for shift in (-1, 0, 1)}
     paths = [posixpath.join(folder, name) for name in list_names(spark, folder) if name in wanted]
     return spark.read.schema(batch.schema).option("basePath", folder).parquet(*paths)
 
@@ -58,7 +59,7 @@ def _partition(day: date, shift: int) -> str:
 
 
 def _new_pairs(charges: DataFrame, batch_id: int) -> DataFrame:
-    """The pairs whose later half came with this batch, once each even if a replay filed it twice."""
+    """The pairs whose later half came with this batch, once each even if it was filed twice."""
     day = F.col("arrival_date")
     refunds = charges.where("is_refund").select(
         *CHARGE_KEY,

@@ -69,8 +69,21 @@ class Workspace:
     def _wait_for(self, queries: Mapping[str, StreamingQuery]) -> None:
         # Queries that catch up end one by one; of those that keep running, none may end alone.
         finished = all if self.trigger_seconds is None else any
-        while not finished([_has_ended(name, query) for name, query in queries.items()]):
-            continue
+        logged = dict.fromkeys(queries, -1)
+        done = False
+        while not done:
+            done = finished([_has_ended(name, query) for name, query in queries.items()])
+            if log.isEnabledFor(logging.INFO):
+                logged = {name: _log_batch(name, queries[name], logged[name]) for name in queries}
+
+
+def _log_batch(name: str, query: StreamingQuery, after: int) -> int:
+    """Log a query's newest batch unless it is batch ``after``; return the last one logged."""
+    progress = query.lastProgress
+    if not progress or not progress.numInputRows or progress.batchId == after:
+        return after
+    log.info("%s: batch %d read %d rows", name, progress.batchId, progress.numInputRows)
+    return progress.batchId
 
 
 def _has_ended(name: str, query: StreamingQuery) -> bool:

@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # The jobs are too short for the JVM's optimising compiler to pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone whose clocks skip 2:00 on 2023-03-12, to show that no result depends on it.

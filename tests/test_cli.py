@@ -19,17 +19,13 @@ def site(spark, tmp_path_factory):
     refund = line(fare_amount=-10.0, total_amount=-15.75)
     write_text(root / "files/a.tsv", [HEADER, line(), line(), line(fare_amount=300), refund, "bad"])
     write_text(root / "zones.csv", ["LocationID,Borough,Zone,service_zone", "1,North,Mill,Inner"])
-    run(spark, root, "run-all @/files --topic @/topic --zones @/zones.csv --base @")
+    run(root, "run-all @/files --topic @/topic --zones @/zones.csv --base @")
     return root
 
 
-def run(spark, root, command):
+def run(root, command):
     """Run a command line in which ``@`` stands for the site's folder."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    try:
-        main([word.replace("@", str(root)) for word in shlex.split(command)])
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", zone)
+    main([word.replace("@", str(root)) for word in shlex.split(command)])
 
 
 def report_lines(folder):
@@ -57,16 +53,16 @@ def test_all_stages_lead_to_the_three_reports(site):
         ),
     ],
 )
-def test_report_commands(spark, site, target, capsys, command, first_line):
-    run(spark, site, f"{command} --to {target}")
+def test_report_commands(site, target, capsys, command, first_line):
+    run(site, f"{command} --to {target}")
     assert report_lines(target)[0] == first_line
     assert first_line.split(",")[0] in capsys.readouterr().out
 
 
-def test_ledger_commands(spark, site, target):
-    run(spark, site, "open-ledger @/clean --ledger @/ledger")
+def test_ledger_commands(site, target):
+    run(site, "open-ledger @/clean --ledger @/ledger")
     inputs = "--ledger @/ledger --topic @/topic --zones @/zones.csv"
-    run(spark, site, f"update-revenue {inputs} --to {target}")
+    run(site, f"update-revenue {inputs} --to {target}")
     assert [text.split(",")[0] for text in report_lines(target)] == ["North", "Unknown"]
 
 
@@ -93,13 +89,13 @@ def test_ledger_commands(spark, site, target):
         ("upsert @/joined --topic @/topic {zones} --to {out}", "", 1),
         ("refresh-zones @/clean {zones} --to {out}", "", 3),
         ("reclassify @/joined @/anomalies {zones} --to {out} --max-fare 250", "joined", 2),
-        ("query anomaly_limit_sensitivity {tables} --save {out}", "", 20),
+        ("query unmatched_location_ids @ --save {out}", "", 1),
+        ("query resume_ingest_without_resending @ --save {out}", "", 0),
     ],
 )
-def test_commands_that_write_tables(spark, site, odd_dir, target, command, output, rows):
+def test_commands_that_write_tables(spark, site, target, command, output, rows):
     stream = f"--topic @/topic --base {target} --once"
-    words = {"out": target, "stream": stream, "zones": "--zones @/zones.csv", "tables": odd_dir}
-    run(spark, site, command.format(**words))
+    run(site, command.format(out=target, stream=stream, zones="--zones @/zones.csv"))
     assert spark.read.parquet(str(Path(target, output.format(site=site)))).count() == rows
 
 

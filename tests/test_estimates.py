@@ -69,7 +69,8 @@ def test_route_estimates_are_within_five_percent(spark, data_dir):
 
 def test_every_stratum_is_sampled_evenly(spark, data_dir):
     strata = by_key(run_sql(data_dir, expand_sql(STRATA)))
-    samples = anomaly_review_sample(spark, data_dir).toPandas().groupby(["vendor_id", "anomaly_type"])
+    samples = anomaly_review_sample(spark, data_dir).toPandas()
+    samples = samples.groupby(["vendor_id", "anomaly_type"])
     assert samples.groups.keys() == strata.keys()
     for stratum, drawn in samples:
         size = len(strata[stratum])

@@ -34,7 +34,7 @@ def trip_files(data_dir, tmp_path):
     return str(tmp_path / "files")
 
 
-def test_every_accepted_line_is_published_and_the_others_counted(spark, data_dir, trip_files, topic):
+def test_accepted_lines_are_published_and_the_others_counted(spark, data_dir, trip_files, topic):
     counts = ingest_files(spark, trip_files, topic)
     published = with_trip_fields(topic.read(spark), PUBLISHED_SCHEMA).select(*FIELD_NAMES)
     accepted = expand_sql("SELECT * EXCLUDE (file_name, line_no) FROM $accepted_lines")

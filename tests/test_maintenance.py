@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+import json
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -16,8 +17,8 @@ from faremill.queries.maintenance import NEW_LIMITS
 from faremill.queries.sql import expand_sql
 from faremill.schemas import FIELD_NAMES, TRIP_KEY, ZONE_NAMES
 from faremill.sources.stores import read_trips
-from tests.compare import assert_matches_sql, assert_same_rows, run_sql
-from tests.tables import NOON, stored
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.tables import NOON, message, stored, trip
 
 
 def test_redoing_dates_leaves_the_files_of_other_dates_alone(spark, odd, target):
@@ -32,6 +33,18 @@ def test_redoing_dates_leaves_the_files_of_other_dates_alone(spark, odd, target)
     assert_same_rows(read_trips(spark, target), run_sql(odd.root, expand_sql("FROM $joined_trips")))
 
 
+def test_a_redo_finds_every_spelling_of_its_dates(spark, tables, target):
+    payloads = [
+        trip(pickup_datetime="2/3/2023 7:05", dropoff_datetime=""),
+        trip(pickup_datetime="02/03/2023 07:05", dropoff_datetime=""),
+        json.dumps(trip(datetime(2023, 2, 3))).replace("/", "\\/").encode(),
+        trip(datetime(2023, 2, 2, 23, 55)),
+    ]
+    data = tables(trip_messages=[message(*numbered) for numbered in enumerate(payloads)])
+    backfill_trips(data.messages(), data.zones(), target, (date(2023, 2, 3), date(2023, 2, 3)))
+    assert rows_of(read_trips(spark, target).select("msg_offset")) == [(0,), (1,), (2,)]
+
+
 def test_compacting_twice_changes_no_row(spark, odd, tmp_path):
     once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
     compact_trips(spark, odd.path("stored_trips"), once)
@@ -62,7 +75,8 @@ def test_a_compaction_that_lost_rows_is_not_put_to_use(spark, odd, target, monke
 
 def test_dedupe_keeps_whole_first_rows_and_leaves_nothing_to_remove(spark, odd, tmp_path, target):
     dedupe_trips(odd.trips(), target)
-    firsts = f"SELECT DISTINCT ON ({', '.join(FIELD_NAMES)}) * FROM stored_trips ORDER BY msg_offset"
+    fields = ", ".join(FIELD_NAMES)
+    firsts = f"SELECT DISTINCT ON ({fields}) * FROM stored_trips ORDER BY msg_offset"
     assert_matches_sql(spark.read.parquet(target), odd.root, firsts)
     again = dedupe_trips(read_trips(spark, target), str(tmp_path / "again"))
     assert again.where("row_count > 1").isEmpty()

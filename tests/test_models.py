@@ -44,7 +44,8 @@ def offsets_from(trips, cutoff):
 
 
 def test_durations_beat_the_median(spark, sample):
-    trips, found = plausible_trips(sample), models.trip_duration_model(spark, sample.root).toPandas()
+    trips = plausible_trips(sample)
+    found = models.trip_duration_model(spark, sample.root).toPandas()
     assert sorted(found.msg_offset) == offsets_from(trips, CUTOFF)
     median = trips[trips.pickup_ts < CUTOFF].trip_duration_min.median()
     error, baseline = ((found.actual_min - guess).abs() for guess in (found.predicted_min, median))
@@ -52,7 +53,8 @@ def test_durations_beat_the_median(spark, sample):
 
 
 def test_fares_beat_the_median(spark, sample):
-    trips, found = priced_trips(sample), models.expected_fare_model(spark, sample.root).toPandas()
+    trips = priced_trips(sample)
+    found = models.expected_fare_model(spark, sample.root).toPandas()
     assert sorted(found.msg_offset) == offsets_from(trips, CUTOFF)
     median = trips[trips.pickup_ts < CUTOFF].fare_amount.median()
     error, baseline = ((found.fare_amount - guess).abs() for guess in (found.expected_fare, median))
@@ -74,7 +76,8 @@ def test_odd_trips_get_a_prediction(spark, odd, query, usable, column):
 
 
 def test_later_trips_do_not_influence_their_predictions(tables):
-    later = [stored(n, NOON + timedelta(days=40), minutes=90, pu_location_id=n) for n in range(1, 9)]
+    next_month = NOON + timedelta(days=40)
+    later = [stored(n, next_month, minutes=90, pu_location_id=n) for n in range(1, 9)]
     trips = tables(stored_trips=[stored(0, minutes=10), *later]).trips()
     found = backtest_durations(trips, ODD_CUTOFF).toPandas()
     assert list(found.predicted_min) == pytest.approx([10] * 8)

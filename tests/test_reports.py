@@ -75,6 +75,7 @@ def test_ledger_updates_may_repeat_overlap_and_come_out_of_order(spark, odd, tmp
     ledger.add_history(odd.trips())
     for update in ("msg_offset > 300", "msg_offset > 300", "msg_offset % 2 = 0", "false", "true"):
         ledger.add_messages(odd.messages().where(update), odd.zones())
-    assert_matches_sql(ledger.write_report(target), odd.root, load_sql("incremental_revenue_report"))
+    report = ledger.write_report(target)
+    assert_matches_sql(report, odd.root, load_sql("incremental_revenue_report"))
     with pytest.raises(FileExistsError):
         ledger.add_history(odd.trips())

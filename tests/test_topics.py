@@ -87,7 +87,7 @@ def test_offsets_rise_from_one_delivery_to_the_next(spark, topic):
     published = topic.read(spark).orderBy("msg_offset").collect()
     assert [int(row.payload) for row in published] == [*range(20), *range(30)]
     assert len({row.msg_offset for row in published}) == 50
-    assert [topic.holds(spark, name) for name in ("batch-1", "batch-3", "1")] == [True, False, False]
+    assert [name for name in ("batch-1", "batch-3", "1") if topic.holds(spark, name)] == ["batch-1"]
 
 
 def test_a_failed_delivery_publishes_nothing(spark, topic):
