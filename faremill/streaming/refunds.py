@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import posixpath
-from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremill.analytics.refunds import CHARGE_KEY, as_charged, is_refund
@@ -46,24 +45,24 @@ def match_refunds(messages: DataFrame, workspace: Workspace) -> None:
 def _file_and_read_nearby(batch: DataFrame, folder: str) -> DataFrame:
     """File a batch; return all charges within a day of its own."""
     spark = batch.sparkSession
-    tally = Tally(days=F.collect_set("arrival_date"))
+    nearby = F.flatten(F.transform(F.collect_set("arrival_date"), _within_reach))
+    tally = Tally(nearby=nearby.cast("array<string>"))
     filed = tally.watch(batch.hint("rebalance", "arrival_date"))
     filed.write.partitionBy("arrival_date").mode("append").parquet(folder)
-    wanted = {_partition(day, shift) for day in tally["days"] for shift in (-1, 0, 1)}
+    wanted = {f"arrival_date={day}" for day in tally["nearby"]}
     paths = [posixpath.join(folder, name) for name in list_names(spark, folder) if name in wanted]
     return spark.read.schema(batch.schema).option("basePath", folder).parquet(*paths)
 
 
-def _partition(day: date, shift: int) -> str:
-    return f"arrival_date={day + timedelta(days=shift)}"
+def _within_reach(day: Column) -> Column:
+    return F.array(day - 1, day, day + 1)
 
 
 def _new_pairs(charges: DataFrame, batch_id: int) -> DataFrame:
     """The pairs whose later half came with this batch, once each even if it was filed twice."""
-    day = F.col("arrival_date")
     refunds = charges.where("is_refund").select(
         *CHARGE_KEY,
-        F.explode(F.sequence(day - 1, day + 1)).alias("arrival_date"),
+        F.explode(_within_reach(F.col("arrival_date"))).alias("arrival_date"),
         F.col("msg_offset").alias("refund_offset"),
         F.col("kafka_timestamp").alias("refund_arrival"),
         F.col("batch_id").alias("refund_batch"),

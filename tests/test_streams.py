@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 import time
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -21,7 +22,7 @@ from faremill.streaming.batches import read_batches
 from faremill.streaming.workspace import Workspace
 from tests.compare import assert_matches_sql, rows_of, run_sql
 from tests.restarts import forget_last_commit
-from tests.tables import NOON, message, stored, trip, write_table
+from tests.tables import NOON, message, refund_of, stored, trip, write_table
 
 _FIELDS = ", ".join(FIELD_NAMES)
 
@@ -82,6 +83,15 @@ def test_refund_matches(spark, odd_dir, workspace, interrupted):
     assert_matches_sql(pairs, odd_dir, load_sql("stream_refund_matches"))
 
 
+def test_refunds_reach_exactly_24_hours_on_any_date(spark, topic, workspace):
+    arrival, day, instant = datetime(9999, 12, 31), timedelta(days=1), timedelta(microseconds=1)
+    originals = message(1, trip(), arrival - day), message(2, trip(), arrival - day - instant)
+    deliver(topic, "a", *originals, message(3, refund_of(trip()), arrival))
+    refunds.match_refunds(topic.read_stream(spark), workspace)
+    pairs = read_batches(spark, workspace.path(refunds.REFUND_MATCHES))
+    assert rows_of(pairs) == [(3, 1, 15.75, 86400)]
+
+
 def test_resends_are_recognised_across_restarts(spark, odd_dir, workspace, interrupted):
     output = resends.DISTINCT_TRIPS
     interrupted(lambda messages: resends.drop_resent_trips(messages, workspace), output)
