@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faremill.analytics.revenue import named_borough
 from faremill.functions.numbers import or_zero
 from faremill.functions.times import seconds_between
-from faremill.operators.copies import split_off_repeated
+from faremill.operators.copies import one_row_per_key
 from faremill.operators.ordering import id_block, with_row_number
 from faremill.schemas import TRIP_KEY
 from faremill.sources.scratch import lookup_table
@@ -68,18 +68,18 @@ def net_revenue_per_borough(trips: DataFrame, anomalies: DataFrame) -> DataFrame
     The standing report counts every stored row. Here a trip counts once, in its latest version,
     as ``refunded`` if a refund shares its key and otherwise as ``net``.
     """
-    amounts = trips.select("*", named_borough(), or_zero("total_amount").alias("total"))
-    sale = F.struct("msg_offset", "borough", "total").alias("sale")
-    events = amounts.select(*TRIP_KEY, sale).union(
-        anomalies.where(is_refund()).select(*TRIP_KEY, F.lit(None))
-    )
-    single, shared = split_off_repeated(events, TRIP_KEY)
-    standing = F.when(F.some(F.isnull("sale")), "refunded").otherwise("net")
-    latest = shared.groupBy(*TRIP_KEY).agg(F.max("sale").alias("sale"), standing.alias("standing"))
-    settled = latest.union(single.withColumn("standing", F.lit("net"))).where(F.isnotnull("sale"))
-    counted = settled.select("sale.borough", "sale.total", "standing").union(
-        amounts.select("borough", "total", F.lit("reported"))
-    )
+
+    def amounts(rows: DataFrame, standing: str) -> DataFrame:
+        total = or_zero("total_amount").alias("total")
+        columns = "msg_offset", *TRIP_KEY, named_borough(), total, F.lit(standing).alias("standing")
+        return rows.select(*columns)
+
+    refunds = anomalies.where(is_refund()).select(*TRIP_KEY)
+    events = amounts(trips, "net").unionByName(refunds, allowMissingColumns=True)
+    is_trip = F.isnotnull("standing")
+    standing = F.when(F.every(is_trip), "net").when(F.some(is_trip), "refunded")
+    latest = one_row_per_key(events, TRIP_KEY, F.col("msg_offset"), standing=standing)
+    counted = latest.where(is_trip).union(amounts(trips, "reported"))
     figures = []
     for name in ("reported", "refunded", "net"):
         counts = F.col("standing") == name

@@ -14,6 +14,8 @@ from faremill.schemas import ROUTE
 
 MEASURES = ("fare_amount", "trip_distance", "trip_duration_min", "tip_pct")
 
+_TASKS_PER_CORE = 4
+
 
 def measure_quantiles(
     trips: DataFrame, per_milles: Sequence[int] = (10, 500, 900, 990, 999), accuracy: int = 10_000
@@ -28,7 +30,7 @@ def measure_quantiles(
         value = F.when(is_finite(name), F.col(name).cast("double"))
         estimates = F.percentile_approx(value, shares, accuracy).alias("estimates")
         summaries.append(F.struct(F.count(value).alias("value_count"), estimates).alias(name))
-    per_vendor = trips.groupBy("vendor_id").agg(*summaries)
+    per_vendor = _in_few_tasks(trips).groupBy("vendor_id").agg(*summaries)
     per_measure = per_vendor.unpivot("vendor_id", None, "measure", "summary")
     points = F.map_from_arrays(F.lit(list(per_milles)), "summary.estimates")
     return per_measure.select("*", F.explode(points).alias("per_mille", "estimate")).select(
@@ -43,7 +45,7 @@ def distinct_routes(trips: DataFrame, precision_bits: int = 14) -> DataFrame:
     The default precision has a standard error of 0.8%.
     """
     daily = (
-        trips.where(F.isnotnull("pickup_ts"))
+        _in_few_tasks(trips.where(F.isnotnull("pickup_ts")))
         .groupBy(named_borough(), pickup_date())
         .agg(
             F.count("*").alias("trip_count"),
@@ -62,3 +64,8 @@ def distinct_routes(trips: DataFrame, precision_bits: int = 14) -> DataFrame:
         )
         .drop("start")
     )
+
+
+def _in_few_tasks(trips: DataFrame) -> DataFrame:
+    """One task merges all of a group's sketches, so their number mustn't grow with the input."""
+    return trips.coalesce(_TASKS_PER_CORE * trips.sparkSession.sparkContext.defaultParallelism)

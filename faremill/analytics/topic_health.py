@@ -5,7 +5,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremill.functions.numbers import divide_whole
@@ -104,19 +104,22 @@ def lost_offset_ranges(messages: DataFrame) -> DataFrame:
     block shrinks to its two ends, and the same is done within blocks of blocks. Of a Kafka
     topic, pass one partition at a time: the space between two would count as a gap.
     """
+
+    def block_of(position: str) -> Column:
+        return divide_whole(position, _BLOCKS_PER_MERGE)
+
+    blocks = messages.withColumn("block", block_of("msg_offset")).repartition("block")
     message = F.struct("msg_offset", "kafka_timestamp")
-    spans = messages.select(
-        F.col("msg_offset").alias("block"), message.alias("first"), message.alias("last")
-    )
+    spans = blocks.select("block", message.alias("first"), message.alias("last"))
     in_block = Window.partitionBy("block").orderBy("first.msg_offset")
     whole_block = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     neighbours = []
     for _ in range(_MERGE_LEVELS):
-        spans = spans.withColumn("block", divide_whole("block", _BLOCKS_PER_MERGE)).withColumns(
+        spans = spans.withColumns(
             {"before": F.lag("last").over(in_block), "last": F.last("last").over(whole_block)}
         )
         neighbours.append(spans.select("before", F.col("first").alias("after")))
-        spans = spans.where(F.isnull("before")).drop("before")
+        spans = spans.where(F.isnull("before")).withColumn("block", block_of("block"))
     before, after = F.col("before.msg_offset"), F.col("after.msg_offset")
     gaps = reduce(DataFrame.union, neighbours).where(before + 1 < after)
     return gaps.select(

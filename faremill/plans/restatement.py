@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faremill.functions.rules import AnomalyLimits, any_broken, count_broken, rule_checks
-from faremill.operators.copies import split_off_repeated
+from faremill.operators.copies import one_row_per_key
 from faremill.operators.trips import normal_trips, once_per_message
 from faremill.operators.zones import with_zone_names
 from faremill.schemas import FIELD_NAMES, TRIP_ENDS, TRIP_KEY, ZONE_NAMES
@@ -19,19 +19,11 @@ def dedupe_trips(trips: DataFrame, target: str) -> DataFrame:
     Rows are copies if their 18 fields are equal. The returned DataFrame tells for each kept
     row how many rows and messages there were of it; it is computed only if it is used.
     """
-    single, repeated = split_off_repeated(trips, FIELD_NAMES)
-    others = [name for name in trips.columns if name not in FIELD_NAMES]
-    messages = repeated.groupBy(*trips.columns).count()
-    merged = messages.groupBy(*FIELD_NAMES).agg(
-        F.min_by(F.struct(*others), "msg_offset").alias("first"),
-        F.sum("count").alias("row_count"),
-        F.count("*").alias("message_count"),
-    )
-    merged = materialize(merged.select("*", "first.*").drop("first"))
-    once = dict.fromkeys(("row_count", "message_count"), F.lit(1))
-    kept = single.withColumns(once).unionByName(merged)
+    copies = {"row_count": F.count("*"), "message_count": F.countDistinct("msg_offset")}
+    counted = trips.withColumns(dict.fromkeys(copies, F.lit(1)))
+    kept = one_row_per_key(counted, FIELD_NAMES, -F.col("msg_offset"), **copies)
     kept.select(*trips.columns).write.parquet(target)
-    return kept.select("msg_offset", "kafka_timestamp", "total_amount", *once)
+    return kept.select("msg_offset", "kafka_timestamp", "total_amount", *copies)
 
 
 def upsert_trips(trips: DataFrame, messages: DataFrame, zones: DataFrame, target: str) -> DataFrame:
@@ -45,15 +37,9 @@ def upsert_trips(trips: DataFrame, messages: DataFrame, zones: DataFrame, target
     versions = trips.withColumn("outcome", F.lit("kept")).unionByName(
         arrived.withColumn("outcome", F.lit("inserted"))
     )
-    single, contested = split_off_repeated(versions, TRIP_KEY)
     is_new = F.col("outcome") == "inserted"
     outcome = F.when(F.every(is_new), "inserted").when(F.some(is_new), "updated").otherwise("kept")
-    others = [name for name in trips.columns if name not in TRIP_KEY]
-    winners = contested.groupBy(*TRIP_KEY).agg(
-        F.max_by(F.struct(*others), F.struct(is_new, "msg_offset")).alias("winner"),
-        outcome.alias("outcome"),
-    )
-    merged = single.unionByName(materialize(winners.select("*", "winner.*").drop("winner")))
+    merged = one_row_per_key(versions, TRIP_KEY, F.struct(is_new, "msg_offset"), outcome=outcome)
     merged.select(*trips.columns).write.parquet(target)
     return merged.select("outcome", "msg_offset", *TRIP_KEY, "tip_amount", "total_amount")
 

@@ -42,23 +42,36 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def broadcast_if_small(table: DataFrame, path: str) -> DataFrame:
     """Mark a table read from ``path`` for broadcast if its files are within the size limit."""
-    spark = table.sparkSession
-    limit = int(spark.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
-    return F.broadcast(table) if size_in_bytes(spark, path) <= limit else table
+    return F.broadcast(table) if _is_small(table.sparkSession, path) else table
 
 
 def lookup_table(rows: DataFrame) -> DataFrame:
     """Prepare ``rows``, whose size depends on the data, for a join with a far larger table.
 
-    They are written without compression, so that the files measure their real size, and
-    broadcast if that is within the limit. Beyond it the join shuffles. Since this side is
-    then a plain scan, adaptive execution can split the partitions of hot keys, which it
-    cannot do for a join that is fed straight by an aggregation.
+    They are written and measured, and broadcast if they are within the limit. Beyond it the join
+    shuffles. Since this side is then a plain scan, adaptive execution can split the partitions
+    of hot keys, which it cannot do for a join that is fed straight by an aggregation.
     """
+    return broadcast_if_small(*_write_plainly(rows))
+
+
+def try_broadcast(rows: DataFrame) -> DataFrame | None:
+    """Like `lookup_table`, but None beyond the limit, for joins that aren't worth a shuffle."""
+    table, path = _write_plainly(rows)
+    return F.broadcast(table) if _is_small(rows.sparkSession, path) else None
+
+
+def _write_plainly(rows: DataFrame) -> tuple[DataFrame, str]:
+    """Write without compression, so that the files measure the rows' real size."""
     spark = rows.sparkSession
     path = scratch_path(spark, "lookup")
     rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="none")
-    return broadcast_if_small(spark.read.schema(rows.schema).parquet(path), path)
+    return spark.read.schema(rows.schema).parquet(path), path
+
+
+def _is_small(spark: SparkSession, path: str) -> bool:
+    limit = int(spark.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
+    return size_in_bytes(spark, path) <= limit
 
 
 def _shared_root(spark: SparkSession) -> str:

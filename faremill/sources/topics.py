@@ -46,8 +46,8 @@ def _in_utc(instant: Column) -> Column:
 class KafkaTopic:
     """A Kafka topic. Spark's ``spark-sql-kafka`` package must be on the class path.
 
-    ``options`` go to the connector, for example ``minPartitions`` to decode a topic of few
-    partitions in many tasks, or ``maxOffsetsPerTrigger``.
+    It is read by a task per core even if it has a single partition. ``options`` go to the
+    connector, for example ``maxOffsetsPerTrigger``.
     """
 
     servers: str
@@ -56,11 +56,11 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the topic holds."""
-        return self._load(spark.read)
+        return self._load(spark, spark.read)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream, from its earliest message."""
-        return self._load(spark.readStream)
+        return self._load(spark, spark.readStream)
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Send messages, at least once."""
@@ -71,8 +71,9 @@ class KafkaTopic:
         """False: Kafka keeps no record of deliveries, so a repeated one is sent again."""
         return False
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        options = self._options(_KAFKA_READ_OPTIONS)
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        tasks = {"minPartitions": str(spark.sparkContext.defaultParallelism)}
+        options = self._options(_KAFKA_READ_OPTIONS | tasks)
         return from_kafka_records(reader.format(KAFKA_FORMAT).load(subscribe=self.name, **options))
 
     def _options(self, defaults: Mapping[str, str]) -> dict[str, str]:

@@ -24,6 +24,9 @@ _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
 _SPLIT_BYTES = 128 * 2**20
 
+# Only files with another layout are listed, which keeps the list small enough to broadcast.
+_USUAL_LAYOUT = list(range(len(TRIP_FIELDS)))
+
 
 @dataclass(frozen=True)
 class FileLines:
@@ -62,15 +65,17 @@ def lay_out_text(text: DataFrame) -> FileLines:
         }
     )
     tally = Tally(headers=F.count_if(~F.col("is_blank")), size=F.sum("file_size"))
-    layouts = lookup_table(tally.watch(_headers(first_splits, "is_blank", "file_size")))
+    headers = tally.watch(_headers(first_splits, "is_blank", "file_size"))
+    usual = F.lit(_USUAL_LAYOUT)
+    unusual = lookup_table(headers.where(F.col("layout") != usual).select("file_name", "layout"))
 
     lines = text.select("file_name", "line_text")
     cores = text.sparkSession.sparkContext.defaultParallelism
     if tally["size"] < cores * _SPLIT_BYTES:
         # Uneven files would leave most cores idle, and parsing costs far more than a shuffle.
         lines = lines.repartition(cores)
-    laid_out = lines.join(layouts.select("file_name", "layout"), "file_name", "left")
-    return FileLines(laid_out, tally["headers"])
+    lines = lines.join(unusual, "file_name", "left")
+    return FileLines(lines.withColumn("layout", F.coalesce("layout", usual)), tally["headers"])
 
 
 def number_lines(text: DataFrame) -> DataFrame:
@@ -92,9 +97,13 @@ def number_lines(text: DataFrame) -> DataFrame:
 def lay_out_numbered(lines: DataFrame) -> DataFrame:
     """Give numbered lines their layouts and ``is_header``, true for a file's lowest line."""
     headers = _headers(lines).withColumnRenamed("line_no", "header_no")
-    laid_out = lines.join(lookup_table(headers), "file_name", "left")
-    is_header = F.col("line_no") == F.col("header_no")
-    return laid_out.withColumn("is_header", is_header).drop("header_no")
+    usual = F.lit(_USUAL_LAYOUT)
+    unusual = lookup_table(headers.where((F.col("layout") != usual) | (F.col("header_no") != 1)))
+    return lines.join(unusual, "file_name", "left").select(
+        *lines.columns,
+        F.coalesce("layout", usual).alias("layout"),
+        (F.col("line_no") == F.coalesce("header_no", F.lit(1))).alias("is_header"),
+    )
 
 
 def _with_splits(text: DataFrame) -> DataFrame:

@@ -6,10 +6,11 @@ import math
 import random
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from faremill.operators.copies import possible_partners, split_off_repeated
+from faremill.operators.copies import one_row_per_key, possible_partners
 from faremill.operators.ordering import (
     id_block,
     quantile,
@@ -18,7 +19,7 @@ from faremill.operators.ordering import (
     with_row_number,
 )
 from faremill.operators.tally import Tally
-from faremill.sources.scratch import materialize
+from faremill.sources.scratch import BROADCAST_LIMIT, materialize
 from tests.compare import assert_same_rows, evaluate, rows_of
 from tests.tables import INF, NAN
 
@@ -48,14 +49,16 @@ def test_quantiles_are_exact(spark):
     assert list(found) == [sorted(values)[math.ceil(len(values) * p / 100) - 1] for p in percents]
 
 
-def test_keys_that_group_together_are_found_to_repeat(spark):
+@pytest.mark.parametrize("broadcast_limit", ["1000000", "0"])
+def test_the_hash_shortcuts_treat_keys_as_grouping_does(spark, configure, broadcast_limit):
+    configure({BROADCAST_LIMIT: broadcast_limit})
     keys = [1.0, 2.0, 2.0, None, None, NAN, -NAN, 0.0, -0.0]
-    rows = spark.createDataFrame(pa.table({"id": range(len(keys)), "key": keys}))
-    single, repeated = split_off_repeated(rows, ["key"])
-    assert rows_of(single.select("id")) == [(0,)]
-    assert repeated.count() == len(keys) - 1
+    rows = spark.createDataFrame(pa.table({"id": range(9), "key": keys, "rows": [1] * 9}))
+    merged = one_row_per_key(rows, ["key"], F.col("id"), rows=F.count("*"))
+    assert rows_of(merged.drop("key")) == [(0, 1), (2, 2), (4, 2), (6, 2), (8, 2)]
     partners = possible_partners(rows, rows.where("id IN (1, 2, 5)"), ["key"])
-    assert rows_of(partners.select("id")) == [(1,), (2,), (5,), (6,)]
+    expected = range(9) if broadcast_limit == "0" else (1, 2, 5, 6)
+    assert {row.id for row in partners.collect()} == set(expected)
 
 
 def test_a_tally_of_no_rows_is_zero(spark):

@@ -90,6 +90,7 @@ def test_a_lookup_beyond_the_limit_is_not_broadcast(messages, sample, plan_of, c
         "upsert_trips_into_store",
         "resume_ingest_without_resending",
         "refund_pairs",
+        "net_revenue_per_borough",
         "route_fare_outliers",
         "stream_joined_trips",
         "stream_refund_matches",

@@ -63,6 +63,7 @@ def test_kafka_is_read_from_the_start_with_unique_offsets_and_utc_arrivals(spark
         "subscribe": "trips",
         "startingoffsets": "earliest",
         "failondataloss": "false",
+        "minpartitions": str(spark.sparkContext.defaultParallelism),
     }
 
 
