@@ -74,6 +74,7 @@ def net_revenue_per_borough(trips: DataFrame, anomalies: DataFrame) -> DataFrame
         columns = "msg_offset", *TRIP_KEY, named_borough(), total, F.lit(standing).alias("standing")
         return rows.select(*columns)
 
+    # A refund comes as a bare key: it never wins, but marks the trip that does.
     refunds = anomalies.where(is_refund()).select(*TRIP_KEY)
     events = amounts(trips, "net").unionByName(refunds, allowMissingColumns=True)
     is_trip = F.isnotnull("standing")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from faremill.cli.parser import build_parser
 from faremill.session import build_session
-from faremill.sources.scratch import clear_scratch
+from faremill.sources.scratch import scratch_scope
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -16,7 +16,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("faremill").setLevel(logging.INFO)
     spark = build_session(f"faremill {args.command}")
-    try:
+    with scratch_scope(spark):
         args.job(spark, args)
-    finally:
-        clear_scratch(spark)

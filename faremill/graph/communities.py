@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremill.functions.text import or_unknown
-from faremill.operators.tally import Tally
 from faremill.operators.zones import look_up
 from faremill.schemas import ROUTE
 from faremill.sources.scratch import materialize
+from faremill.sources.tally import Tally
 
 
 @dataclass(frozen=True)

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremill.analytics.demand import both_ends
-from faremill.operators.tally import Tally
 from faremill.schemas import ROUTE
 from faremill.sources.scratch import materialize
+from faremill.sources.tally import Tally
 
 
 def flow_rank(

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from faremill.functions.rules import DEFAULT_LIMITS
 from faremill.functions.times import midnight
-from faremill.operators.tally import Tally
 from faremill.operators.trips import once_per_message
 from faremill.sources.scratch import materialize
+from faremill.sources.tally import Tally
 
 # Only this many of the most widespread categories get an effect of their own.
 _MAX_CATEGORIES = 1000

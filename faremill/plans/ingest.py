@@ -13,10 +13,10 @@ from faremill.functions.payloads import encode_trip
 from faremill.operators.copies import possible_partners
 from faremill.operators.lines import ACCEPTED, REJECTED, has_status, parse_lines, rejected_lines
 from faremill.operators.ordering import id_block, with_row_number
-from faremill.operators.tally import Tally
 from faremill.operators.trips import decode_messages, once_per_message
 from faremill.schemas import FIELD_NAMES, TRIP_FIELDS
 from faremill.sources.scratch import lookup_table, materialize
+from faremill.sources.tally import Tally
 from faremill.sources.topics import Topic
 from faremill.sources.trip_files import lay_out_text, read_text
 

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from faremill.analytics.anomalies import count_labels
 from faremill.analytics.revenue import revenue_per_borough, trips_per_borough
 from faremill.functions.rules import label_checks, rule_checks
-from faremill.operators.tally import Tally
 from faremill.operators.zones import with_zone_names
 from faremill.sources.csv_reports import write_csv_report
 from faremill.sources.scratch import materialize
 from faremill.sources.stores import read_anomalies, read_trips
+from faremill.sources.tally import Tally
 
 log = logging.getLogger(__name__)
 

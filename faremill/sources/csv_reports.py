@@ -7,8 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from faremill.operators.tally import Tally
 from faremill.sources.storage import replaced_file
+from faremill.sources.tally import Tally
 
 REPORT_FILE = "report.csv"
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from faremill.schemas import FILE_LINE_SCHEMA
+from faremill.sources.spreading import parsing_tasks
 from faremill.sources.storage import exists, size_in_bytes
 from faremill.sources.stores import read_anomalies, read_trips
 from faremill.sources.topics import FolderTopic
@@ -25,8 +26,8 @@ _LIVE_NAMES = {
     "stored_anomalies": "anomalies",
 }
 
-# With less compressed text than this per core, a table has too few row groups to go round.
-_SPREAD_BELOW_BYTES = 8 * 2**20
+# A Parquet row group, here of some 200,000 compressed messages, is read by a single task.
+_ROW_GROUP_BYTES = 8 * 2**20
 
 
 @dataclass(frozen=True)
@@ -82,10 +83,4 @@ class DataFolder:
         return lines.repartition(tasks, "file_name", "line_no") if tasks else lines
 
     def _parsing_tasks(self, path: str) -> int | None:
-        """A task per core for a table whose scan would leave cores idle; else None.
-
-        Parsing text costs several times as much as shuffling it, so spreading such a table
-        pays. A larger one is parsed where it is read.
-        """
-        cores = self.spark.sparkContext.defaultParallelism
-        return cores if size_in_bytes(self.spark, path) < cores * _SPREAD_BELOW_BYTES else None
+        return parsing_tasks(self.spark, size_in_bytes(self.spark, path), _ROW_GROUP_BYTES)

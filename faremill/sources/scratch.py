@@ -5,6 +5,9 @@ from __future__ import annotations
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,23 +18,31 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_LIMIT = "spark.faremill.broadcastLimitBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 2**20
 
-# This run's own folder below each shared folder that it has used.
-_run_folders: dict[str, OwnFolder] = {}
+_scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path in this run's part of the shared folder that nothing has used yet."""
-    root = _shared_root(spark)
-    folder = _run_folders.setdefault(root, OwnFolder(root, "faremill"))
-    return posixpath.join(folder.path, f"{purpose}-{uuid.uuid4().hex}")
-
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Delete the intermediate tables that the block makes when it ends.
 
-def clear_scratch(spark: SparkSession) -> None:
-    """Delete what this run has put in the shared folder. DataFrames that read it stop working."""
-    for folder in _run_folders.values():
+    Those made outside any scope are kept, because a DataFrame may still have to read them.
+    """
+    folder = OwnFolder(_shared_root(spark), "faremill")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
         folder.remove(spark)
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path below the shared folder that nothing has used yet."""
+    scope = _scope.get()
+    folder = scope.path if scope else posixpath.join(_shared_root(spark), "faremill")
+    return posixpath.join(folder, f"{purpose}-{uuid.uuid4().hex}")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a written table, which cuts their lineage."""
     spark = rows.sparkSession

@@ -29,7 +29,7 @@ _KAFKA_READ_OPTIONS = {"startingOffsets": "earliest", "failOnDataLoss": "false"}
 _KAFKA_WRITE_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3"}
 
 # A Kafka partition's number is kept above this many bits of its offsets.
-PARTITION_SHIFT = 48
+_PARTITION_SHIFT = 48
 
 # A backlog in a folder is taken in batches of this size, so that a restart loses little work.
 _BATCH_BYTES_PER_CORE = 256 * 2**20
@@ -82,7 +82,7 @@ class KafkaTopic:
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Messages from the connector's rows, with offsets made unique across partitions."""
-    partition = F.shiftleft(F.col("partition").cast("long"), PARTITION_SHIFT)
+    partition = F.shiftleft(F.col("partition").cast("long"), _PARTITION_SHIFT)
     return records.select(
         (partition + F.col("offset")).alias("msg_offset"),
         F.col("value").alias("payload"),

@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faremill.functions.text import split_cells, unwrap_line
-from faremill.operators.tally import Tally
 from faremill.schemas import TRIP_FIELDS
 from faremill.sources.scratch import lookup_table, materialize
+from faremill.sources.spreading import parsing_tasks
 from faremill.sources.storage import ensure_folder
+from faremill.sources.tally import Tally
 
 # Only a line feed ends a line, so that a quarantined line keeps its carriage returns.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
@@ -70,10 +71,8 @@ def lay_out_text(text: DataFrame) -> FileLines:
     unusual = lookup_table(headers.where(F.col("layout") != usual).select("file_name", "layout"))
 
     lines = text.select("file_name", "line_text")
-    cores = text.sparkSession.sparkContext.defaultParallelism
-    if tally["size"] < cores * _SPLIT_BYTES:
-        # Uneven files would leave most cores idle, and parsing costs far more than a shuffle.
-        lines = lines.repartition(cores)
+    if tasks := parsing_tasks(text.sparkSession, tally["size"], _SPLIT_BYTES):
+        lines = lines.repartition(tasks)
     lines = lines.join(unusual, "file_name", "left")
     return FileLines(lines.withColumn("layout", F.coalesce("layout", usual)), tally["headers"])
 

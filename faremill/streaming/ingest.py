@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from faremill.operators.trips import with_trip_fields
 from faremill.plans.ingest import IngestCounts, publish_text
 from faremill.schemas import PUBLISHED_SCHEMA
+from faremill.sources.scratch import scratch_scope
 from faremill.sources.topics import Topic
 from faremill.sources.trip_files import watch_text
 from faremill.streaming.workspace import Workspace
@@ -33,7 +34,8 @@ def ingest_arriving_files(
     def publish(text: DataFrame, batch_id: int) -> None:
         nonlocal total
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        counts = publish_text(text, topic, delivery=f"{query_id}-{batch_id}")
+        with scratch_scope(spark):
+            counts = publish_text(text, topic, delivery=f"{query_id}-{batch_id}")
         total = IngestCounts(total.sent + counts.sent, total.skipped + counts.skipped)
 
     arriving = watch_text(spark, folder, files_per_batch)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from faremill.analytics.refunds import CHARGE_KEY, as_charged, is_refund
 from faremill.functions.times import arrival_date, seconds_between
-from faremill.operators.tally import Tally
 from faremill.operators.trips import flag_trips
 from faremill.schemas import CORE_SCHEMA
-from faremill.sources.scratch import lookup_table
+from faremill.sources.scratch import lookup_table, scratch_scope
 from faremill.sources.storage import list_names
+from faremill.sources.tally import Tally
 from faremill.streaming.batches import append_batch
 from faremill.streaming.workspace import Workspace
 
@@ -37,7 +37,8 @@ def match_refunds(messages: DataFrame, workspace: Workspace) -> None:
     def match(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select("*", arrival_date(), F.lit(batch_id).cast("long").alias("batch_id"))
         nearby = _file_and_read_nearby(batch, workspace.path(CHARGES))
-        append_batch(_new_pairs(nearby, batch_id), workspace.path(REFUND_MATCHES), batch_id)
+        with scratch_scope(batch.sparkSession):
+            append_batch(_new_pairs(nearby, batch_id), workspace.path(REFUND_MATCHES), batch_id)
 
     workspace.run({REFUND_MATCHES: charges.writeStream.foreachBatch(match)})
 

@@ -18,8 +18,8 @@ from faremill.operators.ordering import (
     value_distribution,
     with_row_number,
 )
-from faremill.operators.tally import Tally
 from faremill.sources.scratch import BROADCAST_LIMIT, materialize
+from faremill.sources.tally import Tally
 from tests.compare import assert_same_rows, evaluate, rows_of
 from tests.tables import INF, NAN
 

@@ -5,13 +5,14 @@ from __future__ import annotations
 import os
 from itertools import product
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from faremill.sources.csv_reports import write_csv_report
-from faremill.sources.scratch import CHECKPOINT_DIR, clear_scratch, materialize
+from faremill.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope
 from faremill.sources.snapshots import SnapshotTable
 from faremill.sources.storage import new_folder
 from tests.compare import assert_same_rows, rows_of
@@ -47,13 +48,17 @@ def test_any_name_survives_a_report(spark, target):
     assert_same_rows(write_csv_report(report, target, ["borough"]), report)
 
 
-def test_clearing_scratch_spares_the_rest_of_the_shared_folder(spark):
+def test_a_scratch_scope_deletes_only_its_own_tables(spark):
     shared = Path(spark.conf.get(CHECKPOINT_DIR))
-    (shared / "faremill-of-another-run").mkdir()
-    written = materialize(spark.range(3)).inputFiles()
-    assert all(file.startswith(shared.as_uri()) for file in written)
-    clear_scratch(spark)
-    assert [path.name for path in shared.glob("faremill-*")] == ["faremill-of-another-run"]
+    before = set(shared.iterdir())
+    with scratch_scope(spark):
+        outer = materialize(spark.range(3))
+        with scratch_scope(spark):
+            inner = materialize(spark.range(3))
+        files = [Path(urlsplit(table.inputFiles()[0]).path) for table in (outer, inner)]
+        assert all(file.is_relative_to(shared) for file in files)
+        assert [file.exists() for file in files] == [True, False]
+    assert set(shared.iterdir()) == before
 
 
 def test_snapshots_are_upserted_and_only_a_writers_own_are_pruned(spark, target):
