@@ -75,18 +75,17 @@ def peak_concurrent_trips(trips: DataFrame) -> DataFrame:
     """Each borough's daily peak of trips under way at once, and when it is first reached.
 
     Every pickup adds one and every dropoff takes one away. The changes are netted per
-    instant and then summed along time, a day at a time.
+    instant and then summed along time.
     """
     under_way = trips.where(F.col("dropoff_ts") > F.col("pickup_ts"))
     under_way = once_per_message(under_way, named_borough(), "pickup_ts", "dropoff_ts")
     ends = under_way.select("borough", both_ends(at=("pickup_ts", "dropoff_ts")))
     instants = ends.groupBy("borough", "at").agg(*end_counts())
-    day = F.to_date("at")
     change = F.col("pickup_count") - F.col("dropoff_count")
-    levels = with_running_total(instants, ["borough"], ["at"], day, change)
+    levels = with_running_total(instants, ["borough"], ["at"], change)
     return (
         levels.where(F.col("pickup_count") > 0)
-        .groupBy("borough", day.alias("pickup_date"))
+        .groupBy("borough", F.to_date("at").alias("pickup_date"))
         .agg(
             F.sum("pickup_count").alias("trip_count"),
             F.max("running_total").alias("peak_trips"),

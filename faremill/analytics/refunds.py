@@ -9,7 +9,7 @@ from faremill.analytics.revenue import named_borough
 from faremill.functions.numbers import or_zero
 from faremill.functions.times import seconds_between
 from faremill.operators.copies import one_row_per_key
-from faremill.operators.ordering import id_block, with_row_number
+from faremill.operators.ordering import with_row_number
 from faremill.schemas import TRIP_KEY
 from faremill.sources.scratch import lookup_table
 
@@ -42,12 +42,8 @@ def refund_pairs(trips: DataFrame, anomalies: DataFrame) -> DataFrame:
     refunds = as_charged(anomalies.where(is_refund()), F.lit(True))
     refunded = lookup_table(refunds.select(*CHARGE_KEY).distinct())
     candidates = as_charged(trips, F.lit(False)).join(refunded, list(CHARGE_KEY), "semi")
-    in_turn = with_row_number(
-        refunds.unionByName(candidates).distinct(),
-        keys=(*CHARGE_KEY, "is_refund"),
-        order=["msg_offset"],
-        block=id_block("msg_offset"),
-    )
+    charges = refunds.unionByName(candidates).distinct()
+    in_turn = with_row_number(charges, (*CHARGE_KEY, "is_refund"), ["msg_offset"])
 
     def of_side(refund: bool, name: str) -> Column:
         return F.max(F.when(F.col("is_refund") == refund, F.col(name)))

@@ -1,8 +1,8 @@
 """Running totals, row numbers and exact quantiles for groups too large for one task.
 
-A window partitioned by a key sorts each key's rows in a single task. Here a group is cut
-into blocks that follow its sort order. Each block is summed on its own, and only the
-blocks' totals, one row each, meet in one place.
+A window partitioned by a key sorts each key's rows in a single task. Here all rows are cut into
+blocks of about equal size along their sort order, however keys and values are distributed. Each
+block is summed on its own, and only the totals of groups that span blocks are passed between them.
 """
 
 from __future__ import annotations
@@ -13,54 +13,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremill.functions.numbers import divide_whole
+from faremill.sources.scratch import materialize
+from faremill.sources.tally import Tally
 
-_ID_BLOCK_BITS = 16
-_BANDS_PER_DOUBLING = 256
-
-# Added to a binary logarithm, this is positive even for the smallest double.
-_EXPONENT_BIAS = 1100
-
-
-def id_block(unique_id: Column | str) -> Column:
-    """A block for ordering by an offset or line number: at most 65,536 neighbouring ids."""
-    return F.shiftright(unique_id, _ID_BLOCK_BITS)
-
-
-def value_band(value: Column) -> Column:
-    """A block for ordering by a double: the values within about 0.3% of each other."""
-    magnitude = F.floor((F.log2(F.abs(value)) + _EXPONENT_BIAS) * _BANDS_PER_DOUBLING)
-    return F.coalesce(F.signum(value) * magnitude, value)
+_PART = ["block", "group"]
 
 
 def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column, weight: Column
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column
 ) -> DataFrame:
     """Append the sum of ``weight`` up to each row of its group, and over the whole group.
 
-    The new columns are ``running_total`` and ``group_total``. ``block`` must never decrease
-    along ``order``. Null is a key like any other.
+    The new columns are ``running_total`` and ``group_total``. ``order`` must tell a group's rows
+    apart. Null is a key like any other.
     """
-    # Joining on one struct matches null keys and reuses the partitioning of the window.
-    rows = rows.withColumn("part", F.struct(F.struct(*keys).alias("group"), block.alias("block")))
-    group = Window.partitionBy("part.group")
-    block_total = F.col("block_total")
-    blocks = rows.groupBy("part").agg(F.sum(weight).alias("block_total"))
-    blocks = blocks.select(
-        "part",
-        (F.sum(block_total).over(group.orderBy("part.block")) - block_total).alias("carried"),
-        F.sum(block_total).over(group).alias("group_total"),
+    # The blocks' bounds come from a sample, so they are saved before being used twice.
+    tally = Tally(last_block=F.max("block"))
+    blocks = rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
+    blocks = materialize(tally.watch(blocks))
+    group = F.struct(*keys).alias("group")
+
+    # Only a block's first and last group can reach beyond it, which bounds this broadcast.
+    outside = F.broadcast(_weight_in_other_blocks(blocks.select("*", group), weight))
+    parts = blocks.repartitionById(tally["last_block"] + 1, "block").select("*", group)
+    in_order = Window.partitionBy(*keys, "block").orderBy(*order)
+
+    def total(up_to: int, carried: str) -> Column:
+        frame = in_order.rowsBetween(Window.unboundedPreceding, up_to)
+        return F.sum(weight).over(frame) + F.zeroifnull(carried)
+
+    return parts.join(outside, _PART, "left").select(
+        *rows.columns,
+        total(Window.currentRow, "in_earlier_blocks").alias("running_total"),
+        total(Window.unboundedFollowing, "in_other_blocks").alias("group_total"),
     )
-    so_far = Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = rows.withColumn("running_total", F.sum(weight).over(so_far)).join(blocks, "part")
-    running_total = F.col("running_total") + F.col("carried")
-    return summed.withColumn("running_total", running_total).drop("part", "carried")
 
 
-def with_row_number(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column
-) -> DataFrame:
+def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Append ``row_number``, counting each group's rows from 1 along ``order``."""
-    numbered = with_running_total(rows, keys, order, block, F.lit(1))
+    numbered = with_running_total(rows, keys, order, F.lit(1))
     return numbered.withColumnRenamed("running_total", "row_number").drop("group_total")
 
 
@@ -75,7 +66,7 @@ def value_distribution(rows: DataFrame, keys: Sequence[str], measure: str) -> Da
     counts = rows.groupBy(*keys, F.col(measure).cast("double").alias("value"))
     counts = counts.agg(F.count("*").alias("frequency"))
     positions = F.when(value.isNotNull(), F.col("frequency")).otherwise(0)
-    return with_running_total(counts, keys, ["value"], value_band(value), positions)
+    return with_running_total(counts, keys, ["value"], positions)
 
 
 def value_at(position: Column) -> Column:
@@ -86,3 +77,13 @@ def value_at(position: Column) -> Column:
 def quantile(percent: int) -> Column:
     """Aggregate a `value_distribution` to the value at position ceiling(n * percent / 100)."""
     return value_at(divide_whole(F.col("group_total") * percent + 99, 100))
+
+
+def _weight_in_other_blocks(rows: DataFrame, weight: Column) -> DataFrame:
+    parts = rows.groupBy(*_PART).agg(F.sum(weight).alias("own"))
+    own, group = F.col("own"), Window.partitionBy("group")
+    return parts.select(
+        *_PART,
+        (F.sum(own).over(group.orderBy("block")) - own).alias("in_earlier_blocks"),
+        (F.sum(own).over(group) - own).alias("in_other_blocks"),
+    ).where((F.col("in_earlier_blocks") != 0) | (F.col("in_other_blocks") != 0))

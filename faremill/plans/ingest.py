@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from faremill.functions.payloads import encode_trip
 from faremill.operators.copies import possible_partners
 from faremill.operators.lines import ACCEPTED, REJECTED, has_status, parse_lines, rejected_lines
-from faremill.operators.ordering import id_block, with_row_number
+from faremill.operators.ordering import with_row_number
 from faremill.operators.trips import decode_messages, once_per_message
 from faremill.schemas import FIELD_NAMES, TRIP_FIELDS
 from faremill.sources.scratch import lookup_table, materialize
@@ -101,6 +101,5 @@ def _published_lines(accepted: DataFrame, published: DataFrame) -> DataFrame:
     copies = lookup_table(copies.withColumn("trip_id", F.monotonically_increasing_id()))
     matched = as_decoded.join(copies, list(FIELD_NAMES))
     matched = materialize(matched.select(*_LINE, "trip_id", "copies"))
-    block = F.struct("file_name", id_block("line_no"))
-    in_turn = with_row_number(matched, ["trip_id"], _LINE, block)
+    in_turn = with_row_number(matched, ["trip_id"], _LINE)
     return in_turn.where(F.col("row_number") <= F.col("copies")).select(*_LINE)

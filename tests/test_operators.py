@@ -11,36 +11,35 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from faremill.operators.copies import one_row_per_key, possible_partners
-from faremill.operators.ordering import (
-    id_block,
-    quantile,
-    value_band,
-    value_distribution,
-    with_row_number,
-)
+from faremill.operators.ordering import quantile, value_distribution, with_running_total
 from faremill.sources.scratch import BROADCAST_LIMIT, materialize
 from faremill.sources.tally import Tally
-from tests.compare import assert_same_rows, evaluate, rows_of
-from tests.tables import INF, NAN
+from tests.compare import assert_same_rows, rows_of
+from tests.tables import NAN
 
 
-def test_row_numbers_continue_across_blocks(spark):
-    rows = spark.range(-500, 500).select(
-        (F.col("id") * 997).alias("id"), F.nullif(F.col("id") % 3, F.lit(0)).alias("key")
-    )
-    in_one_task = F.row_number().over(Window.partitionBy("key").orderBy("id"))
-    numbered = with_row_number(rows, ["key"], ["id"], id_block("id"))
-    assert_same_rows(numbered, rows.withColumn("row_number", in_one_task))
+@pytest.fixture
+def many_blocks(configure):
+    """Keep Spark from merging the blocks of a small input into one."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
-def test_value_bands_never_decrease(spark):
-    sizes = [5e-324, 1e-300, 0.5, 1.0, 1.001, 2.0, 1e308, INF]
-    values = [-size for size in reversed(sizes)] + [0.0] + sizes
-    bands = evaluate(spark, value_band, values, "double")
-    assert bands == sorted(bands)
+def test_running_totals_continue_across_blocks(spark, many_blocks):
+    rows = spark.range(-500, 500).withColumn("key", F.nullifzero(F.col("id") % 3))
+    weight, group = F.signum("id").cast("long") * (F.col("id") % 7 - 1), Window.partitionBy("key")
+    totals = (F.sum(weight).over(frame) for frame in (group.orderBy("id"), group))
+    in_one_task = rows.select("*", *totals)
+    assert_same_rows(with_running_total(rows, ["key"], ["id"], weight), in_one_task)
 
 
-def test_quantiles_are_exact(spark):
+def test_one_group_of_nearly_equal_values_is_shared_out_evenly(spark, many_blocks):
+    rows = spark.range(20_000).select(F.lit(1).alias("key"), (10 + F.col("id") / 1e9).alias("fare"))
+    tasks = value_distribution(rows, ["key"], "fare").groupBy(F.spark_partition_id())
+    shares = tasks.agg(F.count("running_total") / 20_000).collect()
+    assert max(share for _, share in shares) < 0.2
+
+
+def test_quantiles_are_exact(spark, many_blocks):
     chance = random.Random(2)
     values = [round(chance.gauss(0, 50), chance.choice([0, 6])) for _ in range(2000)]
     rows = spark.createDataFrame(pa.table({"value": [*values, None]})).withColumn("key", F.lit(1))

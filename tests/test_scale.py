@@ -20,7 +20,11 @@ from faremill.sources.topics import FolderTopic
 from faremill.streaming.sorting import JOINED, sorted_trips
 from tests.compare import assert_matches_sql
 
-NOTHING_IS_SMALL = {BROADCAST_LIMIT: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+NOTHING_IS_SMALL = {
+    BROADCAST_LIMIT: "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 # The JVM interprets a method of more bytecode than this, several times more slowly.
 LONGEST_COMPILED_METHOD = 8000
@@ -92,10 +96,12 @@ def test_a_lookup_beyond_the_limit_is_not_broadcast(messages, sample, plan_of, c
         "refund_pairs",
         "net_revenue_per_borough",
         "route_fare_outliers",
+        "tipping_by_borough_payment",
+        "peak_concurrent_trips",
         "stream_joined_trips",
         "stream_refund_matches",
     ],
 )
-def test_results_are_the_same_when_nothing_can_be_broadcast(spark, odd_dir, configure, name):
+def test_results_are_the_same_on_the_paths_of_large_input(spark, odd_dir, configure, name):
     configure(NOTHING_IS_SMALL)
     assert_matches_sql(named_queries()[name](spark, odd_dir), odd_dir, load_sql(name))
