@@ -38,8 +38,7 @@ def ingest_arriving_files(
             counts = publish_text(text, topic, delivery=f"{query_id}-{batch_id}")
         total = IngestCounts(total.sent + counts.sent, total.skipped + counts.skipped)
 
-    arriving = watch_text(spark, folder, files_per_batch)
-    workspace.run({INGEST: arriving.writeStream.foreachBatch(publish)})
+    workspace.for_each_batch(INGEST, watch_text(spark, folder, files_per_batch), publish)
     return total
 
 

@@ -26,6 +26,9 @@ HOURLY_TRIPS = "hourly_trips"
 ANOMALY_RATES = "anomaly_rates"
 FEED_SESSIONS = "feed_sessions"
 
+# Only partial sums are shuffled. More partitions would each write tiny files in every batch.
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 def track_revenue(messages: DataFrame, zones: DataFrame, workspace: Workspace) -> None:
     """Keep the revenue report of all normal trips so far in ``running_revenue``."""
@@ -122,11 +125,17 @@ def _keep_whole(
     finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> None:
     table = SnapshotTable(summary.sparkSession, workspace.path(name))
-    writer = summary.writeStream.outputMode("complete")
-    workspace.run({name: writer.foreachBatch(lambda rows, _: table.replace(finish(rows)))})
+
+    def store(rows: DataFrame, batch_id: int) -> None:
+        table.replace(finish(rows))
+
+    workspace.for_each_batch(name, summary, store, "complete", _SMALL_STATE)
 
 
 def _keep_changed(summary: DataFrame, keys: Sequence[str], workspace: Workspace, name: str) -> None:
     table = SnapshotTable(summary.sparkSession, workspace.path(name))
-    writer = summary.writeStream.outputMode("update")
-    workspace.run({name: writer.foreachBatch(lambda rows, _: table.upsert(rows, keys))})
+
+    def store(changes: DataFrame, batch_id: int) -> None:
+        table.upsert(changes, keys)
+
+    workspace.for_each_batch(name, summary, store, "update", _SMALL_STATE)

@@ -40,7 +40,7 @@ def match_refunds(messages: DataFrame, workspace: Workspace) -> None:
         with scratch_scope(batch.sparkSession):
             append_batch(_new_pairs(nearby, batch_id), workspace.path(REFUND_MATCHES), batch_id)
 
-    workspace.run({REFUND_MATCHES: charges.writeStream.foreachBatch(match)})
+    workspace.for_each_batch(REFUND_MATCHES, charges, match)
 
 
 def _file_and_read_nearby(batch: DataFrame, folder: str) -> DataFrame:

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faremill.operators.trips import decode_messages, is_complete
@@ -43,19 +40,4 @@ def drop_resent_trips(messages: DataFrame, workspace: Workspace) -> None:
     def store(batch: DataFrame, batch_id: int) -> None:
         append_batch(batch, workspace.path(DISTINCT_TRIPS), batch_id)
 
-    writer = new_trips.writeStream.outputMode("update").foreachBatch(store)
-    with _state_on_disk(messages.sparkSession):
-        workspace.run({DISTINCT_TRIPS: writer})
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply the RocksDB settings that the session has not decided for itself."""
-    undecided = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
-    for key in undecided:
-        spark.conf.set(key, _STATE_ON_DISK[key])
-    try:
-        yield
-    finally:
-        for key in undecided:
-            spark.conf.unset(key)
+    workspace.for_each_batch(DISTINCT_TRIPS, new_trips, store, "update", _STATE_ON_DISK)

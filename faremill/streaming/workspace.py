@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import logging
 import posixpath
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from faremill.session import overridden
+
 log = logging.getLogger(__name__)
 
 DEFAULT_TRIGGER_SECONDS = 30
@@ -25,6 +28,9 @@ class Workspace:
     The output called ``name`` lies in ``<base>/<name>`` and its checkpoint in
     ``<base>/checkpoints/<name>``. With ``trigger_seconds=None`` a stream handles the input
     that is there and then stops.
+
+    `append` and `for_each_batch` start or resume their queries and block until those end. If one
+    fails, they log which, stop the others and raise its error.
     """
 
     base: str
@@ -40,31 +46,45 @@ class Workspace:
 
     def append(self, outputs: Mapping[str, DataFrame], partition_by: Sequence[str] = ()) -> None:
         """Append each stream's rows, exactly once, to the Parquet folder of its name."""
-        writers = {}
-        for name, rows in outputs.items():
-            writer = rows.writeStream.format("parquet").outputMode("append")
-            writers[name] = writer.partitionBy(*partition_by).option("path", self.path(name))
-        self.run(writers)
-
-    def run(self, writers: Mapping[str, DataStreamWriter]) -> None:
-        """Start or resume a query per output and block until they end.
-
-        If one fails, this logs which, stops the others and raises its error.
+        with self._running() as queries:
+            for name, rows in outputs.items():
+                writer = rows.writeStream.format("parquet").outputMode("append")
+                writer = writer.partitionBy(*partition_by).option("path", self.path(name))
+                queries[name] = self._start(name, writer)
+
+    def for_each_batch(
+        self,
+        name: str,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        mode: str = "append",
+        settings: Mapping[str, str] | None = None,
+    ) -> None:
+        """Hand each batch of a stream to a function, which may see one again after a crash.
+
+        ``settings`` apply to this query alone: it copies the session's as it starts.
         """
+        writer = rows.writeStream.outputMode(mode).foreachBatch(handle)
+        with self._running() as queries, overridden(rows.sparkSession, settings or {}):
+            queries[name] = self._start(name, writer)
+
+    @contextmanager
+    def _running(self) -> Iterator[dict[str, StreamingQuery]]:
+        """Collect the queries that a block starts, and then wait until they end."""
         queries = {}
         try:
-            for name, writer in writers.items():
-                writer = self._triggered(writer).option("checkpointLocation", self.checkpoint(name))
-                queries[name] = writer.start()
+            yield queries
             self._wait_for(queries)
         finally:
             for query in queries.values():
                 query.stop()
 
-    def _triggered(self, writer: DataStreamWriter) -> DataStreamWriter:
+    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         if self.trigger_seconds is None:
-            return writer.trigger(availableNow=True)
-        return writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
+            writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
+        return writer.start(checkpointLocation=self.checkpoint(name))
 
     def _wait_for(self, queries: Mapping[str, StreamingQuery]) -> None:
         # Queries that catch up end one by one; of those that keep running, none may end alone.

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from faremill.session import build_session
+from faremill.session import build_session, overridden
 from faremill.sources.data_folder import DataFolder
 from faremill.sources.topics import FolderTopic
 from faremill.streaming.workspace import Workspace
@@ -61,19 +62,8 @@ def data_dir(request):
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings):
-        for key, value in settings.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in before.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(overridden(spark, settings))
 
 
 @pytest.fixture

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import threading
 import time
+from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -75,6 +76,8 @@ def test_summary_table(spark, odd, workspace, interrupted, track, needs_zones, o
     interrupted(lambda messages: track(messages, *lookup, workspace), output)
     table = SnapshotTable(spark, workspace.path(output))
     assert_matches_sql(table.read(), odd.root, load_sql(f"stream_{statement}"))
+    assert len(list(Path(workspace.checkpoint(output), "state/0").glob("[0-9]*"))) == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_refund_matches(spark, odd_dir, workspace, interrupted):
@@ -96,6 +99,16 @@ def test_resends_are_recognised_across_restarts(spark, odd_dir, workspace, inter
     output = resends.DISTINCT_TRIPS
     interrupted(lambda messages: resends.drop_resent_trips(messages, workspace), output)
     assert_each_trip_once(read_batches(spark, workspace.path(output)), odd_dir)
+    assert "RocksDB" in Path(workspace.checkpoint(output), "offsets/0").read_text()
+
+
+def test_a_backlog_is_worked_off_in_several_batches(spark, topic, workspace):
+    for part in range(3):
+        deliver(topic, str(part), message(part, trip()), message(9 + part, trip(extra=part)))
+    a_file_at_a_time = replace(topic, options={"maxBytesPerTrigger": "1"})
+    resends.drop_resent_trips(a_file_at_a_time.read_stream(spark), workspace)
+    batches = spark.read.parquet(workspace.path(resends.DISTINCT_TRIPS)).groupBy("batch_id")
+    assert rows_of(batches.count()) == [(0, 2), (1, 1), (2, 1)]
 
 
 def test_resends_are_recognised_within_a_batch(spark, data_dir):
