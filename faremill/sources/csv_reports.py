@@ -12,11 +12,12 @@ from faremill.sources.tally import Tally
 
 REPORT_FILE = "report.csv"
 
-# Standard quoting, with the white space in names left alone.
+# A quote within a cell is doubled, as spreadsheets do it, and no other character is special.
+STANDARD_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 _DIALECT = {
+    **STANDARD_QUOTING,
     "header": True,
-    "escape": '"',
-    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

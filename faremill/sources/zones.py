@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faremill.functions.text import empty_to_null
 from faremill.schemas import ZONE_SCHEMA, ZONE_TABLE_SCHEMA
+from faremill.sources.csv_reports import STANDARD_QUOTING
 from faremill.sources.scratch import broadcast_if_small
 
 # The header of the zone CSV file, with each column's type.
@@ -19,7 +20,7 @@ def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
     A header that names other columns is an error, since names would end up on wrong zones.
     """
     reader = spark.read.schema(ZONE_CSV_SCHEMA)
-    zones = reader.csv(path, header=True, enforceSchema=False, escape='"', multiLine=True)
+    zones = reader.csv(path, header=True, enforceSchema=False, multiLine=True, **STANDARD_QUOTING)
     return _dimension(zones, path)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -46,6 +47,11 @@ ZONES = [
     ]
 ]
 
+# Every text of up to three characters that trouble CSV files.
+AWKWARD_NAMES = [
+    "".join(chars) for size in (1, 2, 3) for chars in product('a ",\\\n\r\t#\0\ufeffé', repeat=size)
+]
+
 
 def meter_text(time: datetime) -> str:
     return f"{time.month}/{time.day}/{time.year} {time.hour}:{time.minute:02d}"

@@ -64,6 +64,13 @@ def test_anomaly_report_uses_boroughs_if_the_table_has_them(spark, source, targe
     assert "grand total: 5 rows read" in caplog.text
 
 
+def test_a_table_from_another_writer_can_be_reported_on(spark, tmp_path, target):
+    columns = "current_timestamp() AS kafka_timestamp, 'North' AS pu_borough, 2.5f AS total_amount"
+    spark.sql(f"SELECT {columns}").write.parquet(str(tmp_path / "trips"))
+    report_revenue(spark, str(tmp_path / "trips"), target)
+    assert lines_in(target)[1:] == ["North,2.5,0.0,0.0,1,2.5"]
+
+
 def test_an_empty_folder_gives_a_header_alone(spark, tmp_path_factory, target, caplog):
     assert report_trips(spark, str(tmp_path_factory.mktemp("none")), target).isEmpty()
     assert lines_in(target) == ["borough,trip_count"]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from itertools import product
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -16,6 +15,7 @@ from faremill.sources.scratch import CHECKPOINT_DIR, materialize, scratch_scope
 from faremill.sources.snapshots import SnapshotTable
 from faremill.sources.storage import new_folder
 from tests.compare import assert_same_rows, rows_of
+from tests.tables import AWKWARD_NAMES
 
 
 def test_a_failed_write_leaves_no_folder(spark, tmp_path, target):
@@ -42,9 +42,8 @@ def test_a_report_is_replaced_only_by_a_finished_one(spark, tmp_path):
 
 
 def test_any_name_survives_a_report(spark, target):
-    parts = ["a", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "\0", "\ufeff", "é"]
-    names = ["".join(chars) for size in (1, 2, 3) for chars in product(parts, repeat=size)]
-    report = spark.createDataFrame(pa.table({"borough": names, "trip_count": range(len(names))}))
+    names = pa.table({"borough": AWKWARD_NAMES, "trip_count": range(len(AWKWARD_NAMES))})
+    report = spark.createDataFrame(names)
     assert_same_rows(write_csv_report(report, target, ["borough"]), report)
 
 
