@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,11 +51,15 @@ def backfill_totals(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _may_mention(first: date, last: date) -> Column:
-    """Whether a payload holds one of the dates, or an escape that could hide one.
+    """Whether a payload may hold one of the dates, openly or behind an escape.
 
     This costs a fraction of decoding, and spares that for most of a long topic.
     """
     days = (first + timedelta(days=number) for number in range((last - first).days + 1))
-    spellings = "|".join(f"0?{day.month}/0?{day.day}/{day.year:04d}" for day in days)
     text = F.col("payload").cast("string")
-    return text.contains("\\") | text.rlike(rf'"(?=\d)(?:{spellings})')
+    found = text.contains("\\")
+    for year, its_days in groupby(days, key=lambda day: f"/{day.year:04d} "):
+        # A search that starts with fixed text skips ahead, so find the year and then look back.
+        spellings = "|".join(f"{day.month}/0?{day.day}" for day in its_days)
+        found |= text.rlike(f"{year}(?<=(?:{spellings}){year})")
+    return found

@@ -38,11 +38,12 @@ def test_a_redo_finds_every_spelling_of_its_dates(spark, tables, target):
         trip(pickup_datetime="2/3/2023 7:05", dropoff_datetime=""),
         trip(pickup_datetime="02/03/2023 07:05", dropoff_datetime=""),
         json.dumps(trip(datetime(2023, 2, 3))).replace("/", "\\/").encode(),
-        trip(datetime(2023, 2, 2, 23, 55)),
+        trip(datetime(2022, 12, 31)),
+        trip(datetime(2022, 12, 30, 23, 55)),
     ]
     data = tables(trip_messages=[message(*numbered) for numbered in enumerate(payloads)])
-    backfill_trips(data.messages(), data.zones(), target, (date(2023, 2, 3), date(2023, 2, 3)))
-    assert rows_of(read_trips(spark, target).select("msg_offset")) == [(0,), (1,), (2,)]
+    backfill_trips(data.messages(), data.zones(), target, (date(2022, 12, 31), date(2023, 2, 3)))
+    assert rows_of(read_trips(spark, target).select("msg_offset")) == [(0,), (1,), (2,), (3,)]
 
 
 def test_compacting_twice_changes_no_row(spark, odd, tmp_path):
