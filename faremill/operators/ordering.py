@@ -7,7 +7,7 @@ block is summed on its own, and only the totals of groups that span blocks are p
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,36 +19,45 @@ from faremill.sources.tally import Tally
 _PART = ["block", "group"]
 
 
-def with_running_total(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **weights: Column
 ) -> DataFrame:
-    """Append the sum of ``weight`` up to each row of its group, and over the whole group.
+    """Append the sum of each weight up to each row of its group, and over the whole group.
 
-    The new columns are ``running_total`` and ``group_total``. ``order`` must tell a group's rows
-    apart. Null is a key like any other.
+    The new columns are ``running_<name>`` and ``group_<name>``. ``order`` must tell a group's rows
+    apart. Null is a key like any other, and without keys all rows are one group.
     """
     # The blocks' bounds come from a sample, so they are saved before being used twice.
     tally = Tally(last_block=F.max("block"))
     blocks = rows.repartitionByRange(*keys, *order).withColumn("block", F.spark_partition_id())
     blocks = materialize(tally.watch(blocks))
-    group = F.struct(*keys).alias("group")
+    group = (F.struct(*keys) if keys else F.lit(0)).alias("group")
 
     # Only a block's first and last group can reach beyond it, which bounds this broadcast.
-    outside = F.broadcast(_weight_in_other_blocks(blocks.select("*", group), weight))
+    outside = F.broadcast(_weight_in_other_blocks(blocks.select("*", group), weights))
     parts = blocks.repartitionById(tally["last_block"] + 1, "block").select("*", group)
     in_order = Window.partitionBy(*keys, "block").orderBy(*order)
 
-    def total(up_to: int, carried: str) -> Column:
+    def totals(prefix: str, up_to: int, carried: str) -> Iterator[Column]:
         frame = in_order.rowsBetween(Window.unboundedPreceding, up_to)
-        return F.sum(weight).over(frame) + F.zeroifnull(carried)
+        for name, weight in weights.items():
+            total = F.sum(weight).over(frame) + F.zeroifnull(f"{name}_{carried}")
+            yield total.alias(f"{prefix}_{name}")
 
     return parts.join(outside, _PART, "left").select(
         *rows.columns,
-        total(Window.currentRow, "in_earlier_blocks").alias("running_total"),
-        total(Window.unboundedFollowing, "in_other_blocks").alias("group_total"),
+        *totals("running", Window.currentRow, "in_earlier_blocks"),
+        *totals("group", Window.unboundedFollowing, "in_other_blocks"),
     )
 
 
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column
+) -> DataFrame:
+    """`with_running_totals` for one weight: append ``running_total`` and ``group_total``."""
+    return with_running_totals(rows, keys, order, total=weight)
+
+
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Append ``row_number``, counting each group's rows from 1 along ``order``."""
     numbered = with_running_total(rows, keys, order, F.lit(1))
@@ -79,11 +88,14 @@ def quantile(percent: int) -> Column:
     return value_at(divide_whole(F.col("group_total") * percent + 99, 100))
 
 
-def _weight_in_other_blocks(rows: DataFrame, weight: Column) -> DataFrame:
-    parts = rows.groupBy(*_PART).agg(F.sum(weight).alias("own"))
-    own, group = F.col("own"), Window.partitionBy("group")
-    return parts.select(
-        *_PART,
-        (F.sum(own).over(group.orderBy("block")) - own).alias("in_earlier_blocks"),
-        (F.sum(own).over(group) - own).alias("in_other_blocks"),
-    ).where((F.col("in_earlier_blocks") != 0) | (F.col("in_other_blocks") != 0))
+def _weight_in_other_blocks(rows: DataFrame, weights: Mapping[str, Column]) -> DataFrame:
+    parts = rows.groupBy(*_PART).agg(*(F.sum(value).alias(name) for name, value in weights.items()))
+    group = Window.partitionBy("group")
+    windows = {"in_earlier_blocks": group.orderBy("block"), "in_other_blocks": group}
+    carried = [
+        (F.sum(name).over(window) - F.zeroifnull(name)).alias(f"{name}_{where}")
+        for name in weights
+        for where, window in windows.items()
+    ]
+    spans_blocks = (F.count("*").over(group) > 1).alias("spans_blocks")
+    return parts.select(*_PART, *carried, spans_blocks).where("spans_blocks").drop("spans_blocks")

@@ -70,6 +70,18 @@ def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
             raise OSError(f"could not put {draft} in place as {path}")
 
 
+@contextmanager
+def new_folder_of(spark: SparkSession, path: str, extension: str) -> Iterator[str]:
+    """Like `new_folder`, but the part files get ``extension`` in place of their writer's."""
+    with new_folder(spark, path) as draft:
+        yield draft
+        for part in list_names(spark, draft, "part-*"):
+            file_system, source = _locate(spark, posixpath.join(draft, part))
+            _, target = _locate(spark, posixpath.join(draft, part.rsplit(".", 1)[0] + extension))
+            if not file_system.rename(source, target):
+                raise OSError(f"could not rename {part} in {draft}")
+
+
 @contextmanager
 def replaced_file(spark: SparkSession, path: str) -> Iterator[str]:
     """Yield a draft folder, whose one part file becomes the file ``path`` if the block succeeds.
