@@ -8,6 +8,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,7 +92,12 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="faremill-"))
-    return context.getCheckpointDir()
+    return Path(_folder_of_this_process().name).as_uri()
+
+
+@cache
+def _folder_of_this_process() -> tempfile.TemporaryDirectory:
+    """Stands in for the shared folder where all of Spark is one process, and ends with it."""
+    return tempfile.TemporaryDirectory(prefix="faremill-", ignore_cleanup_errors=True)
