@@ -83,7 +83,7 @@ class ClassModels:
 
     def probabilities(self, tokens: Tokens, views: np.ndarray) -> np.ndarray:
         """For each token, its probability after the one before under each of the two classes."""
-        classes = slice(POOLED)
+        classes, discounts = slice(POOLED), self.discounts
         words = self.words.of(tokens.word, views)
         stems = self.stems.of(tokens.word >> WORD_BITS, views)
         total, passed = self.continuations[views], self.passed_by_words[views]
@@ -92,14 +92,18 @@ class ClassModels:
             uniform = word_count * _UNIFORM
             return _interpolate(kept, total[:, POOLED], passed[:, POOLED], uniform)[:, None]
 
-        shared_word = pooled(words[:, POOLED] - self.discounts.word, 1)
+        shared_word = pooled(words[:, POOLED] - discounts.word, 1)
         shared_stem = pooled(stems[:, -2], stems[:, -1] + 1)
-        kept = stems[:, classes] - self.discounts.stem
+        kept = stems[:, classes] - discounts.stem
         stem = _interpolate(kept, passed[:, classes], self.passed_by_stems[views], shared_stem)
-        kept, lower = words[:, classes] - self.discounts.word, stem * shared_word / shared_stem
+        kept, lower = words[:, classes] - discounts.word, stem * shared_word / shared_stem
         word = _interpolate(kept, total[:, classes], passed[:, classes], lower)
-        kept = self.pairs.of(pair_keys(tokens.previous, tokens.word), views) - self.discounts.pair
-        return _interpolate(kept, *np.hsplit(self.contexts.of(tokens.previous, views), 2), word)
+        kept = self.pairs.of(pair_keys(tokens.previous, tokens.word), views) - discounts.pair
+        pair = _interpolate(kept, *np.hsplit(self.contexts.of(tokens.previous, views), 2), word)
+
+        # The smaller class passes on more mass, and would otherwise claim every unknown word.
+        known = (words[:, classes] > discounts.word) | (stems[:, classes] > discounts.stem)
+        return np.where(known.any(axis=1, keepdims=True), pair, shared_word)
 
 
 def tokenize(texts: list[bytes]) -> Tokens:
@@ -126,4 +130,5 @@ def _interpolate(
     kept: np.ndarray, total: np.ndarray, passed: np.ndarray, lower: np.ndarray
 ) -> np.ndarray:
     """What a discounted count keeps, plus the lower level's share of what all counts passed on."""
-    return np.where(total > 0, (np.maximum(kept, 0) + passed * lower) / np.maximum(total, 1e-9), lower)
+    mass = np.maximum(kept, 0) + passed * lower
+    return np.where(total > 0, mass / np.maximum(total, 1e-9), lower)
