@@ -54,7 +54,8 @@ class Shards:
 def cluster_shards(nodes: DataFrame, threshold: float, settings: ShardSettings) -> Shards:
     """Seat the rows (node, vector, cell) for finding pairs with a cosine of ``threshold``."""
     members = _carve(nodes, math.acos(threshold), settings)
-    dense = lookup_table(members.groupBy("cell").count().where(F.col("count") > settings.shard_size))
+    sizes = members.groupBy("cell").count()
+    dense = lookup_table(sizes.where(F.col("count") > settings.shard_size))
     members = members.join(dense, "cell", "left").withColumn("dense", F.col("count").isNotNull())
     crowd = F.min(F.when(F.col("dense") & F.col("central"), F.col("cell")))
     homes = members.groupBy("node").agg(
@@ -98,9 +99,8 @@ def _visits(parts: DataFrame) -> DataFrame:
 
 def _carve(nodes: DataFrame, angle: float, settings: ShardSettings) -> DataFrame:
     """Rows (node, cell, central), once no large cell is left that its last split has halved."""
-    members = nodes.select(
-        "node", "vector", "cell", F.lit(False).alias("central"), F.lit(math.inf).alias("parent_size")
-    )
+    members = nodes.select("node", "vector", "cell")
+    members = members.withColumns({"central": F.lit(False), "parent_size": F.lit(math.inf)})
     size, settled = F.col("count"), []
     while True:
         sizes = members.groupBy("cell", "parent_size").count()
@@ -112,7 +112,9 @@ def _carve(nodes: DataFrame, angle: float, settings: ShardSettings) -> DataFrame
         members = materialize(_split(members, large, angle, settings))
 
 
-def _split(members: DataFrame, large: DataFrame, angle: float, settings: ShardSettings) -> DataFrame:
+def _split(
+    members: DataFrame, large: DataFrame, angle: float, settings: ShardSettings
+) -> DataFrame:
     """The members of the ``large`` cells, dealt into cells of about half a shard each."""
     wanted = F.ceil(2 * settings.overlap * F.col("count") / settings.shard_size)
     sized = members.join(large, "cell").withColumns(
@@ -141,7 +143,7 @@ def _split(members: DataFrame, large: DataFrame, angle: float, settings: ShardSe
 
 
 def _k_means(vectors: np.ndarray, count: int, angle: float) -> np.ndarray:
-    """Spherical k-means. Centres within ``angle`` of each other are merged, to keep crowds whole."""
+    """Spherical k-means. Centres less than ``angle`` apart are merged, to keep crowds whole."""
     centres = vectors[:count]
     for _ in range(_K_MEANS_PASSES):
         apart = []

@@ -138,7 +138,8 @@ def cyclic_weights(docs: DataFrame) -> DataFrame:
 
 def standard_vocabulary(tokenizer_dir: str | None = None) -> ByteBpe:
     """The byte-level vocabulary in ``tokenizer_dir``, by default the folder in TOKENIZER_DIR."""
-    return load_byte_bpe(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return load_byte_bpe(os.path.join(folder, VOCABULARY_FILE))
 
 
 def tokens_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:

@@ -64,8 +64,8 @@ def _lined_up(docs: DataFrame) -> DataFrame:
         F.unhex(F.sha2(text, 256)).alias("digest"),
     )
     groups, member = SaltedGroups(materialize(rows), ["digest"], "row"), F.struct("doc_id", "row")
-    rows = groups.spread(groups.summarise(leader=F.min(member)))
-    rows = rows.withColumns({"first_id": F.col("leader.doc_id"), "leads": F.col("leader") == member})
+    rows, leader = groups.spread(groups.summarise(leader=F.min(member))), F.col("leader")
+    rows = rows.withColumns({"first_id": leader["doc_id"], "leads": leader == member})
     order = ["first_id", "digest", "doc_id", "row"]
     line = with_running_totals(rows.drop("leader"), [], order, bytes=F.col("size"), rows=F.lit(1))
     return line.select(

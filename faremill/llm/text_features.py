@@ -21,7 +21,7 @@ _BYTE_KINDS = {
     "space_share": string.whitespace.encode(),
     "non_ascii_share": bytes(range(128, 256)),
 }
-_IS_OF_KIND = np.array([[byte in kind for byte in range(256)] for kind in _BYTE_KINDS.values()], int)
+_IS_OF_KIND = np.array([np.bincount(list(kind), minlength=256) for kind in _BYTE_KINDS.values()])
 
 FEATURE_NAMES = (
     "log_words",

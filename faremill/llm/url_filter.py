@@ -88,7 +88,7 @@ def _lookup_keys(listed: DataFrame) -> Column:
 
     The shapes are bounded by the length of the longest rule, not by the number of rules.
     """
-    label_counts, lengths = listed.agg(F.collect_set("labels"), F.collect_set("path_length")).first()
+    depths, lengths = listed.agg(F.collect_set("labels"), F.collect_set("path_length")).first()
     host, path = F.col("host"), F.col("path")
 
     def up_to(most: Column, numbers: list[int]) -> Column:
@@ -99,7 +99,7 @@ def _lookup_keys(listed: DataFrame) -> Column:
         fitting = up_to(F.length(path), lengths)
         return F.transform(fitting, lambda length: F.concat(domain, F.left(path, length)))
 
-    return F.flatten(F.transform(up_to(_label_count(host), label_counts), with_paths))
+    return F.flatten(F.transform(up_to(_label_count(host), depths), with_paths))
 
 
 def _with_possible_hits(urls: DataFrame, bloom: BlockedBloomFilter) -> DataFrame:

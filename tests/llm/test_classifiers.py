@@ -40,9 +40,8 @@ def scores(docs, score):
 def toxicity(documents, labels):
     rows = [(100 + n, prose(n) if n % 4 else insulting(n)) for n in range(240)]
     marks = [(100 + n, int(n % 4 == 0)) for n in range(240)]
-    return train_toxicity_model(
-        documents(rows + ODD_DOCUMENTS), labels(marks * 2 + ODD_LABELS), discounts=Discounts(1, 2, 4)
-    )
+    tables = documents(rows + ODD_DOCUMENTS), labels(marks * 2 + ODD_LABELS)
+    return train_toxicity_model(*tables, discounts=Discounts(pair=1))
 
 
 @pytest.mark.parametrize(

@@ -20,7 +20,8 @@ def test_the_query_comes_near_each_target_and_reruns_agree(spark, sample_dir, co
     sources = found.groupby("source")
     assert sources.source_size.first().equals(sources["size"].sum())
     assert sources.target.first().sum() == pytest.approx(found["size"].sum())
-    assert ((sources.taken.sum() - sources.target.first()).abs() <= sources["size"].max() / 2 + 1).all()
+    misses = (sources.taken.sum() - sources.target.first()).abs()
+    assert (misses <= sources["size"].max() / 2 + 1).all()
     configure({"spark.sql.shuffle.partitions": "3"})
     assert bag(source_mix(spark, sample_dir)) == bag(result)
 

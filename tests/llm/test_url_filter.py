@@ -30,7 +30,7 @@ def test_odd_urls_and_rules(pages, table):
         ("HTTP://É.Example.ORG/es/#a", "É.example.org", "/es/", "example.org/es/", "block"),
         ("http://example.org/ES/", "example.org", "/ES/", "org/", "allow"),
         ("http://anexample.org/es/", "anexample.org", "/es/", "org/", "allow"),
-        ("://example.org/en/19\n?b://com/fr/", "example.org", "/en/19\n", "example.org/en/1", "block"),
+        ("://example.org/en/19\n?://com/", "example.org", "/en/19\n", "example.org/en/1", "block"),
         ("http://example.org:80/es/", "example.org:80", "/es/", None, "allow"),
         ("http://com/de/", "com", "/de/", "com/de/", "block"),
         (f"http://{long_host}{long_path}", long_host, long_path, "org/", "allow"),
