@@ -27,19 +27,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``links`` has two columns of ids without nulls, in any direction and with any repeats. The
     result is a `lookup_table`.
     """
-    links = links.toDF("node", "parent")
-    while True:
+    links = materialize(_contract(links))
+    # Links are far fewer than the rows they come from, and a full task contracts the most.
+    links = links.coalesce(1 + links.count() // _LINKS_AT_ONCE)
+    while not _are_stars(links := materialize(_contract(links))):
+        parents = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
+        moved = links.join(lookup_table(parents), "parent", "left")
         # Contracting before the shuffle leaves a hub one link per task instead of all its links.
-        links = materialize(_contract(_contract(links).repartition("node")))
-        parents = lookup_table(
-            links.groupBy("node").agg(F.min("parent").alias("root"), F.max("parent").alias("last"))
-        )
-        moved = links.join(parents.select(F.col("node").alias("parent"), "root"), "parent", "left")
-        chains = moved.where(F.col("root").isNotNull()).select("node")
-        forks = parents.where(F.col("root") != F.col("last")).select("node")
-        if chains.union(forks).count() == 0:
-            return parents.select("node", "root")
-        links = moved.select("node", F.coalesce("root", "parent").alias("parent"))
+        moved = _contract(moved.select("node", F.coalesce("grandparent", "parent")))
+        links = moved.repartition("node")
+    return lookup_table(links.toDF("node", "root"))
 
 
 def stars(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -62,6 +59,13 @@ def link_batch(links: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch(list(links), names=["node", "parent"])
 
 
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a parent is in no other link."""
+    ends = links.select(F.posexplode(F.array("parent", "node")).alias("has_parent", "id"))
+    is_inner = (F.max("has_parent") == 1) & (F.count("*") > 1)
+    return ends.groupBy("id").agg(is_inner.alias("is_inner")).where("is_inner").count() == 0
+
+
 def _contract(links: DataFrame) -> DataFrame:
     def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in gathered(batches, _LINKS_AT_ONCE):
