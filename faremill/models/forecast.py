@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,37 +13,37 @@ from faremill.sources.scratch import materialize
 
 _WEEK_HOURS = 168
 
-# A day with less than this share of a usual day's trips is an outage or a wrong meter clock.
-_SERVICE_SHARE = 0.2
-
 # The shared weekly shape weighs as much as this many of a borough's own trips in an hour.
 _PRIOR_TRIPS = 50
 
 
 def forecast_demand(
-    trips: DataFrame, zones: DataFrame, cutoff: date, history_weeks: int = 8
+    trips: DataFrame, zones: DataFrame, cutoff: date, half_life_weeks: float = 8
 ) -> DataFrame:
-    """Forecast the 168 hours from ``cutoff`` on from earlier pickups, next to the actual counts.
+    """Forecast the 168 hours from ``cutoff`` on from all earlier pickups, beside the actual ones.
 
-    The forecast is the borough's mean for that hour of the week over ``history_weeks``. Where
-    that rests on few trips, it leans toward a smoother estimate: the whole city's mean for that
-    hour of the week, times the borough's share at that time of day.
+    The forecast is the borough's weighted mean for that hour of the week, in which a day counts
+    half as much as one ``half_life_weeks`` later. Where that rests on few trips, it leans toward a
+    smoother estimate: the whole city's mean for that hour of the week, times the borough's share
+    at that time of day.
     """
     pickups = with_pickup_borough(trips.where(F.isnotnull("pickup_ts")), zones)
     hours = pickups.groupBy("borough", hour_start(F.col("pickup_ts")).alias("hour_start"))
     hourly = materialize(hours.agg(F.count("*").alias("trips")))
-    days = _service_days(hourly, cutoff - timedelta(weeks=history_weeks), cutoff)
-    week = _coming_week(hourly, cutoff, days)
+    hourly = hourly.withColumn("day", F.to_date("hour_start"))
+    days = materialize(_day_weights(hourly.where(F.col("day") < cutoff), 7 * half_life_weeks))
+    weekdays = days.groupBy(F.weekday("day").alias("weekday")).agg(F.sum("weight").alias("seen"))
+    week = _coming_week(hourly.join(days, "day", "left"), cutoff)
+    week = week.join(weekdays, F.weekday("hour_start") == F.col("weekday"), "left")
 
     def total(*keys: Column | str) -> Column:
         return F.sum("past_trips").over(Window.partitionBy(*keys))
 
-    weekdays = Counter(day.weekday() for day in days)
-    seen = F.get(F.lit([weekdays[weekday] for weekday in range(7)]), F.weekday("hour_start"))
-    time_of_day = F.hour("hour_start")
-    city_mean = F.coalesce(
-        F.try_divide(total("hour_start"), seen), total(time_of_day) / max(len(days), 1)
-    )
+    seen, time_of_day = F.zeroifnull("seen"), F.hour("hour_start")
+    any_day = F.try_divide(total(time_of_day), days.agg(F.sum("weight")).scalar())
+    # A weekday seen for less than one full day is filled up with the mean of all days.
+    unseen = F.greatest(1 - seen, F.lit(0))
+    city_mean = (total("hour_start") + unseen * any_day) / (seen + unseen)
     smooth = city_mean * F.try_divide(total("borough", time_of_day), total(time_of_day))
     # The posterior mean of a Poisson rate under a gamma prior centred on the smooth estimate.
     forecast = smooth * (F.col("past_trips") + _PRIOR_TRIPS) / (smooth * seen + _PRIOR_TRIPS)
@@ -53,25 +52,32 @@ def forecast_demand(
     )
 
 
-def _service_days(hourly: DataFrame, first: date, cutoff: date) -> list[date]:
-    """The days of the history on which the feed really ran."""
-    daily = hourly.groupBy(F.to_date("hour_start").alias("day")).agg(F.sum("trips"))
-    counts = dict(daily.where((F.col("day") >= first) & (F.col("day") < cutoff)).collect())
-    usual = sorted(counts.values())[len(counts) * 3 // 4] if counts else 0
-    return [day for day, count in counts.items() if count >= _SERVICE_SHARE * usual]
+def _day_weights(history: DataFrame, half_life_days: float) -> DataFrame:
+    """The ``weight`` of each ``day`` with pickups.
 
-
-def _coming_week(hourly: DataFrame, cutoff: date, days: list[date]) -> DataFrame:
-    """Each known borough's 168 hours, with the trips of that hour and of its like on ``days``."""
-    start, day = midnight(cutoff), F.to_date("hour_start")
-    hours_after_cutoff = F.datediff(day, F.lit(cutoff)) * 24 + F.hour("hour_start")
+    A day with under half the usual trips suggests an outage or a wrong meter clock, and weighs the
+    less the thinner it is. Age counts from the last full day, so a pause in the feed costs nothing.
+    """
+    days = materialize(history.groupBy("day").agg(F.sum("trips").cast("double").alias("trips")))
+    trips = F.col("trips")
+    usual = days.agg(F.sum(trips * trips) / F.sum(trips)).scalar()
+    days = days.withColumn("fullness", F.least(2 * trips / usual, F.lit(1)))
+    latest = days.where(F.col("fullness") == 1).agg(F.max("day")).scalar()
+    age = F.greatest(F.datediff(latest, "day"), F.lit(0))
+    weight = F.col("fullness") ** 2 * 0.5 ** (age / half_life_days)
+    return days.select("day", weight.alias("weight"))
+
+
+def _coming_week(hourly: DataFrame, cutoff: date) -> DataFrame:
+    """Each known borough's 168 hours, with the trips of that hour and the weighted earlier ones."""
+    hours_after_cutoff = F.datediff("day", F.lit(cutoff)) * 24 + F.hour("hour_start")
     counts = hourly.groupBy("borough", F.pmod(hours_after_cutoff, _WEEK_HOURS).alias("slot")).agg(
-        F.sum(F.when(day.isin(days), F.col("trips"))).alias("past_trips"),
+        F.sum(F.col("weight") * F.col("trips")).alias("past_trips"),
         F.sum(F.when(hours_after_cutoff.between(0, _WEEK_HOURS - 1), F.col("trips"))).alias(
             "actual_trips"
         ),
     )
-    boroughs = hourly.where(F.col("hour_start") < start).select("borough").distinct()
+    boroughs = hourly.where(F.col("day") < cutoff).select("borough").distinct()
     slots = boroughs.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(_WEEK_HOURS - 1))))
     week = slots.join(counts, ["borough", "slot"], "left").fillna(0)
-    return week.withColumn("hour_start", add_hours(start, F.col("slot")))
+    return week.withColumn("hour_start", add_hours(midnight(cutoff), F.col("slot")))

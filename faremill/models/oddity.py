@@ -2,7 +2,8 @@
 
 This is a histogram-based outlier score (Goldstein and Dengel, 2012) in which each histogram is
 conditional: a fare is compared with the fares of trips with the same tariff and a similar
-distance, a distance with the distances on its route, and so on.
+distance, a distance with the distances on its route, and so on. Where few trips or none are that
+much alike, a coarser comparison takes over.
 """
 
 from __future__ import annotations
@@ -15,57 +16,50 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faremill.functions.numbers import or_zero
+from faremill.functions.numbers import is_finite, or_zero
 from faremill.functions.times import minutes_between
-from faremill.operators.columns import with_fields
+from faremill.operators.columns import with_computed
 from faremill.schemas import CHARGES, ROUTE
-from faremill.sources.scratch import lookup_table
+from faremill.sources.scratch import lookup_table, materialize
 
-# Bins end here on either side of zero. NaN and infinity fall into the last one.
-_LAST_BIN = 99
+# The bin of NaN and the infinities. Those of all finite doubles lie within 3,200 of zero.
+_NOT_FINITE = 10_000
+
+# A tariff and payment type are no surprise together once they have been seen this often.
+_FAMILIAR_TRIPS = 100
+_CODES = "codes"
+
+# Contexts that have few values whatever the data, so that their histograms are few too.
+_BOUNDED = {"distance_bin", "was_held"}
 
 
 @dataclass(frozen=True)
-class _Aspect:
-    """Something about a trip that can be odd, and the trips to compare it with."""
+class _Comparison:
+    """An aspect's histograms among the trips that agree in the ``context`` columns."""
 
-    bin: Column
-    context: tuple[Column | str, ...]
+    aspect: str
+    context: tuple[str, ...]
 
+    @property
+    def name(self) -> str:
+        return " ".join([self.aspect, *self.context])
 
-def _bin(value: Column, unit: float, ratio: float) -> Column:
-    """Bins that are even within ``unit`` of zero and beyond that grow by ``ratio`` each."""
-    position = F.rint(F.asinh(value / unit) / math.log(ratio))
-    in_range = F.greatest(F.least(position, F.lit(_LAST_BIN)), F.lit(-_LAST_BIN))
-    return F.when(value.isNotNull(), in_range)
+    def histogram(self) -> Column:
+        """Tells the contexts apart. Spark's hash skips nulls, so those are marked."""
+        values = (F.struct(F.isnull(name), F.col(name).cast("long")) for name in self.context)
+        return F.xxhash64(F.lit(0), *values)
 
 
-def _aspects() -> dict[str, _Aspect]:
-    distance = F.col("trip_distance")
-    distance_bin = _bin(distance, 1, 1.4)
-    unexplained = F.col("total_amount") - reduce(add, map(or_zero, CHARGES))
-    delay = minutes_between(F.col("dropoff_ts"), F.col("kafka_timestamp"))
-    was_held = F.col("store_and_fwd_flag").eqNullSafe("Y")
-    route = tuple(F.col(end).cast("long") for end in ROUTE)
-    return {
-        "fare": _Aspect(_bin(F.col("fare_amount"), 1, 1.25), ("rate_code_id", distance_bin)),
-        "duration": _Aspect(_bin(F.col("trip_duration_min"), 2, 1.4), (distance_bin,)),
-        "distance": _Aspect(distance_bin, route),
-        "tip": _Aspect(_bin(F.col("tip_pct"), 10, 1.5), ("payment_type",)),
-        "total": _Aspect(_bin(unexplained, 0.1, 2), ()),
-        "arrival": _Aspect(_bin(delay, 5, 2), (was_held,)),
-    }
-
-
-def _observations() -> dict[str, Column]:
-    """For each aspect, the histogram that a trip belongs to and its bin there."""
-    return {
-        name: F.struct(
-            F.xxhash64(F.lit(name), *aspect.context).alias("histogram"),
-            aspect.bin.cast("int").alias("bin"),
-        )
-        for name, aspect in _aspects().items()
-    }
+# For each aspect, the trips to compare with besides all trips: first the coarser, then the finer.
+_CONTEXTS = {
+    "fare": [("distance_bin",), ("rate_code_id", "distance_bin")],
+    "duration": [("distance_bin",)],
+    "distance": [ROUTE],
+    "tip": [("payment_type",)],
+    "total": [],
+    "arrival": [("was_held",)],
+    _CODES: [("rate_code_id", "payment_type")],
+}
 
 
 def learn_usual_trips(history: DataFrame) -> DataFrame:
@@ -74,12 +68,22 @@ def learn_usual_trips(history: DataFrame) -> DataFrame:
     A trip also counts for the two neighbouring bins, so that a value just beside the usual
     ones isn't odd.
     """
-    observed = history.select(F.inline(F.array(*_observations().values())))
-    counts = observed.where(F.isnotnull("bin")).groupBy("histogram", "bin").count()
+    observations = [
+        F.struct(
+            F.lit(comparison.name).alias("comparison"),
+            comparison.histogram().alias("histogram"),
+            F.col(f"{aspect}_bin").alias("bin"),
+        )
+        for aspect in _CONTEXTS
+        for comparison in _comparisons(aspect)
+    ]
+    histogram = ["comparison", "histogram"]
+    observed = _with_bins(history).select(F.inline(F.array(*observations)))
+    counts = observed.where(F.isnotnull("bin")).groupBy(*histogram, "bin").count()
     nearby = F.explode(F.sequence(F.col("bin") - 1, F.col("bin") + 1))
-    smoothed = counts.withColumn("bin", nearby).groupBy("histogram", "bin")
+    smoothed = counts.withColumn("bin", nearby).groupBy(*histogram, "bin")
     smoothed = smoothed.agg(F.sum("count").alias("trips"))
-    return smoothed.groupBy("histogram").agg(
+    return smoothed.groupBy(*histogram).agg(
         F.map_from_entries(F.collect_list(F.struct("bin", "trips"))).alias("trips_in_bin"),
         F.max("trips").alias("trips_in_mode"),
     )
@@ -89,23 +93,15 @@ def score_trips(trips: DataFrame, model: DataFrame, threshold: float = 2) -> Dat
     """Append each aspect's surprise, their sum ``anomaly_score``, and a verdict.
 
     A surprise of 2 means that the most common value was a hundred times as frequent among
-    comparable trips. It is 0 for an unknown value and stays low where the history is thin.
+    comparable trips, or, for ``codes``, that the tariff was never seen with that payment type. It
+    is 0 for an unknown value, and stays low if the whole history is short.
     ``is_unusual`` holds if an aspect reaches ``threshold``; ``oddest_aspect`` then names it.
     ``trips`` need their derived values, and may be a stream.
     """
-    model = lookup_table(model)
-    observations = _observations()
-    scored = trips
-    for name, observation in observations.items():
-        alike = F.zeroifnull(F.col("trips_in_bin")[F.col("bin")])
-        surprise = F.when(F.isnotnull("bin"), F.log1p("trips_in_mode") - F.log1p(alike))
-        scored = (
-            with_fields(scored, observation)
-            .join(model, "histogram", "left")
-            .withColumn(f"{name}_surprise", F.zeroifnull(surprise) / math.log(10))
-            .drop("bin", *model.columns)
-        )
-    surprises = {name: F.col(f"{name}_surprise") for name in observations}
+    model, scored = materialize(model), _with_bins(trips)
+    for aspect in _CONTEXTS:
+        scored = _with_surprise(scored, model, aspect)
+    surprises = {name: F.col(f"{name}_surprise") for name in _CONTEXTS}
     highest = F.greatest(*surprises.values())
     oddest = F.coalesce(*(F.when(value == highest, name) for name, value in surprises.items()))
     return scored.select(
@@ -115,3 +111,57 @@ def score_trips(trips: DataFrame, model: DataFrame, threshold: float = 2) -> Dat
         (highest >= threshold).alias("is_unusual"),
         F.when(highest >= threshold, oddest).alias("oddest_aspect"),
     )
+
+
+def _comparisons(aspect: str) -> list[_Comparison]:
+    return [_Comparison(aspect, context) for context in [(), *_CONTEXTS[aspect]]]
+
+
+def _bin(value: Column, unit: float, ratio: float) -> Column:
+    """Bins that are even within ``unit`` of zero and beyond that grow by ``ratio`` each."""
+    position = F.signum(value) * F.rint(F.asinh(F.abs(value) / unit) / math.log(ratio))
+    finite = is_finite(position)
+    return F.when(finite, position.cast("int")).when(~finite, _NOT_FINITE)
+
+
+def _with_bins(trips: DataFrame) -> DataFrame:
+    unexplained = F.col("total_amount") - reduce(add, map(or_zero, CHARGES))
+    delay = minutes_between(F.col("dropoff_ts"), F.col("kafka_timestamp"))
+    return with_computed(
+        with_computed(trips, unexplained=unexplained, delay=delay),
+        fare_bin=_bin(F.col("fare_amount"), 1, 1.25),
+        duration_bin=_bin(F.col("trip_duration_min"), 2, 1.4),
+        distance_bin=_bin(F.col("trip_distance"), 1, 1.4),
+        tip_bin=_bin(F.col("tip_pct"), 10, 1.5),
+        total_bin=_bin(F.col("unexplained"), 0.1, 2),
+        arrival_bin=_bin(F.col("delay"), 5, 2),
+        codes_bin=F.lit(0),
+        was_held=F.col("store_and_fwd_flag").eqNullSafe("Y"),
+    )
+
+
+def _with_surprise(trips: DataFrame, model: DataFrame, aspect: str) -> DataFrame:
+    """Each comparison's frequency counts as one more trip in the next finer one."""
+    overall, *finer = _comparisons(aspect)
+    own_bin, name = F.col(f"{aspect}_bin"), f"{aspect}_surprise"
+    counts, most = _histograms(model, overall).drop("histogram").first() or ({0: 0}, 0)
+    in_bin = F.map_from_arrays(F.lit(list(counts)), F.lit(list(counts.values())))[own_bin]
+    rows = with_computed(trips, frequency=(F.zeroifnull(in_bin) + 1) / (most + 1))
+
+    alike, mode = F.zeroifnull(F.col("trips_in_bin")[own_bin]), F.zeroifnull("trips_in_mode")
+    if aspect == _CODES:
+        frequency = F.least((alike + 1) / (min(most, _FAMILIAR_TRIPS) + 1), F.lit(1))
+    else:
+        frequency = F.greatest((alike + F.col("frequency")) / (mode + 1), F.lit(1 / (most + 1)))
+    for comparison in finer:
+        histograms = _histograms(model, comparison)
+        bounded = _BOUNDED.issuperset(comparison.context)
+        lookup = F.broadcast(histograms) if bounded else lookup_table(histograms)
+        rows = with_computed(rows, histogram=comparison.histogram())
+        rows = rows.join(lookup, "histogram", "left")
+        rows = rows.select(*trips.columns, frequency.alias("frequency"))
+    return with_computed(rows, **{name: F.log10(1 / F.col("frequency"))}).drop("frequency")
+
+
+def _histograms(model: DataFrame, comparison: _Comparison) -> DataFrame:
+    return model.where(F.col("comparison") == comparison.name).drop("comparison")

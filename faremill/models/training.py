@@ -20,8 +20,11 @@ from faremill.operators.trips import once_per_message
 from faremill.sources.scratch import materialize
 from faremill.sources.tally import Tally
 
-# Only this many of the most widespread categories get an effect of their own.
-_MAX_CATEGORIES = 1000
+# Spark's way of asking for every category: the largest vocabulary that it can index.
+_ALL_CATEGORIES = 2**31 - 1
+
+# Above 4,096 features Spark solves by L-BFGS, whose defaults stop before rare effects have settled.
+_SOLVER = {"maxIter": 1000, "tol": 1e-9}
 
 
 class NothingToLearn(ValueError):
@@ -53,8 +56,8 @@ def categories(**values: Column) -> Column:
 
 
 def category_encoder() -> CountVectorizer:
-    """Turns `categories` into ``indicators``. An unseen category has no effect."""
-    return CountVectorizer(inputCol="categories", outputCol="indicators", vocabSize=_MAX_CATEGORIES)
+    """Turns `categories` into ``indicators``. Each seen category has an effect, others none."""
+    return CountVectorizer(inputCol="categories", outputCol="indicators", vocabSize=_ALL_CATEGORIES)
 
 
 def prepare_ridge(merged: DataFrame, prior_trips: float) -> tuple[DataFrame, LinearRegression]:
@@ -67,7 +70,8 @@ def prepare_ridge(merged: DataFrame, prior_trips: float) -> tuple[DataFrame, Lin
     if not tally["trips"]:
         raise NothingToLearn("there are no usable trips to learn from")
     penalty = prior_trips / tally["trips"]
-    return saved, LinearRegression(regParam=penalty, standardization=False, weightCol="weight")
+    ridge = LinearRegression(regParam=penalty, standardization=False, weightCol="weight", **_SOLVER)
+    return saved, ridge
 
 
 def prediction_within(lowest: float, highest: float) -> Column:

@@ -11,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from faremill.models.clusters import demand_clusters
-from faremill.models.durations import backtest_durations, fit_durations
+from faremill.models.durations import backtest_durations, fit_durations, with_predicted_duration
 from faremill.models.fares import fit_fares, with_expected_fare
 from faremill.models.forecast import forecast_demand
 from faremill.models.training import NothingToLearn
@@ -97,6 +97,20 @@ def test_tariffs_are_learned_despite_overcharges_and_can_be_saved(tables, target
     assert (found.fare_amount - found.expected_fare).abs().median() < 1
 
 
+def test_the_rarest_of_thousands_of_zones_has_its_effect(tables):
+    usual = [
+        stored(0, pu_location_id=zone, do_location_id=zone, trip_distance=miles)
+        for zone in range(2100)
+        for miles in (1.5, 2.5)
+    ]
+    slow = stored(0, minutes=40, pu_location_id=9999)
+    model = fit_durations(tables(stored_trips=usual + [slow] * 200).trips())
+    asked = [stored(zone, pu_location_id=zone, do_location_id=7) for zone in (5, 9999)]
+    found = with_predicted_duration(tables(stored_trips=asked).trips(), model)
+    (ordinary,), (rare,) = rows_of(found.select("predicted_min"))
+    assert ordinary == pytest.approx(10, rel=0.02) and rare > 18
+
+
 def test_no_model_is_made_up_without_trips(tables):
     with pytest.raises(NothingToLearn):
         fit_durations(tables(stored_trips=[stored(1, minutes=0)]).trips())
@@ -131,6 +145,16 @@ def test_the_forecast_ignores_later_pickups(odd):
     assert all(0 <= trips < np.inf for trips in full["forecast_trips"].to_pylist())
 
 
+def test_old_and_thin_days_count_in_the_forecast(tables):
+    def mondays(weeks_ago, trips, hour=8):
+        return [stored(0, CUTOFF - timedelta(weeks=weeks_ago, hours=-hour))] * trips
+
+    data = tables(stored_trips=mondays(10, 100) + mondays(18, 70) + mondays(520, 1, hour=3))
+    found = forecast_demand(data.trips(), data.zones(), models.CUTOFF).where("forecast_trips > 0")
+    forecasts = {row.hour_start.hour: row.forecast_trips for row in found.collect()}
+    assert forecasts == pytest.approx({8: (100 + 70 / 2) / 1.5, 3: 0}, abs=1e-6)
+
+
 def test_clusters_are_tighter_than_busiest_quarters(spark, sample):
     trips = stored_trips(sample)
     counts = pd.crosstab(trips.pu_location_id, trips.pickup_ts.dt.hour)
@@ -178,6 +202,20 @@ def test_oddities_that_pass_the_rules_are_named(spark, tables):
     assert rows_of(unusual) == list(enumerate(arrivals))[1:]
 
 
+def test_an_unseen_tariff_does_not_hide_an_odd_fare(spark, tables):
+    dear = {"fare_amount": 490.0, "tip_amount": 98.0, "total_amount": 591.75}
+    arrivals = [*(trip(rate_code_id=code, **dear) for code in (1, 77, None)), trip(rate_code_id=77)]
+    on_time = stored(0)["kafka_timestamp"]
+    data = tables(
+        stored_trips=[stored(offset) for offset in range(3000)],
+        trip_messages=[message(n, fields, on_time) for n, fields in enumerate(arrivals)],
+    )
+    for query in (models.learned_anomaly_scores, stream_unusual_trips):
+        found = query(spark, data.root).orderBy("msg_offset").toPandas()
+        assert list(found.oddest_aspect) == ["fare", "fare", "fare", "codes"]
+        assert list(found.fare_surprise) == pytest.approx([np.log10(3001)] * 3 + [0])
+
+
 def test_every_complete_message_gets_a_finite_score(spark, data_dir):
     scores = models.learned_anomaly_scores(spark, data_dir)
     finite = scores.where(F.col("anomaly_score").between(0, 100)).select("msg_offset", "is_anomaly")
