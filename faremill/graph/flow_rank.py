@@ -1,66 +1,55 @@
 """Where a cab that keeps taking trips tends to end up: weighted PageRank over routes.
 
-Let one cab start at every location, and let it stop wherever the PageRank walk would jump. The
-scores are proportional to the visits that these cabs pay (Del Corso, Gulli and Romani, 2005).
-That takes no edge for a jump and no special case for a location without pickups.
+Jumps go through one extra node, the depot, so they take two moves per location instead of one per
+pair, and a location without pickups is no special case. Time spent at the depot is left out of the
+result, which makes the scores those of the walk that jumps directly.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremill.analytics.demand import both_ends
 from faremill.schemas import ROUTE
-from faremill.sources.scratch import materialize
+from faremill.sources.scratch import lookup_table, materialize
 from faremill.sources.tally import Tally
 
+_STEPS_PER_JOB = 12
 
-def flow_rank(
-    trips: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    routes_per_task: int = 500_000,
-) -> DataFrame:
+# Lingering at the depot keeps the walk from swinging between it and locations without pickups.
+_STAYS_AT_DEPOT = 0.4
+
+
+def flow_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
     """Each location's pickups, dropoffs and PageRank, as ``flow_score``.
 
     A walk follows a random trip from its location with probability ``damping``. Otherwise,
     and from a location without pickups, it jumps to any location.
 
-    This is a block Jacobi iteration. Locations are dealt into blocks of at most about
-    ``routes_per_task`` routes. In each pass a task per block settles the visits within it, and
-    a join carries them between blocks, until none changes by more than ``tolerance`` of itself.
-    A city of a few hundred zones needs one pass, where plain power iteration needs dozens.
+    This is power iteration: a step joins the scores with the moves and sums what arrives. A dozen
+    steps make a saved table, until they change no score by more than ``tolerance`` of itself.
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    size = Tally(routes=F.count("*"))
-    routes = materialize(size.watch(trips.groupBy(*ROUTE).agg(F.count("*").alias("trips"))))
-    blocks = 1 + size["routes"] // routes_per_task
-
-    def block(location: str) -> Column:
-        return F.pmod(F.xxhash64(location), blocks)
-
-    locations = _locations(routes).withColumn("block", block("location_id"))
-    moves = routes.join(locations, F.col("pu_location_id") == F.col("location_id")).select(
-        *ROUTE,
-        (damping * F.col("trips") / F.col("pickup_count")).alias("chance"),
-        block("do_location_id").alias("block"),
-    )
-    stays = block("pu_location_id") == F.col("block")
-    within, between = moves.where(stays), moves.where(~stays)
-
-    starts = locations.withColumns(dict.fromkeys(("entering", "visits", "before"), F.lit(1.0)))
-    visited = materialize(_settle(starts, within, tolerance))
-    converged = blocks == 1
-    while not converged:
-        progress = Tally(change=F.max(F.abs(1 - F.col("before") / F.col("visits"))))
-        visited = materialize(progress.watch(_settle(_carry(visited, between), within, tolerance)))
-        converged = progress["change"] <= tolerance
-    score = F.col("visits") / visited.agg(F.sum("visits")).scalar()
-    return visited.select("location_id", "pickup_count", "dropoff_count", score.alias("flow_score"))
+    routes = materialize(trips.groupBy(*ROUTE).agg(F.count("*").alias("trips")))
+    locations = materialize(_locations(routes))
+    moves = lookup_table(_moves(routes, locations, damping))
+
+    scores = moves.select("node", F.lit(1.0).alias("score")).distinct()
+    while True:
+        walked = scores
+        for _ in range(_STEPS_PER_JOB):
+            arrivals = walked.join(moves, "node").groupBy(F.col("target").alias("node"))
+            walked = arrivals.agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
+        progress = Tally(change=F.max(F.abs(1 - F.col("before") / F.col("score"))))
+        compared = walked.join(scores.toDF("node", "before"), "node")
+        scores = materialize(progress.watch(compared).drop("before"))
+        if progress["change"] <= tolerance:
+            break
+    ranked = locations.join(scores, F.struct("location_id") == F.col("node"))
+    share = F.col("score") / ranked.agg(F.sum("score")).scalar()
+    return ranked.select(*locations.columns, share.alias("flow_score"))
 
 
 def _locations(routes: DataFrame) -> DataFrame:
@@ -75,30 +64,20 @@ def _locations(routes: DataFrame) -> DataFrame:
     )
 
 
-def _carry(locations: DataFrame, moves: DataFrame) -> DataFrame:
-    """Renew ``entering``: the cab that starts at a location, and those from other blocks."""
-    sources = locations.select(F.col("location_id").alias("pu_location_id"), "visits")
-    arrivals = (
-        moves.join(sources, "pu_location_id")
-        .groupBy(F.col("do_location_id").alias("location_id"))
-        .agg(F.sum(F.col("visits") * F.col("chance")).alias("arriving"))
-    )
-    carried = locations.join(arrivals, "location_id", "left")
-    return carried.withColumn("entering", 1 + F.zeroifnull("arriving")).drop("arriving")
-
+def _moves(routes: DataFrame, locations: DataFrame, damping: float) -> DataFrame:
+    """The ``chance`` of going from a ``node`` to a ``target``. The depot's location is null."""
 
-def _settle(locations: DataFrame, moves: DataFrame, tolerance: float) -> DataFrame:
-    """Renew ``visits`` by following the entering cabs for as long as they stay in their block."""
+    def move(start: Column, end: Column, chance: Column) -> Column:
+        node, target = (F.struct(one.cast("long").alias("location_id")) for one in (start, end))
+        return F.struct(node.alias("node"), target.alias("target"), chance.alias("chance"))
 
-    def settle_block(block: pd.DataFrame, own_moves: pd.DataFrame) -> pd.DataFrame:
-        ids = pd.Index(block["location_id"])
-        source, target = (ids.get_indexer(own_moves[end]) for end in ROUTE)
-        chance, entering = own_moves["chance"].to_numpy(), block["entering"].to_numpy()
-        previous, visits = 0, block["visits"].to_numpy()
-        while np.abs(1 - previous / visits).max() > tolerance:
-            moved = np.bincount(target, weights=chance * visits[source], minlength=len(ids))
-            previous, visits = visits, entering + moved
-        return block.assign(before=block["visits"], visits=visits)
-
-    by_block = locations.groupBy("block").cogroup(moves.groupBy("block"))
-    return by_block.applyInPandas(settle_block, locations.schema)
+    here, depot, pickups = F.col("location_id"), F.lit(None), F.col("pickup_count")
+    count = max(1, locations.count())
+    jumps = F.array(
+        move(here, depot, F.when(pickups > 0, 1 - damping).otherwise(1.0)),
+        move(depot, here, F.lit((1 - _STAYS_AT_DEPOT) / count)),
+        move(depot, depot, F.lit(_STAYS_AT_DEPOT / count)),
+    )
+    ride = move(here, F.col("do_location_id"), damping * F.col("trips") / pickups)
+    rides = routes.join(locations, F.col("pu_location_id") == here).select(F.inline(F.array(ride)))
+    return rides.union(locations.select(F.inline(jumps)))

@@ -49,7 +49,7 @@ def matrix_of(data_dir, statement, missing=0.0):
     return ids, matrix
 
 
-def assert_is_page_rank(result, data_dir, damping=0.85, error=1e-9):
+def assert_is_page_rank(result, data_dir, damping=0.85):
     ids, trips = matrix_of(data_dir, ROUTE_TRIPS)
     ranked = result.orderBy("location_id").toPandas()
     assert list(ranked.location_id) == list(ids)
@@ -59,16 +59,18 @@ def assert_is_page_rank(result, data_dir, damping=0.85, error=1e-9):
     follows = (trips / trips.sum(axis=1, keepdims=True)).T
     jumps = np.full(len(ids), 1 - damping) / len(ids)
     scores = np.linalg.solve(np.eye(len(ids)) - damping * follows, jumps)
-    assert list(ranked.flow_score) == pytest.approx(list(scores), rel=error)
+    assert list(ranked.flow_score) == pytest.approx(list(scores), rel=1e-9)
 
 
 def test_flow_rank(spark, data_dir):
     assert_is_page_rank(zone_flow_rank(spark, data_dir), data_dir)
 
 
-def test_flow_rank_over_several_blocks(odd):
-    ranked = flow_rank(odd.trips(), damping=0.5, tolerance=1e-5, routes_per_task=15)
-    assert_is_page_rank(ranked, odd.root, damping=0.5, error=1e-5)
+def test_flow_rank_converges_where_cabs_are_trapped_or_stranded(tables):
+    routes = [(1, 2), (2, 1), (3, 3), (4, 1), *((4, dead_end) for dead_end in range(5, 30))]
+    rows = [stored(0, pu_location_id=a, do_location_id=b) for a, b in routes]
+    data = tables(stored_trips=rows)
+    assert_is_page_rank(flow_rank(data.trips()), data.root)
 
 
 def test_connections_are_those_of_floyd_warshall(spark, data_dir):
