@@ -61,22 +61,19 @@ def refund_pairs(trips: DataFrame, anomalies: DataFrame) -> DataFrame:
 def net_revenue_per_borough(trips: DataFrame, anomalies: DataFrame) -> DataFrame:
     """Each borough's reported trips and revenue, and what is left without repeats and refunds.
 
-    The standing report counts every stored row. Here a trip counts once, in its latest version,
-    as ``refunded`` if a refund shares its key and otherwise as ``net``.
+    The standing report counts every stored row. Here a trip counts once, in its latest version.
+    It is ``refunded`` if a refund exactly negates the fare and total of one of its versions, just
+    as `refund_pairs` matches them. Otherwise it is ``net``, also after a partial refund.
     """
-
-    def amounts(rows: DataFrame, standing: str) -> DataFrame:
-        total = or_zero("total_amount").alias("total")
-        columns = "msg_offset", *TRIP_KEY, named_borough(), total, F.lit(standing).alias("standing")
-        return rows.select(*columns)
-
-    # A refund comes as a bare key: it never wins, but marks the trip that does.
-    refunds = anomalies.where(is_refund()).select(*TRIP_KEY)
-    events = amounts(trips, "net").unionByName(refunds, allowMissingColumns=True)
-    is_trip = F.isnotnull("standing")
-    standing = F.when(F.every(is_trip), "net").when(F.some(is_trip), "refunded")
-    latest = one_row_per_key(events, TRIP_KEY, F.col("msg_offset"), standing=standing)
-    counted = latest.where(is_trip).union(amounts(trips, "reported"))
+    refunds = as_charged(anomalies.where(is_refund()), F.lit(True))
+    reversed_charges = lookup_table(refunds.select(*CHARGE_KEY, "is_refund").distinct())
+    amount = named_borough(), or_zero("total_amount").alias("total")
+    versions = trips.join(reversed_charges, list(CHARGE_KEY), "left")
+    versions = versions.select(*TRIP_KEY, "msg_offset", "is_refund", *amount)
+    standing = F.when(F.some("is_refund"), "refunded").otherwise("net")
+    latest = one_row_per_key(versions, TRIP_KEY, F.col("msg_offset"), standing=standing)
+    reported = trips.select(*amount, F.lit("reported").alias("standing"))
+    counted = reported.union(latest.select(*reported.columns))
     figures = []
     for name in ("reported", "refunded", "net"):
         counts = F.col("standing") == name

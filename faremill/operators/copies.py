@@ -1,8 +1,4 @@
-"""Shortcuts for when few rows share their key, so that the many others skip the shuffle.
-
-Both broadcast 64-bit hashes of the keys in question, and do without the shortcut if those are too
-many. Real values are still compared afterwards, so a collision changes no result.
-"""
+"""Choosing one among the rows that share a key."""
 
 from __future__ import annotations
 
@@ -11,39 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faremill.sources.scratch import materialize, try_broadcast
-
 
 def one_row_per_key(
     rows: DataFrame, keys: Sequence[str], rank: Column, /, **summaries: Column
 ) -> DataFrame:
-    """The row of the highest ``rank`` for each key.
+    """The row of the highest ``rank`` for each key, with aggregates over the key's rows appended.
 
-    Each of ``summaries`` replaces the column of its name by an aggregate over the key's rows. For
-    a key with one row, it must come to the value that the column already has.
+    It is a plain aggregation, so the copies of a hot key are merged before the shuffle.
     """
-    key_hash = F.xxhash64(*keys)
-    others = [name for name in rows.columns if name not in (*keys, *summaries)]
-
-    def merged(part: DataFrame) -> DataFrame:
-        # Spark picks whole rows by sorting, which is fast if the first key tells rows apart.
-        groups = part.groupBy(key_hash, *keys).agg(
-            F.max_by(F.struct(*others), rank).alias("winner"),
-            *(summary.alias(name) for name, summary in summaries.items()),
-        )
-        return groups.select(*keys, *summaries, "winner.*").select(*rows.columns)
-
-    counts = rows.groupBy(key_hash.alias("repeated_hash")).count()
-    repeated = try_broadcast(counts.where(F.col("count") > 1).drop("count"))
-    if repeated is None:
-        return merged(rows)
-    is_repeated = key_hash == F.col("repeated_hash")
-    contested = rows.join(repeated, is_repeated, "semi")
-    return rows.join(repeated, is_repeated, "anti").union(materialize(merged(contested)))
-
-
-def possible_partners(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """At least the rows whose key occurs in ``others``, where it must have the same types."""
-    key_hash = F.xxhash64(*keys)
-    wanted = try_broadcast(others.select(key_hash.alias("wanted_hash")).distinct())
-    return rows if wanted is None else rows.join(wanted, key_hash == F.col("wanted_hash"), "semi")
+    others = [name for name in rows.columns if name not in keys]
+    # Spark picks whole rows by sorting, which is fast if the first key tells rows apart.
+    groups = rows.groupBy(F.xxhash64(*keys), *keys).agg(
+        F.max_by(F.struct(*others), rank).alias("winner"),
+        *(summary.alias(name) for name, summary in summaries.items()),
+    )
+    return groups.select(*keys, *summaries, "winner.*").select(*rows.columns, *summaries)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremill.functions.payloads import encode_trip
-from faremill.operators.copies import possible_partners
 from faremill.operators.lines import ACCEPTED, REJECTED, has_status, parse_lines, rejected_lines
 from faremill.operators.ordering import with_row_number
 from faremill.operators.trips import decode_messages, once_per_message
@@ -18,7 +17,7 @@ from faremill.schemas import FIELD_NAMES, TRIP_FIELDS
 from faremill.sources.scratch import lookup_table, materialize
 from faremill.sources.tally import Tally
 from faremill.sources.topics import Topic
-from faremill.sources.trip_files import lay_out_text, read_text
+from faremill.sources.trip_files import read_trip_files
 
 log = logging.getLogger(__name__)
 
@@ -34,17 +33,17 @@ class IngestCounts:
     already_published: int = 0
 
 
-def ingest_files(spark: SparkSession, files: str | Sequence[str], topic: Topic) -> IngestCounts:
-    """Publish one JSON message per accepted line of trip files. Bad lines are counted."""
-    return publish_text(read_text(spark, files), topic)
+def ingest_files(
+    spark: SparkSession, paths: str | Sequence[str], topic: Topic, delivery: str | None = None
+) -> IngestCounts:
+    """Publish a JSON message per accepted line of trip files, with its ``file_name`` beside it.
 
-
-def publish_text(text: DataFrame, topic: Topic, delivery: str | None = None) -> IngestCounts:
-    """Publish the accepted lines of raw text, each with its ``file_name`` beside it."""
-    if delivery and topic.holds(text.sparkSession, delivery):
+    Bad lines are counted. A ``delivery`` that the topic already holds is not sent again.
+    """
+    if delivery and topic.holds(spark, delivery):
         log.info("the topic already holds delivery %s", delivery)
         return IngestCounts()
-    files = lay_out_text(text)
+    files = read_trip_files(spark, paths)
     accepted, tally = _accepted(files.lines)
     topic.publish(accepted.select(encode_trip(), "file_name"), delivery)
     counts = IngestCounts(sent=tally[ACCEPTED], skipped=tally[REJECTED] - files.header_count)
@@ -96,9 +95,8 @@ def _accepted(lines: DataFrame) -> tuple[DataFrame, Tally]:
 
 def _published_lines(accepted: DataFrame, published: DataFrame) -> DataFrame:
     as_decoded = accepted.select(*_LINE, *(F.col(f.name).cast(f.data_type) for f in TRIP_FIELDS))
-    candidates = possible_partners(decode_messages(published), as_decoded, FIELD_NAMES)
-    copies = candidates.groupBy(*FIELD_NAMES).agg(F.count("*").alias("copies"))
-    copies = lookup_table(copies.withColumn("trip_id", F.monotonically_increasing_id()))
+    copies = decode_messages(published).groupBy(*FIELD_NAMES).agg(F.count("*").alias("copies"))
+    copies = materialize(copies.withColumn("trip_id", F.monotonically_increasing_id()))
     matched = as_decoded.join(copies, list(FIELD_NAMES))
     matched = materialize(matched.select(*_LINE, "trip_id", "copies"))
     in_turn = with_row_number(matched, ["trip_id"], _LINE)

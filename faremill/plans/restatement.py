@@ -17,11 +17,10 @@ def dedupe_trips(trips: DataFrame, target: str) -> DataFrame:
     """Write one row per distinct trip, the one with the lowest offset.
 
     Rows are copies if their 18 fields are equal. The returned DataFrame tells for each kept
-    row how many rows and messages there were of it; it is computed only if it is used.
+    row how many rows and messages there were of it.
     """
     copies = {"row_count": F.count("*"), "message_count": F.countDistinct("msg_offset")}
-    counted = trips.withColumns(dict.fromkeys(copies, F.lit(1)))
-    kept = one_row_per_key(counted, FIELD_NAMES, -F.col("msg_offset"), **copies)
+    kept = materialize(one_row_per_key(trips, FIELD_NAMES, -F.col("msg_offset"), **copies))
     kept.select(*trips.columns).write.parquet(target)
     return kept.select("msg_offset", "kafka_timestamp", "total_amount", *copies)
 
@@ -30,16 +29,14 @@ def upsert_trips(trips: DataFrame, messages: DataFrame, zones: DataFrame, target
     """Write ``trips`` merged with the normal trips of ``messages``, one row per trip key.
 
     A message beats a stored row, and then the highest offset wins. The returned DataFrame
-    tells for each key whether it was ``kept``, ``updated`` or ``inserted``; it is computed
-    only if it is used.
+    tells for each key whether it was ``kept``, ``updated`` or ``inserted``.
     """
-    arrived = materialize(with_zone_names(normal_trips(messages), zones))
-    versions = trips.withColumn("outcome", F.lit("kept")).unionByName(
-        arrived.withColumn("outcome", F.lit("inserted"))
-    )
-    is_new = F.col("outcome") == "inserted"
+    arrived = with_zone_names(normal_trips(messages), zones).withColumn("is_new", F.lit(True))
+    versions = trips.withColumn("is_new", F.lit(False)).unionByName(arrived)
+    is_new = F.col("is_new")
     outcome = F.when(F.every(is_new), "inserted").when(F.some(is_new), "updated").otherwise("kept")
-    merged = one_row_per_key(versions, TRIP_KEY, F.struct(is_new, "msg_offset"), outcome=outcome)
+    rank = F.struct(is_new, "msg_offset")
+    merged = materialize(one_row_per_key(versions, TRIP_KEY, rank, outcome=outcome))
     merged.select(*trips.columns).write.parquet(target)
     return merged.select("outcome", "msg_offset", *TRIP_KEY, "tip_amount", "total_amount")
 

@@ -1,24 +1,23 @@
 WITH refunded AS (
     SELECT DISTINCT
         vendor_id, pickup_datetime, dropoff_datetime, pu_location_id, do_location_id, trip_distance,
-        true AS is_refunded
+        -fare_amount AS fare_amount, -total_amount AS total_amount, true AS is_reversed
     FROM stored_anomalies
-    WHERE fare_amount < 0
+    WHERE stored_anomalies.fare_amount < 0
 ), judged AS (
     SELECT
         coalesce(nullif(pu_borough, ''), 'Unknown') AS borough,
         total_amount::DOUBLE AS total,
         CASE
-            WHEN row_number() OVER newest_first > 1 THEN 'repeated'
-            WHEN is_refunded THEN 'refunded'
+            WHEN row_number() OVER (versions ORDER BY msg_offset DESC) > 1 THEN 'repeated'
+            WHEN bool_or(is_reversed) OVER versions THEN 'refunded'
             ELSE 'net'
         END AS standing
     FROM stored_trips NATURAL LEFT JOIN refunded
-    WINDOW newest_first AS (
+    WINDOW versions AS (
         PARTITION BY
             vendor_id, pickup_datetime, dropoff_datetime,
             pu_location_id, do_location_id, trip_distance
-        ORDER BY msg_offset DESC
     )
 )
 SELECT

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faremill.schemas import FILE_LINE_SCHEMA
 from faremill.sources.spreading import parsing_tasks
-from faremill.sources.storage import exists, size_in_bytes
+from faremill.sources.storage import exists
 from faremill.sources.stores import read_anomalies, read_trips
 from faremill.sources.topics import FolderTopic
 from faremill.sources.trip_files import lay_out_numbered, number_lines, read_text
@@ -26,9 +26,6 @@ _LIVE_NAMES = {
     "stored_anomalies": "anomalies",
 }
 
-# A Parquet row group, here of some 200,000 compressed messages, is read by a single task.
-_ROW_GROUP_BYTES = 8 * 2**20
-
 
 @dataclass(frozen=True)
 class DataFolder:
@@ -65,8 +62,7 @@ class DataFolder:
 
     def topic(self) -> FolderTopic:
         """The topic, set up for decoding."""
-        path = self.path("trip_messages")
-        return FolderTopic(path, partitions=self._parsing_tasks(path))
+        return FolderTopic(self.path("trip_messages"), partitions=parsing_tasks(self.spark))
 
     def messages(self) -> DataFrame:
         """All messages of the topic."""
@@ -79,8 +75,5 @@ class DataFolder:
             numbered = self.spark.read.schema(FILE_LINE_SCHEMA).parquet(path)
         else:
             numbered = number_lines(read_text(self.spark, path))
-        lines, tasks = lay_out_numbered(numbered), self._parsing_tasks(path)
+        lines, tasks = lay_out_numbered(numbered), parsing_tasks(self.spark)
         return lines.repartition(tasks, "file_name", "line_no") if tasks else lines
-
-    def _parsing_tasks(self, path: str) -> int | None:
-        return parsing_tasks(self.spark, size_in_bytes(self.spark, path), _ROW_GROUP_BYTES)

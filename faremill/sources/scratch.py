@@ -65,21 +65,11 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     shuffles. Since this side is then a plain scan, adaptive execution can split the partitions
     of hot keys, which it cannot do for a join that is fed straight by an aggregation.
     """
-    return broadcast_if_small(*_write_plainly(rows))
-
-
-def try_broadcast(rows: DataFrame) -> DataFrame | None:
-    """Like `lookup_table`, but None beyond the limit, for joins that aren't worth a shuffle."""
-    table, path = _write_plainly(rows)
-    return F.broadcast(table) if _is_small(rows.sparkSession, path) else None
-
-
-def _write_plainly(rows: DataFrame) -> tuple[DataFrame, str]:
-    """Write without compression, so that the files measure the rows' real size."""
     spark = rows.sparkSession
     path = scratch_path(spark, "lookup")
+    # Without compression, the files measure the rows' real size.
     rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="none")
-    return spark.read.schema(rows.schema).parquet(path), path
+    return broadcast_if_small(spark.read.schema(rows.schema).parquet(path), path)
 
 
 def _is_small(spark: SparkSession, path: str) -> bool:

@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-_MIN_TASK_BYTES = 128 * 2**10
+PARSING_TASKS = "spark.faremill.parsingTasks"
 
 
-def parsing_tasks(spark: SparkSession, size: int, split_bytes: int) -> int | None:
-    """Over how many tasks to spread ``size`` bytes of text; None to parse it where it is read.
+def parsing_tasks(spark: SparkSession) -> int | None:
+    """Over how many tasks the user wants text spread; None to parse it where it is read.
 
-    Parsing costs several times as much as shuffling, so spreading pays for input that has less
-    than one split of ``split_bytes`` for each core.
+    Parsing costs several times as much as shuffling, so the setting pays for input that has fewer
+    splits than there are cores, such as a few gzipped files.
     """
-    cores = spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _MIN_TASK_BYTES)
-    return tasks if tasks > 1 and size < cores * split_bytes else None
+    return int(spark.conf.get(PARSING_TASKS, "0")) or None

@@ -1,12 +1,13 @@
 """The lines of tab-separated trip files, each with the ``layout`` of its file.
 
 Every file has its own header, and quotes wrap whole lines instead of cells, so Spark's CSV
-reader cannot be used. Files are read as splittable text instead. A first, light pass finds the
-headers; the layout taken from one tells where each of the 18 fields stands in that file's lines.
+reader cannot be used. Files are read as splittable text instead. Their headers are fetched first;
+the layout taken from one tells where each of the 18 fields stands in that file's lines.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from faremill.functions.text import split_cells, unwrap_line
 from faremill.schemas import TRIP_FIELDS
+from faremill.sources.first_lines import first_line
 from faremill.sources.scratch import lookup_table, materialize
 from faremill.sources.spreading import parsing_tasks
 from faremill.sources.storage import ensure_folder
@@ -23,7 +25,7 @@ from faremill.sources.tally import Tally
 # Only a line feed ends a line, so that a quarantined line keeps its carriage returns.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
 
-_SPLIT_BYTES = 128 * 2**20
+_LISTING_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 # Only files with another layout are listed, which keeps the list small enough to broadcast.
 _USUAL_LAYOUT = list(range(len(TRIP_FIELDS)))
@@ -39,42 +41,46 @@ class FileLines:
 
 def read_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The raw text of the given files, folders or globs. ``file_name`` is a file's URI."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return _with_splits(spark.read.text(paths, **_TEXT_OPTIONS))
+    return spark.read.text(_as_list(paths), **_TEXT_OPTIONS).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+    )
 
 
-def watch_text(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """The same as a stream of the whole files that appear in a folder."""
+def watch_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+    """A stream of the ``path`` of each file that appears in a folder. No file is opened."""
     ensure_folder(spark, folder)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.format("binaryFile").schema(_LISTING_SCHEMA)
+    reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     # Without this, Spark skips a file that is a week older than the newest one it has seen.
-    reader = reader.option("maxFileAge", "36500d")
-    return _with_splits(reader.text(folder, **_TEXT_OPTIONS))
+    return reader.option("maxFileAge", "36500d").load(folder).select("path")
 
 
-def lay_out_text(text: DataFrame) -> FileLines:
-    """Give raw text its layouts.
+def paths_in(batch: DataFrame) -> list[str]:
+    """The files in a batch of `watch_files`, escaped so that no name is taken for a glob."""
+    return [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in batch.collect()]
 
-    The two passes meet on the file name alone, because Spark may split the files differently
-    the second time if executors have come or gone.
-    """
-    # One task reads a split in order, so a rising id finds its first line.
-    first_splits = text.where(F.col("split_start") == 0).withColumns(
-        {
-            "line_no": F.monotonically_increasing_id(),
-            "is_blank": unwrap_line(F.col("line_text")) == "",
-        }
-    )
-    tally = Tally(headers=F.count_if(~F.col("is_blank")), size=F.sum("file_size"))
-    headers = tally.watch(_headers(first_splits, "is_blank", "file_size"))
-    usual = F.lit(_USUAL_LAYOUT)
-    unusual = lookup_table(headers.where(F.col("layout") != usual).select("file_name", "layout"))
 
-    lines = text.select("file_name", "line_text")
-    if tasks := parsing_tasks(text.sparkSession, tally["size"], _SPLIT_BYTES):
+def read_trip_files(spark: SparkSession, paths: str | Sequence[str]) -> FileLines:
+    """The lines of the given files, folders or globs, with their layouts.
+
+    Each file is opened once for its header, and its text is scanned once. Only on a file system or
+    with a compression that Arrow doesn't know are the headers found by a second scan.
+    """
+    text = read_text(spark, paths)
+    files = spark.read.format("binaryFile").load(_as_list(paths), recursiveFileLookup=True)
+    files = files.select(F.col("_metadata.file_path").alias("file_name"))
+    unusual, tally = _unusual_layouts(files.withColumn("header", first_line("file_name")))
+    if tally["unread"]:
+        unusual, tally = _unusual_layouts(_scan_for_headers(text))
+
+    lines = text.drop("split_start")
+    if tasks := parsing_tasks(spark):
         lines = lines.repartition(tasks)
     lines = lines.join(unusual, "file_name", "left")
-    return FileLines(lines.withColumn("layout", F.coalesce("layout", usual)), tally["headers"])
+    layout = F.coalesce("layout", F.lit(_USUAL_LAYOUT))
+    return FileLines(lines.withColumn("layout", layout), tally["headers"])
 
 
 def number_lines(text: DataFrame) -> DataFrame:
@@ -105,17 +111,26 @@ def lay_out_numbered(lines: DataFrame) -> DataFrame:
     )
 
 
-def _with_splits(text: DataFrame) -> DataFrame:
-    return text.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_size").alias("file_size"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    )
+def _as_list(paths: str | Sequence[str]) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
+
+
+def _unusual_layouts(headers: DataFrame) -> tuple[DataFrame, Tally]:
+    """The files whose ``header`` isn't the usual one, and a count of all that have one."""
+    header = F.col("header")
+    tally = Tally(headers=F.count_if(unwrap_line(header) != ""), unread=F.count_if(header.isNull()))
+    layouts = tally.watch(headers).select("file_name", _layout(split_cells(header)).alias("layout"))
+    return lookup_table(layouts.where(F.col("layout") != F.lit(_USUAL_LAYOUT))), tally
+
+
+def _scan_for_headers(text: DataFrame) -> DataFrame:
+    # One task reads a split in order, so a rising id finds its first line.
+    lines = text.where(F.col("split_start") == 0).withColumn("id", F.monotonically_increasing_id())
+    return lines.groupBy("file_name").agg(F.min_by("line_text", "id").alias("header"))
 
 
-def _headers(lines: DataFrame, *kept: str) -> DataFrame:
-    """The ``line_no``, ``layout`` and ``kept`` columns of each file's lowest line.
+def _headers(lines: DataFrame) -> DataFrame:
+    """The ``line_no`` and ``layout`` of each file's lowest line.
 
     Under a header that lacks the first field every line fails on that field, so only text that
     names it matters. A file's other lines collapse into one row of a hash aggregation; picking
@@ -123,8 +138,8 @@ def _headers(lines: DataFrame, *kept: str) -> DataFrame:
     """
     text = F.col("line_text")
     candidate = F.when(text.contains(TRIP_FIELDS[0].header), text).alias("header")
-    kinds = lines.groupBy("file_name", candidate, *kept).agg(F.min("line_no").alias("line_no"))
-    first = F.min(F.struct("line_no", "header", *kept)).alias("first")
+    kinds = lines.groupBy("file_name", candidate).agg(F.min("line_no").alias("line_no"))
+    first = F.min(F.struct("line_no", "header")).alias("first")
     headers = kinds.groupBy("file_name").agg(first).select("file_name", "first.*")
     return headers.withColumn("layout", _layout(split_cells(F.col("header")))).drop("header")
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremill.operators.trips import with_trip_fields
-from faremill.plans.ingest import IngestCounts, publish_text
+from faremill.plans.ingest import IngestCounts, ingest_files
 from faremill.schemas import PUBLISHED_SCHEMA
 from faremill.sources.scratch import scratch_scope
 from faremill.sources.topics import Topic
-from faremill.sources.trip_files import watch_text
+from faremill.sources.trip_files import paths_in, watch_files
 from faremill.streaming.workspace import Workspace
 
 INGEST = "ingest"
@@ -31,14 +31,14 @@ def ingest_arriving_files(
     """
     total = IngestCounts()
 
-    def publish(text: DataFrame, batch_id: int) -> None:
+    def publish(files: DataFrame, batch_id: int) -> None:
         nonlocal total
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(spark):
-            counts = publish_text(text, topic, delivery=f"{query_id}-{batch_id}")
+            counts = ingest_files(spark, paths_in(files), topic, delivery=f"{query_id}-{batch_id}")
         total = IngestCounts(total.sent + counts.sent, total.skipped + counts.skipped)
 
-    workspace.for_each_batch(INGEST, watch_text(spark, folder, files_per_batch), publish)
+    workspace.for_each_batch(INGEST, watch_files(spark, folder, files_per_batch), publish)
     return total
 
 

@@ -10,9 +10,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from faremill.operators.copies import one_row_per_key, possible_partners
+from faremill.operators.copies import one_row_per_key
 from faremill.operators.ordering import quantile, value_distribution, with_running_total
-from faremill.sources.scratch import BROADCAST_LIMIT, materialize
+from faremill.sources.scratch import materialize
 from faremill.sources.tally import Tally
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import NAN
@@ -48,16 +48,11 @@ def test_quantiles_are_exact(spark, many_blocks):
     assert list(found) == [sorted(values)[math.ceil(len(values) * p / 100) - 1] for p in percents]
 
 
-@pytest.mark.parametrize("broadcast_limit", ["1000000", "0"])
-def test_the_hash_shortcuts_treat_keys_as_grouping_does(spark, configure, broadcast_limit):
-    configure({BROADCAST_LIMIT: broadcast_limit})
+def test_one_row_is_picked_for_null_nan_and_both_zeros(spark):
     keys = [1.0, 2.0, 2.0, None, None, NAN, -NAN, 0.0, -0.0]
-    rows = spark.createDataFrame(pa.table({"id": range(9), "key": keys, "rows": [1] * 9}))
+    rows = spark.createDataFrame(pa.table({"id": range(9), "key": keys}))
     merged = one_row_per_key(rows, ["key"], F.col("id"), rows=F.count("*"))
     assert rows_of(merged.drop("key")) == [(0, 1), (2, 2), (4, 2), (6, 2), (8, 2)]
-    partners = possible_partners(rows, rows.where("id IN (1, 2, 5)"), ["key"])
-    expected = range(9) if broadcast_limit == "0" else (1, 2, 5, 6)
-    assert {row.id for row in partners.collect()} == set(expected)
 
 
 def test_a_tally_of_no_rows_is_zero(spark):
