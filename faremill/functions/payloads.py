@@ -6,7 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from faremill.schemas import FIELD_NAMES, TRIP_SCHEMA
+from faremill.schemas import FIELD_NAMES, TRIP_FIELDS, TRIP_KEY, TRIP_SCHEMA, CellForm
+
+# A decimal field with a spelling of infinity that Spark's parser takes and the format doesn't.
+_DECIMALS = "|".join(field.name for field in TRIP_FIELDS if field.form is CellForm.DECIMAL)
+_FALSE_INFINITY = rf'("(?:{_DECIMALS})"\s*+:\s*+)("?)(?:[+-]?INF|\+Infinity)\2'
 
 
 def encode_trip() -> Column:
@@ -21,7 +25,18 @@ def decode_trip(payload: Column, schema: StructType = TRIP_SCHEMA) -> Column:
     A missing or wrongly typed member nulls its own field; a payload that is no JSON
     object nulls them all.
     """
-    return F.from_json(payload.cast("string"), schema)
+    text = payload.cast("string")
+    is_suspect = text.contains("INF") | text.contains("+Inf")
+    mended = F.when(is_suspect, F.regexp_replace(text, _FALSE_INFINITY, "$1null")).otherwise(text)
+    return F.from_json(mended, schema)
+
+
+def message_key() -> Column:
+    """The bytes that all messages of one trip share, from a row's decoded fields."""
+    # Adding zero turns -0.0 into 0.0.
+    distance = (F.col("trip_distance") + 0.0).alias("trip_distance")
+    values = (distance if name == "trip_distance" else name for name in TRIP_KEY)
+    return F.to_json(F.struct(*values)).cast("binary")
 
 
 def payload_members(payload: Column) -> Column:

@@ -2,6 +2,9 @@
 
 Both read as ``msg_offset`` (unique), ``payload`` and ``kafka_timestamp`` (arrival, UTC).
 Both publish the ``payload`` column of a DataFrame; its other columns travel beside it.
+
+Of a trip's versions, the one with the highest offset counts as the latest. Kafka orders messages
+only within a partition, so they are keyed by trip; other senders to the topic must do the same.
 """
 
 from __future__ import annotations
@@ -10,14 +13,19 @@ import posixpath
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import accumulate
 from urllib.parse import parse_qsl, urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType, StructField, StructType
 
-from faremill.schemas import MESSAGE_SCHEMA
+from faremill.functions.payloads import message_key
+from faremill.operators.trips import with_trip_fields
+from faremill.schemas import CORE_SCHEMA, MESSAGE_SCHEMA
+from faremill.sources.scratch import materialize, scratch_scope
 from faremill.sources.storage import ensure_folder, list_names, new_folder
 
 KAFKA_FORMAT = "kafka"
@@ -31,7 +39,8 @@ _KAFKA_WRITE_OPTIONS = {"kafka.acks": "all", "kafka.retries": "3"}
 # A Kafka partition's number is kept above this many bits of its offsets.
 _PARTITION_SHIFT = 48
 
-# A backlog in a folder is taken in batches of this size, so that a restart loses little work.
+# A backlog is taken in batches of this size, so that a restart loses little work.
+_BATCH_OFFSETS_PER_CORE = 1_000_000
 _BATCH_BYTES_PER_CORE = 256 * 2**20
 
 _OFFSET_DIGITS = 19
@@ -60,7 +69,8 @@ class KafkaTopic:
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream, from its earliest message."""
-        return self._load(spark, spark.readStream)
+        batch_offsets = spark.sparkContext.defaultParallelism * _BATCH_OFFSETS_PER_CORE
+        return self._load(spark, spark.readStream.option("maxOffsetsPerTrigger", batch_offsets))
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Send messages, at least once."""
@@ -90,23 +100,30 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
     )
 
 
+def partition_of(offset: Column | str) -> Column:
+    """The Kafka partition that a ``msg_offset`` belongs to; 0 for a folder topic."""
+    return F.shiftright(offset, _PARTITION_SHIFT)
+
+
 def to_kafka_records(messages: DataFrame) -> DataFrame:
-    """The connector's rows for messages. They have no key, so they spread over all partitions."""
+    """The connector's rows for messages. Those of one trip have the same key."""
     headers = [
         F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
         for name in messages.columns
         if name != "payload"
     ]
     beside = [F.array(*headers).alias("headers")] if headers else []
-    return messages.select(F.col("payload").alias("value"), *beside)
+    records = messages.select("payload", *beside)
+    keyed = with_trip_fields(records, CORE_SCHEMA).withColumn("key", message_key())
+    return keyed.select("key", *records.columns).withColumnRenamed("payload", "value")
 
 
 @dataclass(frozen=True)
 class FolderTopic:
     """A topic kept as Parquet, for archives and for sites without a broker.
 
-    Each delivery appears at once as a subfolder named after its first offset. Offsets rise
-    from one delivery to the next but have gaps. There is one publisher at a time.
+    Each delivery appears at once as a subfolder named after its first offset. Offsets run from 0
+    without gaps. There is one publisher at a time.
 
     ``options`` go to Spark's file source, for example ``maxBytesPerTrigger``. Set
     ``partitions`` to decode a topic of few files in that many tasks, at the cost of a shuffle.
@@ -130,18 +147,22 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, delivery: str | None = None) -> None:
         """Add messages, all or none, under the name ``delivery`` or a random one."""
+        ensure_folder(messages.sparkSession, self.path)
+        with scratch_scope(messages.sparkSession):
+            self.publish_in_order(_with_positions(messages), delivery)
+
+    def publish_in_order(self, messages: DataFrame, delivery: str | None = None) -> None:
+        """Like `publish`, for messages whose ``position`` numbers them from 0 without gaps."""
         spark = messages.sparkSession
-        delivery = delivery or uuid.uuid4().hex
-        segments = list_names(spark, self.path, "[0-9]*-*")
-        first = self._offset_after(spark, segments[-1]) if segments else 0
+        first = self._next_offset(spark)
         stamped = messages.select(
-            (F.monotonically_increasing_id() + first).alias("msg_offset"),
+            (F.col("position").cast("long") + first).alias("msg_offset"),
             _in_utc(F.current_timestamp()).alias("kafka_timestamp"),
             "*",
         )
-        segment = f"{first:0{_OFFSET_DIGITS}d}-{delivery}"
+        segment = f"{first:0{_OFFSET_DIGITS}d}-{delivery or uuid.uuid4().hex}"
         with new_folder(spark, posixpath.join(self.path, segment)) as draft:
-            stamped.write.parquet(draft)
+            stamped.drop("position").write.parquet(draft)
 
     def holds(self, spark: SparkSession, delivery: str) -> bool:
         """Whether messages were published under that name."""
@@ -151,10 +172,28 @@ class FolderTopic:
         messages = reader.options(recursiveFileLookup="true", **self.options).parquet(self.path)
         return messages.repartition(self.partitions, "msg_offset") if self.partitions else messages
 
-    def _offset_after(self, spark: SparkSession, segment: str) -> int:
-        messages = FolderTopic(posixpath.join(self.path, segment)).read(spark)
+    def _next_offset(self, spark: SparkSession) -> int:
+        if not (segments := list_names(spark, self.path, "[0-9]*-*")):
+            return 0
+        # Empty deliveries share their first offset with the one that follows them.
+        first = segments[-1].partition("-")[0]
+        messages = FolderTopic(posixpath.join(self.path, f"{first}-*")).read(spark)
         last = messages.agg(F.max("msg_offset")).first()[0]
-        return (int(segment.partition("-")[0]) if last is None else last) + 1
+        return int(first) if last is None else last + 1
+
+
+def _with_positions(messages: DataFrame) -> DataFrame:
+    """Number rows without gaps and without a shuffle, from one count per task that made them."""
+    ids = {"task": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    saved = materialize(messages.withColumns(ids))
+    tasks = sorted(saved.groupBy("task").agg(F.min("position"), F.count("*")).collect())
+    starts = accumulate((count for *_, count in tasks), initial=0)
+    shifts = {
+        "task": pa.array([task for task, *_ in tasks], pa.int32()),
+        "shift": pa.array([start - first for (_, first, _), start in zip(tasks, starts)], "int64"),
+    }
+    shifted = saved.join(F.broadcast(saved.sparkSession.createDataFrame(pa.table(shifts))), "task")
+    return shifted.select(*messages.columns, (F.col("position") + F.col("shift")).alias("position"))
 
 
 Topic = KafkaTopic | FolderTopic

@@ -12,12 +12,16 @@ from pyspark.sql.datasource import (
     DataSource,
     DataSourceReader,
     DataSourceWriter,
+    SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
 
+from faremill.analytics.topic_health import lost_offset_ranges
 from faremill.sources import topics
-from faremill.sources.topics import FolderTopic, KafkaTopic, open_topic
+from faremill.sources.topics import FolderTopic, KafkaTopic, open_topic, to_kafka_records
+from faremill.streaming.sorting import read_folders, sort_trips
 from tests.compare import rows_of
+from tests.tables import message, refund_of, trip, write_text
 
 
 def payloads(spark, count):
@@ -26,7 +30,27 @@ def payloads(spark, count):
 
 @pytest.fixture
 def kafka(spark, monkeypatch):
-    """A topic whose connector reads its options as two records, and writes to a JSON file."""
+    """A topic whose connector reads its options as two records, and writes to a JSON file.
+
+    As a stream it has a record for each line of that file.
+    """
+    arrival = datetime(2023, 3, 12, 2, 30, 0, 1000, UTC)
+
+    class Lines(SimpleDataSourceStreamReader):
+        def __init__(self, options):
+            assert options["startingOffsets"] == "earliest" and options["maxOffsetsPerTrigger"]
+            self.log = Path(options["log"])
+
+        def initialOffset(self):
+            return {"line": 0}
+
+        def read(self, start):
+            end = {"line": len(self.log.read_bytes().splitlines())}
+            return self.readBetweenOffsets(start, end), end
+
+        def readBetweenOffsets(self, start, end):
+            lines = self.log.read_bytes().splitlines()
+            return iter([(lines[n], 0, n, arrival) for n in range(start["line"], end["line"])])
 
     class Connector(DataSource, DataSourceReader, DataSourceWriter):
         def schema(self):
@@ -35,11 +59,13 @@ def kafka(spark, monkeypatch):
         def reader(self, schema):
             return self
 
+        def simpleStreamReader(self, schema):
+            return Lines(self.options)
+
         def writer(self, schema, overwrite):
             return self
 
         def read(self, partition):
-            arrival = datetime(2023, 3, 12, 2, 30, 0, 1000, UTC)
             for number in (0, 1):
                 yield json.dumps(dict(self.options)).encode(), number, 5, arrival
 
@@ -71,7 +97,26 @@ def test_kafka_is_sent_payloads_with_other_columns_as_headers(spark, kafka, targ
     kafka(log=target).publish(spark.sql("SELECT binary('{}') AS payload, 'a.tsv' AS file_name"))
     options, records = json.loads(Path(target).read_text())
     assert (options["topic"], options["kafka.acks"]) == ("trips", "all")
-    assert records == [{"value": "{}", "headers": [{"key": "file_name", "value": "a.tsv"}]}]
+    headers = [{"key": "file_name", "value": "a.tsv"}]
+    assert records == [{"key": "{}", "value": "{}", "headers": headers}]
+
+
+def test_all_versions_of_a_trip_share_a_kafka_key(tables):
+    respelt = dict(reversed(trip(trip_distance=2.50000001).items()))
+    versions = [trip(), trip(tip_amount=9.0), refund_of(trip()), respelt, trip(do_location_id=4)]
+    messages = tables(trip_messages=[message(*one) for one in enumerate(versions)]).messages()
+    *same, other = (row.key for row in to_kafka_records(messages).collect())
+    assert len(set(same)) == 1 and other not in same
+
+
+def test_a_kafka_stream_feeds_the_three_folders_across_a_restart(spark, kafka, zones, workspace):
+    log, arrivals = Path(workspace.path("log")), [trip(), trip(minutes=0), {}, trip(extra=1.0)]
+    for count in (2, 4):
+        write_text(log, map(json.dumps, arrivals[:count]))
+        sort_trips(kafka(log=str(log)).read_stream(spark), zones, workspace)
+    stored = read_folders(spark, workspace).groupBy("folder")
+    offsets = stored.agg(F.sort_array(F.collect_list("msg_offset")))
+    assert rows_of(offsets) == [("anomalies", [1]), ("clean", [0, 3]), ("joined", [0, 3])]
 
 
 def test_addresses():
@@ -82,13 +127,14 @@ def test_addresses():
         open_topic("kafka://a:1")
 
 
-def test_offsets_rise_from_one_delivery_to_the_next(spark, topic):
-    for number, count in enumerate((20, 0, 30)):
+def test_offsets_run_without_gaps_from_one_delivery_to_the_next(spark, topic):
+    for number, count in enumerate((0, 20, 0, 30)):
         topic.publish(payloads(spark, count), delivery=f"batch-{number}")
     published = topic.read(spark).orderBy("msg_offset").collect()
     assert [int(row.payload) for row in published] == [*range(20), *range(30)]
-    assert len({row.msg_offset for row in published}) == 50
-    assert [name for name in ("batch-1", "batch-3", "1") if topic.holds(spark, name)] == ["batch-1"]
+    assert [row.msg_offset for row in published] == list(range(50))
+    assert lost_offset_ranges(topic.read(spark)).isEmpty()
+    assert [name for name in ("batch-1", "batch-4", "1") if topic.holds(spark, name)] == ["batch-1"]
 
 
 def test_a_failed_delivery_publishes_nothing(spark, topic):

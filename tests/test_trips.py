@@ -144,3 +144,12 @@ def test_a_zone_file_with_other_columns_is_refused(spark, tmp_path):
     path = write_text(tmp_path / "zones.csv", ["LocationID,Zone,Borough,service_zone", "1,a,b,c"])
     with pytest.raises(Exception, match="CSV header does not conform"):
         read_zone_csv(spark, path).collect()
+
+
+def test_only_the_documented_spellings_of_infinity_are_numbers(as_messages):
+    tips = ["Infinity", -INF, "+INF", "-INF", "+Infinity"]
+    payloads = [trip(tip_amount=tip, store_and_fwd_flag='"extra": "-INF"') for tip in tips]
+    payloads.append(json.dumps(payloads[2]).replace('"+INF"', "+INF").encode())
+    decoded = decode_messages(as_messages(payloads)).orderBy("msg_offset").collect()
+    assert [row.tip_amount for row in decoded] == [INF, -INF, None, None, None, None]
+    assert {row.store_and_fwd_flag for row in decoded} == {'"extra": "-INF"'}
