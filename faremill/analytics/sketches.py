@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremill.analytics.revenue import named_borough
@@ -14,27 +14,33 @@ from faremill.schemas import ROUTE
 
 MEASURES = ("fare_amount", "trip_distance", "trip_duration_min", "tip_pct")
 
-_TASKS_PER_CORE = 4
+# A group's sketches are merged in this many lots first, so that no task merges them all.
+_LOTS = 1024
 
 
 def measure_quantiles(
-    trips: DataFrame, per_milles: Sequence[int] = (10, 500, 900, 990, 999), accuracy: int = 10_000
+    trips: DataFrame, per_milles: Sequence[int] = (10, 500, 900, 990, 999), accuracy: int = 20_000
 ) -> DataFrame:
     """Each vendor's quantiles of the finite fares, distances, durations and tip shares.
 
-    An estimate is an observed value whose rank is off by at most one part in ``accuracy``.
+    An estimate is an observed value from a KLL sketch. With 99% confidence, its rank is off by at
+    most three parts in ``accuracy``.
     """
-    shares = [per_mille / 1000 for per_mille in per_milles]
-    summaries = []
-    for name in MEASURES:
-        value = F.when(is_finite(name), F.col(name).cast("double"))
-        estimates = F.percentile_approx(value, shares, accuracy).alias("estimates")
-        summaries.append(F.struct(F.count(value).alias("value_count"), estimates).alias(name))
-    per_vendor = _in_few_tasks(trips).groupBy("vendor_id").agg(*summaries)
-    per_measure = per_vendor.unpivot("vendor_id", None, "measure", "summary")
-    points = F.map_from_arrays(F.lit(list(per_milles)), "summary.estimates")
-    return per_measure.select("*", F.explode(points).alias("per_mille", "estimate")).select(
-        "vendor_id", "measure", "per_mille", "summary.value_count", "estimate"
+    values = trips.select("vendor_id", _lot(), *(F.col(name).cast("double") for name in MEASURES))
+    values = values.unpivot(["vendor_id", "lot"], None, "measure", "value")
+    lots = values.where(is_finite("value")).groupBy("vendor_id", "measure", "lot")
+    lots = lots.agg(
+        F.count("*").alias("value_count"),
+        F.kll_sketch_agg_double("value", accuracy).alias("sketch"),
+    )
+    shares = F.lit([per_mille / 1000 for per_mille in per_milles])
+    estimates = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch", accuracy), shares)
+    merged = lots.groupBy("vendor_id", "measure").agg(
+        F.sum("value_count").alias("value_count"),
+        F.map_from_arrays(F.lit(list(per_milles)), estimates).alias("points"),
+    )
+    return merged.select("*", F.explode("points").alias("per_mille", "estimate")).select(
+        "vendor_id", "measure", "per_mille", "value_count", "estimate"
     )
 
 
@@ -45,12 +51,15 @@ def distinct_routes(trips: DataFrame, precision_bits: int = 14) -> DataFrame:
     The default precision has a standard error of 0.8%.
     """
     daily = (
-        _in_few_tasks(trips.where(F.isnotnull("pickup_ts")))
-        .groupBy(named_borough(), pickup_date())
+        trips.where(F.isnotnull("pickup_ts"))
+        .select("*", _lot())
+        .groupBy(named_borough(), pickup_date(), "lot")
         .agg(
             F.count("*").alias("trip_count"),
             F.hll_sketch_agg(F.xxhash64(*ROUTE), precision_bits).alias("routes"),
         )
+        .groupBy("borough", "pickup_date")
+        .agg(F.sum("trip_count").alias("trip_count"), F.hll_union_agg("routes").alias("routes"))
     )
     starts = F.array("pickup_date", F.trunc("pickup_date", "week"), F.lit(None))
     periods = F.map_from_arrays(F.lit(["day", "week", "all"]), starts)
@@ -66,6 +75,5 @@ def distinct_routes(trips: DataFrame, precision_bits: int = 14) -> DataFrame:
     )
 
 
-def _in_few_tasks(trips: DataFrame) -> DataFrame:
-    """One task merges all of a group's sketches, so their number mustn't grow with the input."""
-    return trips.coalesce(_TASKS_PER_CORE * trips.sparkSession.sparkContext.defaultParallelism)
+def _lot() -> Column:
+    return (F.spark_partition_id() % _LOTS).alias("lot")

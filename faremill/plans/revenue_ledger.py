@@ -5,6 +5,7 @@ from __future__ import annotations
 import posixpath
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,15 +15,19 @@ from faremill.operators.zones import with_zone_names
 from faremill.plans.reports import write_borough_report
 from faremill.schemas import CORE_SCHEMA
 from faremill.sources.scratch import lookup_table, materialize
-from faremill.sources.storage import list_names, new_folder
+from faremill.sources.storage import exists, list_names, new_folder
+from faremill.sources.topics import partition_of
+
+_RANGES = pa.schema({"first": pa.int64(), "last": pa.int64()})
 
 
 @dataclass(frozen=True)
 class RevenueLedger:
     """Unrounded totals per borough below ``path``: one entry for the history, one per update.
 
-    An update also records the offsets that it counted, 64 to a bit mask, and appears together
-    with them or not at all. Updates may therefore repeat, overlap and come in any order.
+    An update also records the offsets that it handled, and appears together with them or not at
+    all. Updates may therefore repeat, overlap and come in any order. Offsets without gaps are kept
+    as ranges, which later updates push into their scan; the others are kept 64 to a bit mask.
     """
 
     spark: SparkSession
@@ -35,30 +40,66 @@ class RevenueLedger:
 
     def add_messages(self, messages: DataFrame, zones: DataFrame) -> None:
         """Add the normal trips among ``messages`` that no earlier update has counted."""
-        updates = len(list_names(self.spark, self.path, "update-*"))
-        if updates:
-            messages = self._not_yet_counted(messages)
-        trips = with_zone_names(normal_trips(messages, schema=CORE_SCHEMA), zones, ends=["pu"])
-        trips = materialize(
-            trips.select("msg_offset", "pu_borough", "total_amount", "fare_amount", "tip_amount")
-        )
-        offsets = trips.groupBy(_offset_word()).agg(F.bit_or(_offset_bit()).alias("counted"))
+        updates = len(self._updates())
+        fresh = materialize(self.unhandled(messages))
+        trips = with_zone_names(normal_trips(fresh, schema=CORE_SCHEMA), zones, ends=["pu"])
+        ranges = _merged([*self._ranges(), *_gapless_ranges(fresh)])
+        scattered = _outside(fresh, ranges).groupBy(_offset_word())
+        tables = {
+            "totals": revenue_totals(trips),
+            "offsets": scattered.agg(F.bit_or(_offset_bit()).alias("counted")),
+            "ranges": self.spark.createDataFrame(
+                pa.Table.from_pylist([dict(zip(_RANGES.names, ends)) for ends in ranges], _RANGES)
+            ),
+        }
         with new_folder(self.spark, posixpath.join(self.path, f"update-{updates:09d}")) as entry:
-            revenue_totals(trips).write.parquet(posixpath.join(entry, "totals"))
-            offsets.write.parquet(posixpath.join(entry, "offsets"))
+            for name, rows in tables.items():
+                rows.write.parquet(posixpath.join(entry, name))
+
+    def unhandled(self, messages: DataFrame) -> DataFrame:
+        """The messages that no update has seen."""
+        if not self._updates():
+            return messages
+        offsets = self.spark.read.parquet(posixpath.join(self.path, "update-*", "offsets"))
+        counted = lookup_table(offsets.groupBy("word").agg(F.bit_or("counted").alias("counted")))
+        marked = _outside(messages, self._ranges()).select("*", _offset_word())
+        is_new = F.zeroifnull("counted").bitwiseAND(_offset_bit()) == 0
+        return marked.join(counted, "word", "left").where(is_new).select(*messages.columns)
 
     def write_report(self, target: str) -> DataFrame:
         """Write the revenue report over all entries as CSV; return its rows."""
         totals = self.spark.read.parquet(posixpath.join(self.path, "{history,update-*}", "totals"))
         return write_borough_report(revenue_report(add_up_totals(totals)), "total_revenue", target)
 
-    def _not_yet_counted(self, messages: DataFrame) -> DataFrame:
-        offsets = self.spark.read.parquet(posixpath.join(self.path, "update-*", "offsets"))
-        messages = messages.select("*", _offset_word())
-        relevant = offsets.where(F.col("word") >= messages.agg(F.min("word")).scalar())
-        counted = relevant.groupBy("word").agg(F.bit_or("counted").alias("counted"))
-        marked = messages.join(lookup_table(counted), "word", "left")
-        return marked.where(F.zeroifnull("counted").bitwiseAND(_offset_bit()) == 0)
+    def _updates(self) -> list[str]:
+        return list_names(self.spark, self.path, "update-*")
+
+    def _ranges(self) -> list[tuple[int, int]]:
+        """The ranges handled so far. Each update holds all of them, as a rule one per partition."""
+        paths = [posixpath.join(self.path, name, "ranges") for name in self._updates()[-1:]]
+        if not paths or not exists(self.spark, paths[0]):
+            return []
+        return [tuple(row) for row in self.spark.read.parquet(*paths).collect()]
+
+
+def _gapless_ranges(messages: DataFrame) -> list[tuple[int, int]]:
+    """The first and last offset of each topic partition of which no message is missing between."""
+    ends = F.min("msg_offset"), F.max("msg_offset")
+    spans = messages.groupBy(partition_of("msg_offset")).agg(*ends, F.count("*")).collect()
+    return [(first, last) for _, first, last, count in spans if count == last - first + 1]
+
+
+def _merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    merged = []
+    for first, last in sorted(ranges):
+        joins_previous = merged and merged[-1][1] + 1 == first
+        merged.append((merged.pop()[0] if joins_previous else first, last))
+    return merged
+
+
+def _outside(messages: DataFrame, ranges: list[tuple[int, int]]) -> DataFrame:
+    tests = (f"(msg_offset < {first}L OR msg_offset > {last}L)" for first, last in ranges)
+    return messages.where(" AND ".join(["true", *tests]))
 
 
 def _offset_word() -> Column:

@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faremill.analytics.refunds import CHARGE_KEY, as_charged, is_refund
 from faremill.functions.times import arrival_date, seconds_between
 from faremill.operators.trips import flag_trips
 from faremill.schemas import CORE_SCHEMA
-from faremill.sources.scratch import lookup_table, scratch_scope
-from faremill.sources.storage import list_names
-from faremill.sources.tally import Tally
+from faremill.sources.scratch import lookup_table, materialize, scratch_scope
+from faremill.sources.storage import exists
 from faremill.streaming.batches import append_batch
 from faremill.streaming.workspace import Workspace
 
@@ -21,64 +20,70 @@ REFUND_MATCHES = "refund_matches"
 CHARGES = "charges"
 
 _DAY_SECONDS = 24 * 3600
+_FILING = ("is_refund", "arrival_date")
+_PLACE = "is_refund=%s/arrival_date=%s"
+
+# Pickup hours are hashed to this many codes, which bounds the list that a scan is given.
+_HOUR_CODES = 1024
 
 
 def match_refunds(messages: DataFrame, workspace: Workspace) -> None:
     """Stream to ``refund_matches`` each refund with each equal normal trip within 24 hours of it.
 
     Arrival times needn't rise with the offset, so a stream-to-stream join would have to drop
-    late messages or keep every trip in its state. Instead, each batch is filed in ``charges``
-    by arrival date and joined with the neighbouring dates only. Dates for which no more
-    messages are expected may be cleared from there.
+    late messages or keep every trip in its state. Instead, each batch is filed in ``charges``,
+    refunds and trips apart and by arrival date. Its refunds are then joined with the filed trips,
+    and its trips with the earlier refunds, of the neighbouring dates and the same pickup hours.
+    Dates for which no more messages are expected may be cleared from there.
     """
     flagged = flag_trips(messages, schema=CORE_SCHEMA)
     charges = as_charged(flagged.where(~F.col("is_anomaly") | is_refund()), is_refund())
+    hour = F.pmod(F.hash(F.substring_index("pickup_datetime", ":", 1)), F.lit(_HOUR_CODES))
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("*", arrival_date(), F.lit(batch_id).cast("long").alias("batch_id"))
-        nearby = _file_and_read_nearby(batch, workspace.path(CHARGES))
+        batch = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         with scratch_scope(batch.sparkSession):
-            append_batch(_new_pairs(nearby, batch_id), workspace.path(REFUND_MATCHES), batch_id)
-
+            batch, folder = materialize(batch), workspace.path(CHARGES)
+            filed = batch.hint("rebalance", *_FILING).write.partitionBy(*_FILING)
+            filed.mode("append").parquet(folder)
+            refunds, trips = batch.where("is_refund"), batch.where(~F.col("is_refund"))
+            earlier_refunds = possible_partners(trips, folder).where(F.col("batch_id") < batch_id)
+            pairs = _pairs(refunds, possible_partners(refunds, folder))
+            pairs = pairs.union(_pairs(earlier_refunds, trips))
+            append_batch(pairs, workspace.path(REFUND_MATCHES), batch_id)
+
+    charges = charges.select("*", arrival_date(), hour.alias("hour_code"))
     workspace.for_each_batch(REFUND_MATCHES, charges, match)
 
 
-def _file_and_read_nearby(batch: DataFrame, folder: str) -> DataFrame:
-    """File a batch; return all charges within a day of its own."""
-    spark = batch.sparkSession
-    nearby = F.flatten(F.transform(F.collect_set("arrival_date"), _within_reach))
-    tally = Tally(nearby=nearby.cast("array<string>"))
-    filed = tally.watch(batch.hint("rebalance", "arrival_date"))
-    filed.write.partitionBy("arrival_date").mode("append").parquet(folder)
-    wanted = {f"arrival_date={day}" for day in tally["nearby"]}
-    paths = [posixpath.join(folder, name) for name in list_names(spark, folder) if name in wanted]
-    return spark.read.schema(batch.schema).option("basePath", folder).parquet(*paths)
-
-
-def _within_reach(day: Column) -> Column:
-    return F.array(day - 1, day, day + 1)
+def possible_partners(charges: DataFrame, folder: str) -> DataFrame:
+    """The filed charges of the other kind that are near enough to pair with one of ``charges``.
 
-
-def _new_pairs(charges: DataFrame, batch_id: int) -> DataFrame:
-    """The pairs whose later half came with this batch, once each even if it was filed twice."""
-    refunds = charges.where("is_refund").select(
+    Other dates are not listed, and the scan skips row groups that hold only other pickup hours.
+    """
+    spark, day = charges.sparkSession, F.col("arrival_date")
+    near = charges.withColumn("day", F.explode(F.array(day - 1, day, day + 1)))
+    place = F.format_string(_PLACE, ~F.col("is_refund"), F.col("day").cast("string"))
+    places, hours = near.agg(F.collect_set(place), F.collect_set("hour_code")).first()
+    paths = [path for name in places if exists(spark, path := posixpath.join(folder, name))]
+    if not paths:
+        return charges.limit(0)
+    filed = spark.read.schema(charges.schema).option("basePath", folder).parquet(*paths)
+    return filed.where(f"hour_code IN ({', '.join(map(str, hours))})")
+
+
+def _pairs(refunds: DataFrame, trips: DataFrame) -> DataFrame:
+    """Each matching pair once, even if a replayed batch has filed a charge twice."""
+    refunds = refunds.select(
         *CHARGE_KEY,
-        F.explode(_within_reach(F.col("arrival_date"))).alias("arrival_date"),
         F.col("msg_offset").alias("refund_offset"),
         F.col("kafka_timestamp").alias("refund_arrival"),
-        F.col("batch_id").alias("refund_batch"),
     )
+    refunds, key = lookup_table(refunds.distinct()), list(CHARGE_KEY)
+    trips = trips.select(*key, F.col("msg_offset").alias("original_offset"), "kafka_timestamp")
+    # The copies of a much-resent trip are dealt out first, so that all tasks share their pairs.
+    tasks = trips.sparkSession.sparkContext.defaultParallelism
+    refunded = trips.join(refunds, key, "semi").repartition(tasks, "original_offset").distinct()
     delay = seconds_between(F.col("kafka_timestamp"), F.col("refund_arrival"))
-    return (
-        charges.where(~F.col("is_refund"))
-        .join(lookup_table(refunds), [*CHARGE_KEY, "arrival_date"])
-        .where(F.greatest("batch_id", "refund_batch") == batch_id)
-        .where(F.abs(delay) <= _DAY_SECONDS)
-        .select(
-            "refund_offset",
-            F.col("msg_offset").alias("original_offset"),
-            "total_amount",
-            delay.alias("delay_s"),
-        )
-        .distinct()
-    )
+    pairs = refunded.join(refunds, key).where(F.abs(delay) <= _DAY_SECONDS)
+    return pairs.select("refund_offset", "original_offset", "total_amount", delay.alias("delay_s"))
