@@ -10,14 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faremill.functions.rules import AnomalyLimits
 from faremill.plans import backfill as backfills
-from faremill.plans import compaction, end_to_end, reports, restatement
+from faremill.plans import compaction, end_to_end, reports, restatement, versions
 from faremill.plans import ingest as ingests
+from faremill.plans.ordered_ingest import ingest_in_order
+from faremill.plans.recovery import recover_messages
+from faremill.plans.repartitioning import partition_by_trip
 from faremill.plans.revenue_ledger import RevenueLedger
 from faremill.queries.catalog import named_queries
 from faremill.sources.stores import read_anomalies, read_trips
+from faremill.sources.topics import FolderTopic
 from faremill.sources.trip_files import lay_out_numbered, number_lines, read_text
 from faremill.sources.zones import read_zone_csv
-from faremill.streaming import monitors, oddities, refunds, resends, sorting
+from faremill.streaming import backlog, monitors, oddities, refunds, resends, sorting
 from faremill.streaming.ingest import ingest_arriving_files
 from faremill.streaming.workspace import Workspace
 
@@ -29,6 +33,11 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     ingests.ingest_files(spark, args.files, args.topic)
 
 
+def ingest_ordered(spark: SparkSession, args: Namespace) -> None:
+    """Append trip files to a folder topic in line order, reporting progress."""
+    ingest_in_order(_numbered_lines(spark, args), FolderTopic(args.topic), args.progress)
+
+
 def resume(spark: SparkSession, args: Namespace) -> None:
     """Publish only those good lines that the topic doesn't hold yet."""
     ingests.resume_ingest(_numbered_lines(spark, args), args.topic.read(spark), args.topic)
@@ -44,6 +53,16 @@ def republish(spark: SparkSession, args: Namespace) -> None:
     ingests.republish(read_trips(spark, args.source), args.topic)
 
 
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Publish the dropped messages that were only misspelt, in proper form, to a second topic."""
+    recover_messages(args.topic.read(spark), args.publish_to, args.target)
+
+
+def partition_topic(spark: SparkSession, args: Namespace) -> None:
+    """Copy the topic onto several partitions that keep each trip's messages together."""
+    partition_by_trip(args.topic.read(spark), args.target, args.partitions)
+
+
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Publish each trip file that appears in a folder."""
     ingest_arriving_files(spark, args.inbox, args.topic, _workspace(args))
@@ -55,6 +74,12 @@ def sort(spark: SparkSession, args: Namespace) -> None:
     sorting.sort_trips(messages, zones, _workspace(args), _limits(args), args.by_date)
 
 
+def catch_up(spark: SparkSession, args: Namespace) -> None:
+    """Sort a folder topic's backlog in batches of limited size, and log each."""
+    zones, workspace = read_zone_csv(spark, args.zones), Workspace(args.base, trigger_seconds=None)
+    backlog.work_off_backlog(FolderTopic(args.topic), zones, workspace, args.offsets, args.batches)
+
+
 def keep_dead_letters(spark: SparkSession, args: Namespace) -> None:
     """Stream the messages that cleaning drops into a folder."""
     sorting.keep_dead_letters(args.topic.read_stream(spark), _workspace(args))
@@ -174,6 +199,12 @@ def reclassify(spark: SparkSession, args: Namespace) -> None:
     restatement.reclassify(*stored, read_zone_csv(spark, args.zones), _limits(args), *targets)
 
 
+def version_history(spark: SparkSession, args: Namespace) -> None:
+    """Write every version of every stored or arriving trip, with what changed."""
+    stored = read_trips(spark, args.source), read_anomalies(spark, args.anomalies)
+    versions.write_version_history(*stored, args.topic.read(spark), args.target)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of tables."""
     result = named_queries()[args.name](spark, args.data_dir)

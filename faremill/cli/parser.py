@@ -19,11 +19,15 @@ def build_parser() -> ArgumentParser:
     """The parser. The ``job`` of its result takes a session and that result."""
     arguments = {
         commands.ingest: (_files, _topic),
+        commands.ingest_ordered: (_files, _folder_topic, _progress),
         commands.resume: (_files, _topic),
         commands.quarantine: (_files, _target),
         commands.republish: (_source, _topic),
+        commands.recover: (_topic, _second_topic, _target),
+        commands.partition_topic: (_topic, _target, _partitions),
         commands.watch: (_inbox, _stream),
         commands.sort: (_stream, _zones, _limits, _by_date),
+        commands.catch_up: (_folder_topic, _base, _zones, _batch_limits),
         commands.keep_dead_letters: (_stream,),
         commands.keep_unusual: (_source, _stream),
         commands.drop_resends: (_stream,),
@@ -45,6 +49,7 @@ def build_parser() -> ArgumentParser:
         commands.upsert: (_source, _target, _topic, _zones),
         commands.refresh_zones: (_source, _target, _zones),
         commands.reclassify: (_source, _anomalies, _target, _zones, _limits),
+        commands.version_history: (_source, _anomalies, _topic, _target),
         commands.query: (_query,),
     }
     parser = ArgumentParser(prog="faremill", description="Jobs on cab trip records.")
@@ -96,6 +101,27 @@ def _topic(command: ArgumentParser) -> None:
     )
 
 
+def _folder_topic(command: ArgumentParser) -> None:
+    command.add_argument("--topic", required=True, help="the folder of the topic")
+
+
+def _second_topic(command: ArgumentParser) -> None:
+    command.add_argument("--publish-to", required=True, type=open_topic, help="another topic")
+
+
+def _progress(command: ArgumentParser) -> None:
+    command.add_argument("--progress", required=True, help="the folder of all runs' counts")
+
+
+def _partitions(command: ArgumentParser) -> None:
+    command.add_argument("--partitions", type=int, default=8, help="default: %(default)s")
+
+
+def _batch_limits(command: ArgumentParser) -> None:
+    command.add_argument("--offsets", type=int, required=True, help="the offsets per batch")
+    command.add_argument("--batches", type=int, help="stop after this many batches")
+
+
 def _base(command: ArgumentParser) -> None:
     command.add_argument("--base", required=True, help="the folder for outputs and checkpoints")
 

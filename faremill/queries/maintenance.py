@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from faremill.functions.rules import AnomalyLimits
 from faremill.plans import restatement
 from faremill.plans.backfill import backfill_totals, backfill_trips
+from faremill.plans.versions import write_version_history
+from faremill.schemas import FIELD_NAMES
 from faremill.sources.data_folder import DataFolder
 from faremill.sources.scratch import scratch_path
 
@@ -54,3 +56,10 @@ def reclassify_with_new_limits(
     data = DataFolder(spark, data_dir)
     targets = scratch_path(spark, "trips"), scratch_path(spark, "anomalies")
     return restatement.reclassify(data.trips(), data.anomalies(), data.zones(), limits, *targets)
+
+
+def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of every trip; return when each held and which fields it changed."""
+    data, target = DataFolder(spark, data_dir), scratch_path(spark, "versions")
+    history = write_version_history(data.trips(), data.anomalies(), data.messages(), target)
+    return history.drop(*(name for name in FIELD_NAMES if name != "total_amount"))

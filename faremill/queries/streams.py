@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faremill.operators.trips import flag_trips, keep_anomalous, normal_trips
 from faremill.operators.zones import with_zone_names
 from faremill.sources.data_folder import DataFolder
 from faremill.sources.scratch import scratch_path
 from faremill.sources.snapshots import SnapshotTable
-from faremill.streaming import monitors, oddities, refunds, resends, sorting
+from faremill.streaming import backlog, monitors, oddities, refunds, resends, sorting
 from faremill.streaming.batches import read_batches
 from faremill.streaming.workspace import Workspace
 
@@ -89,6 +90,17 @@ def stream_vendor_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame
     return SnapshotTable(spark, workspace.path(monitors.FEED_SESSIONS)).read()
 
 
+def stream_backlog_catch_up(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
+    """The log of working off the whole topic in equal ranges of offsets, with a restart between."""
+    data = DataFolder(spark, data_dir)
+    workspace = Workspace(scratch_path(spark, "stream"), trigger_seconds=None)
+    (span,) = data.messages().agg(F.max("msg_offset") - F.min("msg_offset")).first()
+    width = (span or 0) // batches + 1
+    for stop_after in (batches // 2, None):
+        backlog.work_off_backlog(data.topic(), data.zones(), workspace, width, stop_after)
+    return backlog.read_backlog_log(spark, workspace)
+
+
 def _catch_up(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Workspace]:
     workspace = Workspace(scratch_path(spark, "stream"), trigger_seconds=None)
     return DataFolder(spark, data_dir).topic().read_stream(spark), workspace

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faremill.analytics import routes, topic_health
-from faremill.operators.trips import decode_messages, normal_trips
+from faremill.analytics import drift, routes, topic_health
+from faremill.operators.trips import decode_messages, flag_trips, normal_trips
+from faremill.plans.recovery import recover_messages
+from faremill.plans.repartitioning import partition_by_trip, trip_sequences
 from faremill.schemas import CORE_SCHEMA
 from faremill.sources.data_folder import DataFolder
+from faremill.sources.scratch import scratch_path
 from faremill.sources.topics import FolderTopic
 
 
@@ -41,3 +44,22 @@ def approx_busiest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The routes that carry a notable share of the topic's normal trips."""
     messages = DataFolder(spark, data_dir).messages()
     return routes.busiest_routes(normal_trips(messages, schema=CORE_SCHEMA))
+
+
+def measure_drift_by_vendor_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each vendor's daily arrivals are distributed unlike its stored history."""
+    data = DataFolder(spark, data_dir)
+    arrivals = flag_trips(data.messages(), schema=CORE_SCHEMA)
+    return drift.measure_drift(data.trips_and_anomalies(), arrivals)
+
+
+def partition_topic_by_trip(spark: SparkSession, data_dir: str, partitions: int = 8) -> DataFrame:
+    """Copy the topic onto several partitions that keep each trip's messages together."""
+    messages = DataFolder(spark, data_dir).messages()
+    return trip_sequences(partition_by_trip(messages, scratch_path(spark, "topic"), partitions))
+
+
+def recover_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish again the dropped messages that were only misspelt; return what each became."""
+    topic, leftovers = FolderTopic(scratch_path(spark, "topic")), scratch_path(spark, "leftovers")
+    return recover_messages(DataFolder(spark, data_dir).messages(), topic, leftovers)

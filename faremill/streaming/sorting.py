@@ -22,7 +22,11 @@ def sorted_trips(
     messages: DataFrame, zones: DataFrame, limits: AnomalyLimits = DEFAULT_LIMITS
 ) -> dict[str, DataFrame]:
     """The rows of each folder. Incomplete messages are in none."""
-    flagged = flag_trips(messages, limits)
+    return folder_rows(flag_trips(messages, limits), zones)
+
+
+def folder_rows(flagged: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
+    """The same for trips that are already flagged."""
     clean = keep_normal(flagged)
     return {CLEAN: clean, JOINED: with_zone_names(clean, zones), ANOMALIES: keep_anomalous(flagged)}
 

@@ -71,6 +71,11 @@ def test_ledger_commands(site, target):
     [
         ("ingest @/files --topic {out}", "*", 4),
         ("resume @/files --topic @/topic", "{site}/topic/*", 4),
+        ("ingest-ordered @/files --topic {out}/topic --progress {out}/counts", "topic/*", 4),
+        ("recover --topic @/topic --publish-to {out}/topic --to {out}/left", "left", 0),
+        ("partition-topic --topic @/topic --to {out} --partitions 2", "", 4),
+        ("catch-up --topic @/topic --base {out} {zones} --offsets 3 --batches 1", "clean", 3),
+        ("version-history @/joined @/anomalies --topic @/topic --to {out}", "", 6),
         ("quarantine @/files --to {out}", "", 1),
         ("republish @/anomalies --topic {out}", "*", 1),
         ("watch @/files --topic {out}/topic --base {out} --once", "topic/*", 4),

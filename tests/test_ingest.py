@@ -4,24 +4,27 @@ from __future__ import annotations
 
 import gzip
 import json
+import zlib
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import LongType, StringType
 
 from faremill.operators.lines import parse_lines
 from faremill.operators.trips import with_trip_fields
 from faremill.plans.ingest import IngestCounts, ingest_files, quarantine_lines, resume_ingest
+from faremill.plans.ordered_ingest import ingest_in_order
 from faremill.queries.ingest import publish_anomalies_as_messages
 from faremill.queries.sql import expand_sql, load_sql
 from faremill.schemas import FIELD_NAMES, PUBLISHED_SCHEMA
-from faremill.sources.trip_files import lay_out_numbered, lay_out_text, number_lines, read_text
+from faremill.sources.trip_files import lay_out_numbered, number_lines, read_text, read_trip_files
 from faremill.streaming.ingest import INGEST, ingest_arriving_files, published_totals
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.reading import bytes_read_by
 from tests.restarts import forget_last_commit
-from tests.tables import HEADER, line, trip, write_text
+from tests.tables import HEADER, file_lines, line, trip, write_text
 
 
 @pytest.fixture
@@ -55,12 +58,39 @@ def test_files_may_be_split_differently_once_their_headers_are_found(spark, tmp_
     write_text(tmp_path / "a.tsv", [HEADER] + [line()] * 300)
     write_text(tmp_path / "b.tsv", [f"cab\t{HEADER}"] + [f"x\t{line()}", HEADER] * 100)
     configure({"spark.sql.files.maxPartitionBytes": "5000"})
-    files = lay_out_text(read_text(spark, str(tmp_path)))
+    files = read_trip_files(spark, str(tmp_path))
     configure({"spark.sql.files.maxPartitionBytes": "3000"})
     statuses = parse_lines(files.lines).groupBy("status").count()
     assert rows_of(statuses) == [("accepted", 400), ("rejected", 100 + files.header_count)]
 
 
+def test_the_text_of_a_file_in_many_splits_is_read_once(spark, tmp_path, configure):
+    path = write_text(tmp_path / "one big file, 100%.tsv", [HEADER] + [line()] * 100_000)
+    configure({"spark.sql.files.maxPartitionBytes": "3m"})
+    read = bytes_read_by(spark, lambda: read_trip_files(spark, path).lines.count())
+    assert 1 <= read / Path(path).stat().st_size < 1.1
+
+
+def test_headers_are_found_in_files_that_only_spark_can_unpack(spark, tmp_path, topic):
+    (tmp_path / "a.deflate").write_bytes(zlib.compress(f"cab\t{HEADER}\nx\t{line()}\nbad".encode()))
+    assert ingest_files(spark, str(tmp_path / "a.deflate"), topic) == IngestCounts(1, 1)
+
+
+def test_a_byte_order_mark_is_part_of_the_first_header_name(spark, tmp_path, topic):
+    path = write_text(tmp_path / "a.tsv", ["\ufeff" + HEADER, line(), line()])
+    assert ingest_files(spark, path, topic) == IngestCounts(sent=0, skipped=2)
+
+
+def test_ordered_runs_continue_offsets_and_skipped_counts(spark, tables, topic, target):
+    first = file_lines("b", [HEADER, line(), "bad"]) + file_lines("a", [HEADER, "bad", "", line()])
+    for lines in (first, file_lines("c", [HEADER, line()])):
+        ingest_in_order(tables(trip_file_lines=lines).file_lines(), topic, target, lines_per_part=3)
+    beside = {"file_name": StringType(), "line_position": LongType(), "skipped_before": LongType()}
+    published = topic.read(spark, **beside).select("msg_offset", *beside)
+    assert rows_of(published) == [(0, "a", 4, 1), (1, "b", 2, 1), (2, "c", 2, 2)]
+    assert rows_of(spark.read.parquet(target)) == [(0, 1), (1, 0), (2, 1)]
+
+
 def test_quarantined_lines_keep_their_number_and_text(spark, tmp_path, target, configure):
     bad = {3: f' "{line(extra=" 7d ")}"\r', 150: "1\t2/13/2023 7:05", 299: HEADER}
     path = write_text(tmp_path / "a.tsv", [HEADER] + [bad.get(n, line()) for n in range(2, 301)])
@@ -99,7 +129,8 @@ def test_a_watched_file_is_published_once_across_restarts(spark, tmp_path, topic
     write_text(inbox / "a.tsv", [HEADER, line(), line(), "bad"])
     assert run() == IngestCounts(sent=2, skipped=1)
     forget_last_commit(workspace, INGEST)
-    write_text(inbox / "b.tsv", [f"cab\t{HEADER}", f"x\t{line(vendor_id=2, passenger_count=2.9)}"])
+    moved_on = [f"cab\t{HEADER}", f"x\t{line(vendor_id=2, passenger_count=2.9)}"]
+    write_text(inbox / "{week} [7]" / "b.tsv", moved_on)
     assert run() == IngestCounts(sent=1)
     assert run() == IngestCounts()
 

@@ -9,14 +9,17 @@ import pytest
 from faremill.analytics.anomalies import review_queue
 from faremill.analytics.audits import total_mismatches
 from faremill.analytics.revenue import revenue_per_borough, trips_per_borough
+from faremill.analytics.sketches import distinct_routes, measure_quantiles
 from faremill.analytics.topic_health import funnel_by_day, lost_offset_ranges
 from faremill.models.oddity import learn_usual_trips, score_trips
 from faremill.operators.lines import parse_lines
 from faremill.operators.trips import normal_trips
+from faremill.plans.restatement import dedupe_trips, upsert_trips
+from faremill.plans.revenue_ledger import RevenueLedger
 from faremill.queries.catalog import named_queries
 from faremill.queries.sql import load_sql
 from faremill.sources.scratch import BROADCAST_LIMIT
-from faremill.sources.topics import FolderTopic
+from faremill.sources.spreading import PARSING_TASKS
 from faremill.streaming.sorting import JOINED, sorted_trips
 from tests.compare import assert_matches_sql
 
@@ -40,8 +43,8 @@ def plan_of(capsys):
 
 
 @pytest.fixture
-def messages(spark, sample):
-    return FolderTopic(sample.path("trip_messages")).read(spark)
+def messages(sample):
+    return sample.messages()
 
 
 def test_each_folder_decodes_once_without_a_shuffle_or_python(messages, sample, plan_of):
@@ -52,6 +55,41 @@ def test_each_folder_decodes_once_without_a_shuffle_or_python(messages, sample,
         assert not re.search(r"\bExchange|Python", plan)
 
 
+def test_parsing_is_spread_only_on_request(sample, plan_of, configure):
+    configure({PARSING_TASKS: "5"})
+    plan = plan_of(normal_trips(sample.messages()), "simple")
+    assert re.findall(r"\bExchange \w+\(msg_offset\S+ (\d+)", plan) == ["5"]
+
+
+def test_reading_a_restatement_does_not_aggregate_again(odd, plan_of, tmp_path):
+    for result in [
+        dedupe_trips(odd.trips(), str(tmp_path / "distinct")),
+        upsert_trips(odd.trips(), odd.messages(), odd.zones(), str(tmp_path / "merged")),
+    ]:
+        assert not re.search("Aggregate|Exchange", plan_of(result))
+
+
+def test_sketches_scan_at_full_width(sample, plan_of):
+    for estimate in (measure_quantiles, distinct_routes):
+        assert "Coalesce" not in plan_of(estimate(sample.trips()))
+
+
+def test_oddity_scores_never_shuffle_on_a_key_with_few_values(messages, odd, plan_of, configure):
+    configure(NOTHING_IS_SMALL)
+    plan = plan_of(score_trips(normal_trips(messages), learn_usual_trips(odd.trips())), "simple")
+    assert (plan.count("SortMergeJoin"), plan.count("BroadcastHashJoin")) == (4, 3)
+
+
+def test_a_ledger_pushes_what_it_has_handled_into_the_scan(spark, odd, topic, target, plan_of):
+    ledger = RevenueLedger(spark, target)
+    for _ in range(2):
+        topic.publish(odd.messages().select("payload").limit(50))
+        ledger.add_messages(topic.read(spark), odd.zones())
+    unhandled = ledger.unhandled(topic.read(spark))
+    assert re.search(r"PushedFilters: .*GreaterThan\(msg_offset,99\)", plan_of(unhandled))
+    assert unhandled.isEmpty()
+
+
 def test_reports_read_only_the_columns_that_they_need(sample, plan_of):
     def columns_read(report):
         return re.findall(r"(\w+):", re.search(r"ReadSchema: (.*)", plan_of(report))[1])
@@ -100,6 +138,8 @@ def test_a_lookup_beyond_the_limit_is_not_broadcast(messages, sample, plan_of, c
         "peak_concurrent_trips",
         "stream_joined_trips",
         "stream_refund_matches",
+        "trip_version_history",
+        "measure_drift_by_vendor_day",
     ],
 )
 def test_results_are_the_same_on_the_paths_of_large_input(spark, odd_dir, configure, name):

@@ -18,10 +18,11 @@ from faremill.queries.streams import stream_drop_resent_trips
 from faremill.schemas import FIELD_NAMES
 from faremill.sources.snapshots import SnapshotTable
 from faremill.sources.stores import read_trips
-from faremill.streaming import monitors, refunds, resends, sorting
+from faremill.streaming import backlog, monitors, refunds, resends, sorting
 from faremill.streaming.batches import read_batches
 from faremill.streaming.workspace import Workspace
 from tests.compare import assert_matches_sql, rows_of, run_sql
+from tests.reading import bytes_read_by
 from tests.restarts import forget_last_commit
 from tests.tables import NOON, message, refund_of, stored, trip, write_table
 
@@ -95,6 +96,32 @@ def test_refunds_reach_exactly_24_hours_on_any_date(spark, topic, workspace):
     assert rows_of(pairs) == [(3, 1, 15.75, 86400)]
 
 
+def test_a_late_refund_reads_little_of_the_filed_trips(spark, topic, workspace):
+    def match(name, *messages):
+        deliver(topic, name, *messages)
+        refunds.match_refunds(topic.read_stream(spark), workspace)
+
+    earlier = NOON - timedelta(hours=3)
+    match("a", *(message(n, trip(earlier, trip_distance=n / 1000)) for n in range(2, 90_000)))
+    match("b", message(1, trip()))
+    filed = sum(path.stat().st_size for path in Path(workspace.base).glob("charges/*/*/*.parquet"))
+    assert bytes_read_by(spark, lambda: match("c", message(0, refund_of(trip())))) < filed / 2
+    pairs = read_batches(spark, workspace.path(refunds.REFUND_MATCHES))
+    assert rows_of(pairs) == [(0, 1, 15.75, 0)]
+
+
+def test_a_backlog_is_logged_and_stored_once_despite_a_crash(spark, zones, topic, workspace):
+    payloads = {5: trip(), 14: None, 15: trip(minutes=0), 95: trip(), 96: trip()}
+    deliver(topic, "a", *(message(*numbered) for numbered in payloads.items()))
+    batches = [(1, 5, 14, 2, 1, 0, 1, 82), (2, 15, 15, 1, 0, 1, 0, 81), (3, 95, 96, 2, 2, 0, 0, 0)]
+    for stop_after in (1, None):
+        backlog.work_off_backlog(topic, zones, workspace, 10, stop_after)
+        assert rows_of(backlog.read_backlog_log(spark, workspace)) == batches[:stop_after]
+        forget_last_commit(workspace, backlog.BACKLOG_LOG)
+    counts = sorting.read_folders(spark, workspace).groupBy("folder").count()
+    assert rows_of(counts) == [("anomalies", 1), ("clean", 3), ("joined", 3)]
+
+
 def test_resends_are_recognised_across_restarts(spark, odd_dir, workspace, interrupted):
     output = resends.DISTINCT_TRIPS
     interrupted(lambda messages: resends.drop_resent_trips(messages, workspace), output)
