@@ -33,9 +33,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not _are_stars(links := materialize(_contract(links))):
         parents = links.groupBy("node").agg(F.min("parent")).toDF("parent", "grandparent")
         moved = links.join(lookup_table(parents), "parent", "left")
+        moved = moved.select("node", F.coalesce("grandparent", "parent").alias("parent"))
         # Contracting before the shuffle leaves a hub one link per task instead of all its links.
-        moved = _contract(moved.select("node", F.coalesce("grandparent", "parent")))
-        links = moved.repartition("node")
+        # Sorting makes a task that is run again send the very same links.
+        links = _contract(moved.sortWithinPartitions("parent", "node")).repartition("node")
     return lookup_table(links.toDF("node", "root"))
 
 
