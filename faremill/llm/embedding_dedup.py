@@ -17,6 +17,7 @@ from faremill.llm.components import connected_components
 from faremill.llm.graph_links import find_links
 from faremill.llm.groups import SaltedGroups
 from faremill.llm.pruned_graph import GraphSettings, unit_vectors
+from faremill.llm.samples import bounded_sample
 from faremill.sources.scratch import materialize
 
 _ROWS_AT_ONCE = 1024
@@ -94,7 +95,7 @@ def _with_cells(embeddings: DataFrame) -> DataFrame:
 def _true_links(nodes: DataFrame, threshold: float, queries: int) -> DataFrame:
     """The ``true_links`` of a fixed sample of nodes, by comparing it with blocks of all nodes."""
     nodes = nodes.select("node", "cell", "vector", "weight")
-    sample = nodes.orderBy(F.xxhash64("node"), "node").limit(queries).toArrow()
+    sample = bounded_sample(nodes, queries, "node").toArrow()
     probes = {
         cell: (rows["node"].to_numpy(), unit_vectors(matrix(rows["vector"])))
         for cell, rows in _by_cell(sample)

@@ -7,7 +7,9 @@ Problems" (2013):
 2. Each owner answers with a bitmap of those that it has also received from another partition.
 3. Only the documents under suspicion are shuffled, and compared byte by byte.
 
-A partition sends a fingerprint once however many copies it holds, so no owner is overloaded.
+A partition sends a fingerprint once however many copies it holds, so no owner is overloaded. The
+bitmaps and the suspects' ids are broadcast if they are small enough; beyond that, fetching the
+suspects' texts is a shuffle join on evenly spread ids.
 """
 
 from __future__ import annotations

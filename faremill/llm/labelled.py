@@ -6,8 +6,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_LOTS = 2**40
-
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is in the fixed fifth whose labels are kept for evaluation."""
@@ -20,14 +18,6 @@ def one_label_each(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", "label").dropna().groupBy("doc_id").agg(label)
 
 
-def bounded_sample(labels: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows, drawn by a hash of doc_id and so the same in every run."""
-    lot = F.pmod(F.xxhash64("doc_id"), F.lit(_LOTS))
-    # Without this filter every partition would send max_rows candidates to the final task.
-    share = min(1, (2 * max_rows + 100) / max(1, labels.count()))
-    return labels.where(lot < share * _LOTS).orderBy(lot, "doc_id").limit(max_rows)
-
-
 def labelled_texts(docs: DataFrame, sample: DataFrame) -> DataFrame:
     """doc_id, text and label for a `bounded_sample`, whose bound allows the broadcast."""
     return docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from faremill.llm.additive_model import AdditiveModel, Boosting, fit_additive_model
 from faremill.llm.batches import map_texts
-from faremill.llm.labelled import bounded_sample, labelled_texts, one_label_each
+from faremill.llm.labelled import labelled_texts, one_label_each
+from faremill.llm.samples import bounded_sample
 from faremill.llm.text_features import FEATURE_NAMES, describe_texts
 
 # Below a half, because losing a good document costs more than keeping a poor one.

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from faremill.llm.additive_model import Boosting, fit_additive_model
 from faremill.llm.kneser_ney import Discounts, Tokens, tokenize
-from faremill.llm.labelled import bounded_sample, one_label_each
+from faremill.llm.labelled import one_label_each
 from faremill.llm.quality import keep_good_documents, quality_score, train_quality_model
 from faremill.llm.queries import quality_scores, toxicity_scores
+from faremill.llm.samples import bounded_sample
 from faremill.llm.toxicity import toxicity_score, train_toxicity_model
 from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, bag, prose
 
