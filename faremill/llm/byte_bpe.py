@@ -4,17 +4,17 @@ from __future__ import annotations
 
 import json
 import re
-import sys
 from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache
 from heapq import heapify, heappop, heappush
-from itertools import chain, pairwise
+from itertools import chain
 from pathlib import Path
 
+import numpy as np
 from tokenizers import Regex
-from tokenizers.pre_tokenizers import Split
+from tokenizers.normalizers import Replace
 
 # How byte-level tokenizers cut text into the pieces that no merge may cross. L, N and S stand for
 # the letters, numbers and white space of Unicode.
@@ -24,6 +24,9 @@ _CLASSES = {"L": r"\p{L}", "N": r"\p{N}", "S": r"\s"}
 # The bytes that a vocabulary spells as themselves; it spells the others from U+0100 on.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 
+# Unicode has its letters, numbers and white space in the first four planes.
+_LAST_LETTER = 0x3FFFF
+
 _CACHED_PIECES = 2**19
 _LONGEST_CACHED_PIECE = 32
 _NO_SYMBOL = -1
@@ -31,11 +34,16 @@ _NO_SYMBOL = -1
 
 @dataclass(frozen=True)
 class ByteBpe:
-    """A vocabulary with its merges. ``merges`` maps two ids to their rank and merged id."""
+    """A vocabulary with its merges.
+
+    ``ranks[a][b]`` is the rank, from 1, of merging the ids a and b, and indexes ``merged_ids``. The
+    last entry of ``ranks`` is empty, and stands for a missing symbol.
+    """
 
     tokens: list[bytes]
     byte_ids: list[int]
-    merges: dict[tuple[int, int], tuple[int, int]]
+    ranks: list[dict[int, int]]
+    merged_ids: list[int]
     added_ids: dict[str, int]
     any_pieces: re.Pattern
     basic_plane_pieces: re.Pattern
@@ -51,8 +59,8 @@ class ByteBpe:
             is_basic = len(text.encode("utf-16-le")) == 2 * len(text)
             pieces = (self.basic_plane_pieces if is_basic else self.any_pieces).findall
             return b"".join(
-                _packed([self.added_ids[part]]) if index % 2 else b"".join(map(ids_of, pieces(part)))
-                for index, part in enumerate(added.split(text))
+                _packed([self.added_ids[part]]) if at % 2 else b"".join(map(ids_of, pieces(part)))
+                for at, part in enumerate(added.split(text))
             )
 
         return encode
@@ -63,28 +71,29 @@ class ByteBpe:
         The symbols form a doubly linked list, and the possible merges wait in a heap by rank and
         position. An entry whose symbols have changed since it was queued is skipped.
         """
-        rule_for = self.merges.get
+        ranks, merged_ids, byte_ids = self.ranks, self.merged_ids, self.byte_ids
         # The extra symbol ends the list on both sides, since index -1 reaches it too.
-        symbols = [*map(self.byte_ids.__getitem__, piece), _NO_SYMBOL]
-        before, after = list(range(-1, len(piece))), list(range(1, len(piece) + 1))
+        symbols, size = [byte_ids[byte] for byte in piece] + [_NO_SYMBOL], len(piece)
+        before, after = list(range(-1, size)), list(range(1, size + 1))
         queue = [
-            (rule[0], left, pair, rule[1])
-            for left, pair in enumerate(pairwise(symbols))
-            if (rule := rule_for(pair))
+            rank * size + left
+            for left in range(size - 1)
+            if (rank := ranks[symbols[left]].get(symbols[left + 1]))
         ]
         heapify(queue)
         while queue:
-            _, left, (first, second), merged = heappop(queue)
+            rank, left = divmod(heappop(queue), size)
             right = after[left]
-            if symbols[left] != first or symbols[right] != second:
+            if ranks[symbols[left]].get(symbols[right]) != rank:
                 continue
-            symbols[left], symbols[right] = merged, _NO_SYMBOL
+            symbols[left] = merged = merged_ids[rank]
+            symbols[right] = _NO_SYMBOL
             previous, following = before[left], after[right]
             after[left], before[following] = following, left
-            if rule := rule_for(pair := (symbols[previous], merged)):
-                heappush(queue, (rule[0], previous, pair, rule[1]))
-            if rule := rule_for(pair := (merged, symbols[following])):
-                heappush(queue, (rule[0], left, pair, rule[1]))
+            if rank := ranks[symbols[previous]].get(merged):
+                heappush(queue, rank * size + previous)
+            if rank := ranks[merged].get(symbols[following]):
+                heappush(queue, rank * size + left)
         return [symbol for symbol in symbols if symbol != _NO_SYMBOL]
 
 
@@ -105,12 +114,17 @@ def load_byte_bpe(path: str) -> ByteBpe:
     tokens = {ids[token]: bytes(map(byte_of.get, token)) for token in ids if token not in added}
     tokens |= {number: token.encode() for token, number in added.items()}
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in file["model"]["merges"])
+    ranks, merged_ids = [{} for _ in range(max(tokens) + 2)], [_NO_SYMBOL]
+    for first, second in pairs:
+        ranks[ids[first]][ids[second]] = len(merged_ids)
+        merged_ids.append(ids[first + second])
     return ByteBpe(
         tokens=[tokens.get(number, b"") for number in range(max(tokens) + 1)],
         byte_ids=[ids[character] for character in sorted(byte_of, key=byte_of.get)],
-        merges={(ids[a], ids[b]): (rank, ids[a + b]) for rank, (a, b) in enumerate(pairs)},
+        ranks=ranks,
+        merged_ids=merged_ids,
         added_ids=added,
-        any_pieces=_piece_pattern(sys.maxunicode),
+        any_pieces=_piece_pattern(_LAST_LETTER),
         basic_plane_pieces=_piece_pattern(0xFFFF),
     )
 
@@ -147,16 +161,15 @@ def _is_plain_byte_bpe(file: dict) -> bool:
     )
 
 
+@cache
 def _piece_pattern(last_code_point: int) -> re.Pattern:
-    def spelt(runs: list[tuple[int, int]]) -> str:
-        return "".join(rf"\U{low:08x}-\U{high:08x}" for low, high in runs if high <= last_code_point)
-
-    return re.compile(_PIECES.format(**{k: spelt(_runs_of(v)) for k, v in _CLASSES.items()}))
+    """The pattern with each class as the tokenizers library has it; Unicode versions differ."""
+    characters = "".join(map(chr, chain(range(0xD800), range(0xE000, last_code_point + 1))))
 
+    def ranges_of(name: str) -> str:
+        members = Replace(Regex(f"[^{name}]+"), "").normalize_str(characters)
+        points = np.frombuffer(members.encode("utf-32-le"), "<u4")
+        runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+        return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
 
-@cache
-def _runs_of(character_class: str) -> list[tuple[int, int]]:
-    """A class's code points as the tokenizers library has them; Unicode versions differ in it."""
-    characters = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
-    runs = Split(Regex(character_class + "+"), "removed", invert=True).pre_tokenize_str(characters)
-    return [(ord(run[0]), ord(run[-1])) for run, _ in runs]
+    return re.compile(_PIECES.format(**{key: ranges_of(name) for key, name in _CLASSES.items()}))
