@@ -24,8 +24,10 @@ def train_quality_model(
     """Learn from the rows (doc_id, text) that have a label in (doc_id, label); 1 is good.
 
     A sample of at most ``max_rows`` labelled documents is measured on the executors, and only
-    their features are fitted here. Null ids and labels are ignored, and an id counts once. With
-    one kind of label or none, all texts score the same; without any, a half.
+    their features are fitted here.
+
+    Null ids and labels are ignored, good wins where labels disagree, and an id counts once. With
+    one kind of label all texts score the same; without any, a half.
     """
     examples = labelled_texts(docs, bounded_sample(one_label_each(labels), max_rows))
     features = map_texts(lambda texts: list(describe_texts(texts)), "text", pa.list_(pa.float64()))

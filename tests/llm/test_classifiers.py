@@ -104,6 +104,12 @@ def test_each_language_model_is_a_distribution(toxicity):
         assert list(chances.sum(axis=0)) == pytest.approx([1, 1], abs=0.01)
 
 
+def test_a_model_that_is_too_large_is_learned_from_fewer_documents(documents, labels):
+    tables = documents([(1, prose(1, 900)), (2, insulting(2) * 9)]), labels([(1, 0), (2, 1)])
+    model = train_toxicity_model(*tables, max_rows_per_class=1, max_entries=10)
+    assert not model.models.continuations.any()
+
+
 def test_without_labels_nothing_is_rejected(documents, labels):
     docs, nothing = documents(ODD_DOCUMENTS), documents([])
     assert set(scores(docs, quality_score(train_quality_model(nothing, labels([]))))) == {0.5}
