@@ -49,7 +49,7 @@ def report_anomalies(spark: SparkSession, source: str, target: str) -> DataFrame
     written = _write_anomaly_report(counts.drop("borough_rows"), target)
     rows_read = 0
     subtotals = counts.groupBy("borough", "borough_rows").sum("count")
-    for borough, rows, labels in sorted(subtotals.collect()):
+    for borough, rows, labels in subtotals.orderBy("borough").toLocalIterator():
         log.info("subtotal for %s: %d labels", borough, labels)
         rows_read += rows
     log.info("grand total: %d rows read for the report in %s", rows_read, target)

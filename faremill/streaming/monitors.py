@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -26,8 +26,7 @@ HOURLY_TRIPS = "hourly_trips"
 ANOMALY_RATES = "anomaly_rates"
 FEED_SESSIONS = "feed_sessions"
 
-# Only partial sums are shuffled. More partitions would each write tiny files in every batch.
-_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+STATE_PARTITIONS = "spark.faremill.summaryStatePartitions"
 
 
 def track_revenue(messages: DataFrame, zones: DataFrame, workspace: Workspace) -> None:
@@ -87,7 +86,7 @@ def track_feed_sessions(messages: DataFrame, workspace: Workspace, gap_minutes:
 
     A silence longer than ``gap_minutes`` ends a session. A session window would send all of a
     vendor's messages to one task, so they are counted per slot as long as the gap, within
-    which no session can end, and only the slots are chained.
+    which no session can end. Only the slots are chained: within each day, then across days.
     """
     vendors = with_trip_fields(messages, StructType([TRIP_SCHEMA["vendor_id"]]))
     slots = (
@@ -99,25 +98,38 @@ def track_feed_sessions(messages: DataFrame, workspace: Workspace, gap_minutes:
             F.count("*").alias("message_count"),
         )
     )
-    _keep_whole(slots, workspace, FEED_SESSIONS, lambda rows: _chain_slots(rows, gap_minutes))
 
+    def sessions(rows: DataFrame) -> DataFrame:
+        daily = _chain(rows, gap_minutes, within=F.col("first_arrival").cast("date"))
+        whole = _chain(daily, gap_minutes, within=F.lit(0))
+        return whole.withColumnRenamed("first_arrival", "session_start")
 
-def _chain_slots(slots: DataFrame, gap_minutes: int) -> DataFrame:
-    in_time = Window.partitionBy("vendor_id").orderBy("first_arrival")
+    _keep_whole(slots, workspace, FEED_SESSIONS, sessions)
+
+
+def _chain(stretches: DataFrame, gap_minutes: int, within: Column) -> DataFrame:
+    """Join a vendor's stretches that agree in ``within`` and have no long silence between them."""
+    in_time = Window.partitionBy("vendor_id", "period").orderBy("first_arrival")
     silence = seconds_between(F.lag("last_arrival").over(in_time), F.col("first_arrival"))
     return (
-        slots.withColumn("breaks", silence > gap_minutes * 60)
+        stretches.withColumn("period", within)
+        .withColumn("breaks", silence > gap_minutes * 60)
         .withColumn("session", F.count_if("breaks").over(in_time))
-        .groupBy("vendor_id", "session")
+        .groupBy("vendor_id", "period", "session")
         .agg(
-            F.min("first_arrival").alias("session_start"),
+            F.min("first_arrival").alias("first_arrival"),
             F.max("last_arrival").alias("last_arrival"),
             F.sum("message_count").alias("message_count"),
         )
-        .drop("session")
+        .drop("period", "session")
     )
 
 
+def _small_state(summary: DataFrame) -> dict[str, str]:
+    """Only partial sums are shuffled. More partitions would write tiny files in every batch."""
+    return {"spark.sql.shuffle.partitions": summary.sparkSession.conf.get(STATE_PARTITIONS, "4")}
+
+
 def _keep_whole(
     summary: DataFrame,
     workspace: Workspace,
@@ -129,7 +141,7 @@ def _keep_whole(
     def store(rows: DataFrame, batch_id: int) -> None:
         table.replace(finish(rows))
 
-    workspace.for_each_batch(name, summary, store, "complete", _SMALL_STATE)
+    workspace.for_each_batch(name, summary, store, "complete", _small_state(summary))
 
 
 def _keep_changed(summary: DataFrame, keys: Sequence[str], workspace: Workspace, name: str) -> None:
@@ -138,4 +150,4 @@ def _keep_changed(summary: DataFrame, keys: Sequence[str], workspace: Workspace,
     def store(changes: DataFrame, batch_id: int) -> None:
         table.upsert(changes, keys)
 
-    workspace.for_each_batch(name, summary, store, "update", _SMALL_STATE)
+    workspace.for_each_batch(name, summary, store, "update", _small_state(summary))
