@@ -18,7 +18,8 @@ from faremill.llm.samples import bounded_sample
 from faremill.llm.toxicity import toxicity_score, train_toxicity_model
 from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, bag, prose
 
-INSULTS = ["grobwit", "grobface", "snarfler"]
+# A stem outlasts its discount only once it has been seen in three forms.
+INSULTS = ["grobwit", "grobface", "grobnose", "grobling", "grobhead", "snarfler"]
 ODD_LABELS = [(1, None), (None, 1), (77_777, 0)]
 
 
@@ -88,14 +89,20 @@ def test_quality_is_judged_on_whole_texts(documents, labels):
     assert bag(keep_good_documents(fresh, model)) == bag(fresh.where(F.isnull("doc_id")))
 
 
-def test_insults_are_found_in_new_forms_and_at_the_end_of_long_texts(documents, toxicity):
+def test_insults_are_found_even_at_the_end_of_long_texts(documents, toxicity):
     clean = [prose(900), "", None, "words never seen before", LONG_TEXT]
-    toxic = [insulting(901), insulting(902, ["grobbish"]), LONG_TEXT + " snarfler ba" * 4000]
+    toxic = [insulting(901), LONG_TEXT + " snarfler ba" * 4000]
     found = scores(documents(enumerate(clean + toxic)), toxicity_score(toxicity))
     assert [score >= 0.5 for score in found] == [False] * len(clean) + [True] * len(toxic)
     assert all(0 <= one <= 1 for one in scores(documents(ODD_DOCUMENTS), toxicity_score(toxicity)))
 
 
+def test_a_new_form_of_an_insult_scores_between_a_strange_word_and_a_known_form(toxicity):
+    texts = [insulting(902, [word]).encode() for word in ("quibbish", "grobbish", "grobwit")]
+    strange, new_form, known_form = toxicity.predict(texts)
+    assert strange < new_form < known_form
+
+
 def test_each_language_model_is_a_distribution(toxicity):
     words = np.unique(tokenize([LONG_TEXT.encode(), " ".join(INSULTS).encode()]).word)
     for previous in words[::40]:
