@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from faremill.llm import simhash
+from faremill.llm import components, simhash
 from faremill.llm.components import connected_components
 from faremill.llm.queries import read_table, simhash_near_dedup
 from faremill.llm.simhash import covering_masks, find_near_copies, link_fingerprints
@@ -75,7 +75,8 @@ def test_crowded_buckets_lose_no_link(table, as_if_large, monkeypatch, bucket_si
     assert smallest_reachable(prints, links.collect()) == groups_of(prints)
 
 
-def test_components_follow_long_chains_and_hubs(spark, as_if_large):
+def test_components_follow_long_chains_and_hubs(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(components, "_LINKS_AT_ONCE", 200)
     chain = random.Random(2).sample(range(-100, 100), 200)
     links = [*pairwise(chain), *((900, leaf) for leaf in range(500, 1500)), (7000, 7000)]
     roots = smallest_reachable({node for link in links for node in link}, links)
