@@ -22,6 +22,9 @@ import xxhash
 
 ORDINARY, TOXIC, POOLED = range(3)
 
+# The levels of `ClassModels`, and how many counts an entry of each has in one view.
+LEVELS = {"pairs": 2, "contexts": 4, "words": 3, "stems": 4}
+
 # A word's id is a hash of its stem above this many bits of a hash of the whole word.
 WORD_BITS = 32
 _STEM_LENGTH = 4
@@ -84,8 +87,9 @@ class ClassModels:
     def probabilities(self, tokens: Tokens, views: np.ndarray) -> np.ndarray:
         """For each token, its probability after the one before under each of the two classes."""
         classes, discounts = slice(POOLED), self.discounts
-        words = self.words.of(tokens.word, views)
-        stems = self.stems.of(tokens.word >> WORD_BITS, views)
+        pairs, contexts, words, stems = (
+            getattr(self, level).of(keys, views) for level, keys in zip(LEVELS, level_keys(tokens))
+        )
         total, passed = self.continuations[views], self.passed_by_words[views]
 
         def pooled(kept: np.ndarray, word_count: np.ndarray | int) -> np.ndarray:
@@ -98,8 +102,7 @@ class ClassModels:
         stem = _interpolate(kept, passed[:, classes], self.passed_by_stems[views], shared_stem)
         kept, lower = words[:, classes] - discounts.word, stem * shared_word / shared_stem
         word = _interpolate(kept, total[:, classes], passed[:, classes], lower)
-        kept = self.pairs.of(pair_keys(tokens.previous, tokens.word), views) - discounts.pair
-        pair = _interpolate(kept, *np.hsplit(self.contexts.of(tokens.previous, views), 2), word)
+        pair = _interpolate(pairs - discounts.pair, *np.hsplit(contexts, 2), word)
 
         # The smaller class passes on more mass, and would otherwise claim every unknown word.
         known = (words[:, classes] > discounts.word) | (stems[:, classes] > discounts.stem)
@@ -121,6 +124,12 @@ def pair_keys(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
     return previous * _SCRAMBLE + word
 
 
+def level_keys(tokens: Tokens) -> list[np.ndarray]:
+    """Each token's key in each of the `LEVELS`."""
+    previous, word = tokens.previous, tokens.word
+    return [pair_keys(previous, word), previous, word, word >> WORD_BITS]
+
+
 def _word_id(word: str) -> int:
     stem = xxhash.xxh32_intdigest(word[:_STEM_LENGTH].encode())
     return stem << WORD_BITS | xxhash.xxh32_intdigest(word.encode())

@@ -23,7 +23,7 @@ from faremill.llm.quality import QUALITY_THRESHOLD, quality_score, train_quality
 from faremill.llm.sharding import assign_shards
 from faremill.llm.simhash import find_near_copies
 from faremill.llm.tokens import encode_and_decode
-from faremill.llm.toxicity import TOXICITY_THRESHOLD, toxicity_score, train_toxicity_model
+from faremill.llm.toxicity import TOXICITY_THRESHOLD, score_documents, train_toxicity_model
 from faremill.llm.url_filter import ALLOW, BLOCK, judge_urls
 from faremill.llm.warc import read_records, resolve_revisits, write_archives
 from faremill.llm.warc_format import REVISIT
@@ -67,7 +67,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic."""
     docs = read_table(spark, data_dir, "documents")
     model = train_toxicity_model(docs, _training_labels(spark, data_dir, "toxic"))
-    return _predictions(docs, toxicity_score(model), TOXICITY_THRESHOLD)
+    return _predictions(score_documents(docs, model), F.col("score"), TOXICITY_THRESHOLD)
 
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:

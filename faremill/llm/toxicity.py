@@ -4,14 +4,16 @@ Even a toxic text consists mostly of ordinary words. Its model is therefore the
 toxic texts for a small share of the words, and the ordinary one for the rest. That keeps the
 chance differences between the two counts from drowning the few words that matter.
 
-Spark counts the n-grams. A logistic curve turns the ratio into a probability; it is fitted by
-cross-validation, on ratios of texts that the models have not seen.
+Spark counts the n-grams of all labelled texts. A logistic curve turns the ratio into a probability;
+Spark fits it by cross-validation, on each text's ratio under models that have not seen it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -19,21 +21,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faremill.llm.batches import map_texts, text_slices, utf8
+from faremill.llm.batches import gathered, map_texts, text_slices, utf8
+from faremill.llm.count_table import counts_by_level, map_with_entries
 from faremill.llm.kneser_ney import (
+    LEVELS,
     ORDINARY,
     POOLED,
     TOXIC,
     WORD_BITS,
     ClassModels,
-    Counts,
     Discounts,
     pair_keys,
     tokenize,
 )
-from faremill.llm.labelled import labelled_texts, one_label_each, probability
-from faremill.llm.samples import bounded_sample
-from faremill.sources.scratch import materialize
+from faremill.llm.labelled import one_label_each, probability
+from faremill.sources.scratch import lookup_table, materialize
 
 TOXICITY_THRESHOLD = 0.5
 
@@ -42,20 +44,31 @@ _FOLDS = 3
 _VIEWS = range(_FOLDS + 1)
 _CLASSES = (ORDINARY, TOXIC)
 
+# Pairs are shuffled in the tiles of a grid, which spreads even one word's pairs over several tasks.
+_WORD_BANDS, _PREVIOUS_BANDS = 512, 8
+_PAIRS_AT_ONCE = 2**20
+
+_CURVE_PENALTY = 0.01
+
 Measure = Callable[[int], Column]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two language models, and the curve from their ratio to a probability."""
+    """The two language models, and the curve from their ratio to a probability.
+
+    If the entries are too many for memory they are in ``table``, and ``models`` has only totals.
+    """
 
     models: ClassModels
     toxic_share: float
     intercept: float = 0.0
     slope: float = 1.0
+    table: DataFrame | None = None
 
     def log_ratios(self, texts: list[bytes], views: np.ndarray) -> np.ndarray:
         """Each text's toxic less its ordinary log-likelihood, per word."""
+        _require_in_memory(self)
         tokens = tokenize(texts)
         ordinary, toxic = self.models.probabilities(tokens, views[tokens.text]).T
         toxic = self.toxic_share * toxic + (1 - self.toxic_share) * ordinary
@@ -70,44 +83,59 @@ class ToxicityModel:
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_rows_per_class: int = 16_384,
     max_entries: int = 2_000_000,
     toxic_share: float = 0.01,
     discounts: Discounts = Discounts(),
 ) -> ToxicityModel:
     """Learn from the rows (doc_id, text) that have a label in (doc_id, label); 1 is toxic.
 
-    Every word of at most ``max_rows_per_class`` labelled documents per class is counted. The model
-    goes to all executors, so its size is checked first: above ``max_entries``, it is learned from
-    half as many documents instead.
+    Every word of every labelled document is counted. A model of up to ``max_entries`` is held in
+    memory and goes to all executors; a larger one stays a table in the shared folder. The limit
+    changes no count and no score.
 
     Null ids and labels are ignored, and toxic wins where labels disagree. A null text is empty, and
     a repeated row counts again. Without both kinds of label all texts score the same: high if there
     are only toxic examples, else low.
     """
-    labels = materialize(one_label_each(labels))
-    while True:
-        ordinary, toxic = (
-            bounded_sample(labels.where(F.col("label") == label), max_rows_per_class)
-            for label in _CLASSES
-        )
-        examples = labelled_texts(docs, materialize(ordinary.union(toxic))).withColumns(
-            {"text": utf8("text"), "fold": F.pmod(F.hash(utf8("text")), F.lit(_FOLDS))}
-        )
-        if models := _count_models(examples, discounts, max_entries):
-            return _calibrated(ToxicityModel(models, toxic_share), examples)
-        max_rows_per_class //= 2
+    examples = docs.select("doc_id", utf8("text").alias("text"))
+    examples = examples.join(lookup_table(one_label_each(labels)), "doc_id")
+    examples = examples.withColumn("fold", F.pmod(F.hash("text"), F.lit(_FOLDS)))
+
+    entries, totals = _count_models(examples, discounts)
+    fits = entries.count() <= max_entries
+    held = counts_by_level((entries if fits else entries.limit(0)).toArrow(), len(_VIEWS))
+    models = ClassModels(discounts, **held, **totals)
+    model = ToxicityModel(models, toxic_share, table=None if fits else entries)
+    return _calibrated(model, examples)
+
+
+def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """doc_id and the `toxicity_score` of every row, as ``score``, under a model of any size."""
+    if model.table is None:
+        return docs.select("doc_id", toxicity_score(model).alias("score"))
+    texts = docs.select("doc_id", utf8("text").alias("text"), F.lit(_VIEWS[-1]).alias("view"))
+    score = _logistic(model.intercept + model.slope * F.col("ratio"))
+    return _log_ratios(model, texts).select("doc_id", score.alias("score"))
 
 
 def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
-    """The probability that a whole text is toxic. Null scores as the empty text does."""
+    """The probability that a whole text is toxic. Null scores as the empty text does.
+
+    A column cannot join, so the model must be held in memory; `score_documents` takes any.
+    """
+    _require_in_memory(model)
     return map_texts(model.predict, text, pa.float64())
 
 
+def _require_in_memory(model: ToxicityModel) -> None:
+    if model.table is not None:
+        raise ValueError("the model is kept as a table: use score_documents, or raise max_entries")
+
+
 def _count_models(
-    examples: DataFrame, discounts: Discounts, max_entries: int
-) -> ClassModels | None:
-    """Count every level in Spark, and fetch what the discounts leave unless that is too much."""
+    examples: DataFrame, discounts: Discounts
+) -> tuple[DataFrame, dict[str, np.ndarray]]:
+    """Count every level in Spark: the table of what the discounts leave, and the totals."""
     pairs = _count_pairs(examples)
     seen = [_of(label, lambda count: (count > 0).cast("int")) for label in _CLASSES]
     seen.append(lambda view: F.greatest(seen[ORDINARY](view), seen[TOXIC](view)))
@@ -124,42 +152,58 @@ def _count_models(
     stems = materialize(stems)
 
     frequent = materialize(_above(pairs, _CLASSES, discounts.pair))
-    words_kept = _above(words, [POOLED], discounts.word)
-    stems_kept = _above(stems, _CLASSES, discounts.stem)
-    if 2 * frequent.count() + words_kept.count() + stems_kept.count() > max_entries:
-        return None
     # After any other word, the discounts pass on everything.
-    followed = pairs.join(F.broadcast(frequent.select("previous")), "previous", "semi")
+    followed = pairs.join(lookup_table(frequent.select("previous").distinct()), "previous", "semi")
     measures = [*map(_of, _CLASSES), *_passed(_CLASSES, discounts.pair)]
-    (previous, word), pair_counts = _fetch(frequent, 2)
+    entries = _entries(
+        pairs=frequent.select(_pair_key().alias("pair"), *frequent.columns[2:]),
+        contexts=_sum_by(followed, ["previous"], measures),
+        words=_above(words, [POOLED], discounts.word),
+        stems=_above(stems, _CLASSES, discounts.stem),
+    )
     kinds = (*_CLASSES, POOLED)
     word_totals = _totals(words, [*map(_of, kinds), *_passed(kinds, discounts.word)])
-    return ClassModels(
-        discounts,
-        Counts(pair_keys(previous, word), pair_counts),
-        _counts(_sum_by(followed, ["previous"], measures)),
-        _counts(words_kept),
-        _counts(stems_kept),
-        *np.hsplit(word_totals, 2),
-        _totals(stems, _passed(_CLASSES, discounts.stem)),
-    )
+    continuations, passed_by_words = np.hsplit(word_totals, 2)
+    return materialize(entries), {
+        "continuations": continuations,
+        "passed_by_words": passed_by_words,
+        "passed_by_stems": _totals(stems, _passed(_CLASSES, discounts.stem)),
+    }
 
 
 def _count_pairs(examples: DataFrame) -> DataFrame:
     """In how many texts of each view and class a ``word`` follows the ``previous`` one."""
+    fields = {"fold": "byte", "label": "byte", "previous": "long", "word": "long", "texts": "int"}
 
     def distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             tokens = pd.DataFrame(tokenize(batch["text"].to_pylist())._asdict()).drop_duplicates()
             origins = batch.select(["fold", "label"]).take(tokens["text"].to_numpy())
-            ids = [tokens["previous"].to_numpy(), tokens["word"].to_numpy()]
-            yield pa.record_batch([*origins.columns, *ids], ["fold", "label", "previous", "word"])
+            previous, word = tokens["previous"].to_numpy(), tokens["word"].to_numpy()
+            tile = word % _WORD_BANDS * _PREVIOUS_BANDS + previous % _PREVIOUS_BANDS
+            names = ["tile", "fold", "label", "previous", "word"]
+            yield pa.record_batch([tile, *origins.columns, previous, word], names)
+
+    # Most pairs are rare, so counting hardly shrinks them. Sorted lists are far smaller than rows.
+    def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs in gathered(distinct_pairs(batches), _PAIRS_AT_ONCE):
+            equal = pairs.group_by(pairs.column_names, use_threads=False)
+            counted = equal.aggregate([([], "count_all")]).sort_by("word")
+            counted = counted.append_column("texts", counted["count_all"].cast(pa.int32()))
+            by_tile = counted.group_by("tile", use_threads=False)
+            lists = by_tile.aggregate([(name, "list") for name in fields])
+            yield from lists.rename_columns(["tile", *fields]).to_batches()
 
     def texts_of(label: int) -> Measure:
-        return lambda view: ((F.col("label") == label) & (F.col("fold") != view)).cast("int")
+        in_class = F.col("label") == label
+        return lambda view: F.when(in_class & (F.col("fold") != view), F.col("texts")).otherwise(0)
 
-    found = examples.mapInArrow(distinct_pairs, "fold int, label int, previous long, word long")
-    return materialize(_sum_by(found, ["previous", "word"], [*map(texts_of, _CLASSES)]))
+    schema = ", ".join(["tile long", *(f"{name} array<{kind}>" for name, kind in fields.items())])
+    narrow = examples.select("text", F.col("fold").cast("byte"), F.col("label").cast("byte"))
+    found = narrow.mapInArrow(tiles, schema).repartition("tile")
+    found = found.select("tile", F.inline_outer(F.arrays_zip(*fields)))
+    sums = _sum_by(found, ["tile", "previous", "word"], [*map(texts_of, _CLASSES)])
+    return materialize(sums.drop("tile"))
 
 
 def _sum_by(rows: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
@@ -186,55 +230,106 @@ def _above(sums: DataFrame, numbers: Sequence[int], discount: float) -> DataFram
     return sums.where(F.array_max(F.array(*(_of(n)(_VIEWS[-1]) for n in numbers))) > discount)
 
 
-def _fetch(sums: DataFrame, keys: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """The first ``keys`` columns, and the others with the axes (row, view, measure)."""
-    narrow = [F.col(name).cast("float") for name in sums.columns[keys:]]
-    columns = [column.to_numpy() for column in sums.select(*sums.columns[:keys], *narrow).toArrow()]
-    values = np.stack(columns[keys:], axis=1)
-    return columns[:keys], values.reshape(-1, len(_VIEWS), len(narrow) // len(_VIEWS))
+def _pair_key() -> Column:
+    @F.arrow_udf("long")
+    def key(previous: pa.Array, word: pa.Array) -> pa.Array:
+        return pa.array(pair_keys(previous.to_numpy(), word.to_numpy()))
 
+    return key("previous", "word")
 
-def _counts(sums: DataFrame) -> Counts:
-    (keys,), counts = _fetch(sums, 1)
-    return Counts(keys, counts)
+
+def _entries(**levels: DataFrame) -> DataFrame:
+    """Each level's key and sums as rows of one `count_table`."""
+    parts = []
+    for number, level in enumerate(LEVELS):
+        key, *sums = map(F.col, levels[level].columns)
+        counts = F.array(*sums).cast("array<float>").alias("counts")
+        parts.append(levels[level].select(F.lit(number).alias("level"), key.alias("key"), counts))
+    return reduce(DataFrame.union, parts)
 
 
 def _totals(sums: DataFrame, measures: Sequence[Measure]) -> np.ndarray:
-    _, (totals,) = _fetch(_sum_by(sums, [], measures), 0)
-    return totals
+    """The sum of each measure, with the axes (view, measure)."""
+    return np.array(_sum_by(sums, [], measures).first(), np.float32).reshape(len(_VIEWS), -1)
 
 
-def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    def unseen_ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _log_ratios(model: ToxicityModel, texts: DataFrame) -> DataFrame:
+    """Replace ``text`` and ``view`` by the text's ``ratio`` in that view."""
+    kept = texts.drop("text", "view").columns
+    schema = texts.select(*kept, F.lit(None).cast("double").alias("ratio")).schema
+
+    def ratios(held: ToxicityModel, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            ratios = model.log_ratios(batch["text"].to_pylist(), batch["fold"].to_numpy())
-            yield batch.select(["doc_id", "label"]).append_column("ratio", pa.array(ratios))
+            values = held.log_ratios(batch["text"].to_pylist(), batch["view"].to_numpy())
+            yield batch.select(kept).append_column("ratio", pa.array(values))
+
+    if model.table is None:
+        return texts.mapInArrow(lambda batches: ratios(model, batches), schema)
+    bare = replace(model, table=None)
 
-    schema = examples.select("doc_id", "label", F.lit(0.0).alias("ratio")).schema
-    scored = examples.mapInArrow(unseen_ratios, schema).groupBy("doc_id", "label")
-    table = scored.agg(F.max("ratio").alias("ratio")).toArrow().sort_by("doc_id")
-    intercept, slope = _fit_curve(table["ratio"].to_numpy(), table["label"].to_numpy())
+    def chunk_ratios(chunk: pa.Table, entries: pa.Table) -> pa.Table:
+        models = replace(bare.models, **counts_by_level(entries, len(_VIEWS)))
+        return pa.Table.from_batches(ratios(replace(bare, models=models), chunk.to_batches()))
+
+    return map_with_entries(texts, model.table, chunk_ratios, schema)
+
+
+def _calibrated(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
+    unseen = _log_ratios(model, examples.withColumnRenamed("fold", "view"))
+    scored = unseen.groupBy("doc_id", "label").agg(F.max("ratio").alias("ratio"))
+    curve = _fit_curve(materialize(scored.drop("doc_id")))
+    # The last digits depend on the order in which Spark adds.
+    intercept, slope = (float(f"{weight:.12g}") for weight in curve)
     return replace(model, intercept=intercept, slope=slope)
 
 
-def _fit_curve(ratios: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
+class _Fit(NamedTuple):
+    """An intercept and a slope, their penalised loss, and Newton's step from them."""
+
+    weights: np.ndarray
+    loss: float
+    step: np.ndarray
+
+
+def _fit_curve(scored: DataFrame) -> tuple[float, float]:
     """The intercept and the rising slope of a lightly penalised logistic regression."""
-    toxic = labels.sum()
-    flat = float(np.log((toxic + 0.5) / (len(labels) - toxic + 1))), 0.0
-    if toxic in (0, len(labels)) or (spread := ratios.std()) == 0:
+    is_toxic = F.col("label") == TOXIC
+    summary = scored.agg(F.count("*"), F.count_if(is_toxic), F.stddev_pop("ratio"))
+    rows, toxic, spread = summary.first()
+    flat = float(np.log((toxic + 0.5) / (rows - toxic + 1))), 0.0
+    if toxic in (0, rows) or spread == 0:
         return flat
-    design, penalty = np.stack([np.ones(len(ratios)), ratios / spread], axis=1), 0.01
-
-    def loss(weights: np.ndarray) -> float:
-        margins = np.where(labels, -1, 1) * (design @ weights)
-        return np.logaddexp(0, margins).sum() + penalty / 2 * weights @ weights
 
-    weights = np.array(flat)
+    scaled = scored.withColumn("ratio", F.col("ratio") / spread)
+    fit = _best_fit(scaled, [np.array(flat)])
     while True:
-        predicted = probability(design @ weights)
-        curvature = design.T * (predicted * (1 - predicted)) @ design + penalty * np.eye(2)
-        step = np.linalg.solve(curvature, design.T @ (labels - predicted) - penalty * weights)
-        better = min((weights + step / 2**halvings for halvings in range(8)), key=loss)
-        if loss(better) > loss(weights) - 1e-9:
-            return (float(weights[0]), float(weights[1] / spread)) if weights[1] > 0 else flat
-        weights = better
+        better = _best_fit(scaled, [fit.weights + fit.step / 2**halvings for halvings in range(8)])
+        if better.loss > fit.loss - 1e-9:
+            intercept, slope = fit.weights.tolist()
+            return (intercept, slope / spread) if slope > 0 else flat
+        fit = better
+
+
+def _best_fit(scored: DataFrame, candidates: Sequence[np.ndarray]) -> _Fit:
+    """Try some weights on all rows (label, ratio) in one pass, and keep those of least loss."""
+    label, ratio, log_odds = F.col("label"), F.col("ratio"), F.col("log_odds")
+    lines = F.array(*(float(intercept) + float(slope) * ratio for intercept, slope in candidates))
+    tried = scored.select("*", F.posexplode(lines).alias("candidate", "log_odds"))
+    margin, predicted = (1 - 2 * label) * log_odds, _logistic(log_odds)
+    error, variance = label - predicted, predicted * (1 - predicted)
+    sums = tried.groupBy("candidate").agg(
+        F.sum(F.greatest(margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))),
+        F.array(F.sum(error), F.sum(error * ratio)),
+        F.array(F.sum(variance), F.sum(variance * ratio), F.sum(variance * ratio * ratio)),
+    )
+    fits = []
+    for number, loss, gradient, moments in sorted(sums.collect()):
+        weights = candidates[number]
+        curvature = np.array([moments[:2], moments[1:]]) + _CURVE_PENALTY * np.eye(2)
+        step = np.linalg.solve(curvature, gradient - _CURVE_PENALTY * weights)
+        fits.append(_Fit(weights, loss + _CURVE_PENALTY / 2 * weights @ weights, step))
+    return min(fits, key=lambda fit: fit.loss)
+
+
+def _logistic(log_odds: Column) -> Column:
+    return 0.5 + 0.5 * F.tanh(log_odds / 2)

@@ -9,13 +9,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from faremill.llm import count_table
 from faremill.llm.additive_model import Boosting, fit_additive_model
-from faremill.llm.kneser_ney import Discounts, Tokens, tokenize
+from faremill.llm.kneser_ney import Discounts, Tokens, pair_keys, tokenize
 from faremill.llm.labelled import one_label_each
 from faremill.llm.quality import keep_good_documents, quality_score, train_quality_model
 from faremill.llm.queries import quality_scores, toxicity_scores
 from faremill.llm.samples import bounded_sample
-from faremill.llm.toxicity import toxicity_score, train_toxicity_model
+from faremill.llm.toxicity import score_documents, toxicity_score, train_toxicity_model
 from tests.llm.corpora import LONG_TEXT, ODD_DOCUMENTS, bag, prose
 
 # A stem outlasts its discount only once it has been seen in three forms.
@@ -39,11 +40,15 @@ def scores(docs, score):
 
 
 @pytest.fixture(scope="module")
-def toxicity(documents, labels):
+def marked_insults(documents, labels):
     rows = [(100 + n, prose(n) if n % 4 else insulting(n)) for n in range(240)]
     marks = [(100 + n, int(n % 4 == 0)) for n in range(240)]
-    tables = documents(rows + ODD_DOCUMENTS), labels(marks * 2 + ODD_LABELS)
-    return train_toxicity_model(*tables, discounts=Discounts(pair=1))
+    return documents(rows + ODD_DOCUMENTS), labels(marks * 2 + ODD_LABELS)
+
+
+@pytest.fixture(scope="module")
+def toxicity(marked_insults):
+    return train_toxicity_model(*marked_insults, discounts=Discounts(pair=1))
 
 
 @pytest.mark.parametrize(
@@ -113,8 +118,39 @@ def test_each_language_model_is_a_distribution(toxicity):
 
 def test_a_model_that_is_too_large_is_learned_from_fewer_documents(documents, labels):
     tables = documents([(1, prose(1, 900)), (2, insulting(2) * 9)]), labels([(1, 0), (2, 1)])
-    model = train_toxicity_model(*tables, max_rows_per_class=1, max_entries=10)
-    assert not model.models.continuations.any()
+    model = train_toxicity_model(*tables, max_entries=10)
+    # However large the model, no document is left out: each distinct pair is a continuation.
+    texts = [tokenize([text.encode()]) for text in (prose(1, 900), insulting(2) * 9)]
+    ordinary, toxic = (set(zip(text.previous, text.word)) for text in texts)
+    expected = [len(ordinary), len(toxic), len(ordinary | toxic)]
+    assert list(model.models.continuations[-1]) == expected
+
+
+def test_every_labelled_document_is_counted_and_weighs_in_the_curve(documents, labels):
+    marks = [(n, int(n < 17_000)) for n in range(68_000)]
+    model = train_toxicity_model(documents((n, "ba ne") for n, _ in marks), labels(marks))
+    tokens = tokenize([b"ba ne"])
+    counts = model.models.pairs.of(pair_keys(tokens.previous, tokens.word), np.full(3, -1))
+    assert counts.tolist() == [[51_000, 17_000]] * 3
+    assert list(model.predict([b"ba ne"])) == pytest.approx([0.25], abs=1e-4)
+
+
+def test_a_model_kept_as_a_table_scores_like_one_in_memory(
+    documents, marked_insults, toxicity, as_if_large, monkeypatch
+):
+    monkeypatch.setattr(count_table, "_CHUNK_BYTES", 20_000)
+    model = train_toxicity_model(*marked_insults, max_entries=10, discounts=Discounts(pair=1))
+    fresh = [(n, prose(n) if n % 2 else insulting(n)) for n in range(900, 1500)]
+    docs = documents(fresh + ODD_DOCUMENTS).coalesce(1)
+    order = [("doc_id", "ascending"), ("score", "ascending")]
+    found, expected = (
+        score_documents(docs, one).toArrow().sort_by(order) for one in (model, toxicity)
+    )
+    assert found["doc_id"] == expected["doc_id"]
+    assert found["score"].to_pylist() == pytest.approx(expected["score"].to_pylist(), abs=1e-9)
+    assert score_documents(documents([]), model).count() == 0
+    with pytest.raises(ValueError, match="score_documents"):
+        toxicity_score(model)
 
 
 def test_without_labels_nothing_is_rejected(documents, labels):
