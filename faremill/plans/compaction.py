@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from faremill.functions.times import arrival_date
+from faremill.operators.ordering import with_running_total
 from faremill.schemas import STORED_SCHEMA
+from faremill.session import overridden
 from faremill.sources.scratch import lookup_table
 from faremill.sources.storage import new_folder, size_in_bytes
 from faremill.sources.stores import read_as_written
@@ -21,6 +22,9 @@ DEFAULT_FILE_BYTES = 256 * 2**20
 
 _SCHEMA = StructType([*STORED_SCHEMA, StructField("arrival_date", DateType())])
 
+# Spark sorts all of a task's rows by date in memory, unless it may open more files than they need.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
+
 
 class CompactionError(RuntimeError):
     """The rewritten table doesn't hold the rows of its source."""
@@ -32,23 +36,19 @@ def compact_trips(
     """Copy a table to a new one divided by arrival date, in files of about ``file_bytes``.
 
     ``target`` appears only once its rows per date are found to equal the source's. The source
-    is left as it is.
+    is left as it is. Each file's rows stream through a task of their own, so a task's memory
+    doesn't grow with the table.
     """
     trips = read_as_written(spark, source).withColumn("arrival_date", arrival_date())
     days = lookup_table(trips.groupBy("arrival_date").agg(F.count("*").alias("day_rows")))
     rows = days.agg(F.sum("day_rows")).first()[0] or 0
     rows_per_file = max(1, rows * file_bytes // max(1, size_in_bytes(spark, source)))
-
-    # A day's rows are dealt out in scan order, so even copies of one row fill files evenly.
-    files = F.ceil(F.col("day_rows") / rows_per_file)
-    dealt = trips.withColumn("file_no", F.monotonically_increasing_id())
-    dealt = dealt.join(days, "arrival_date", "left").withColumn("file_no", F.col("file_no") % files)
-    tasks = max(spark.sparkContext.defaultParallelism, 2 * math.ceil(rows / rows_per_file))
-    gathered = dealt.repartition(tasks, "arrival_date", "file_no").select(*trips.columns)
+    gathered = _one_partition_per_file(trips, days, rows_per_file)
 
     with new_folder(spark, target) as draft:
-        writer = gathered.write.partitionBy("arrival_date")
-        writer.option("maxRecordsPerFile", rows_per_file).parquet(draft)
+        with overridden(spark, _UNSORTED_WRITE):
+            writer = gathered.write.partitionBy("arrival_date")
+            writer.option("maxRecordsPerFile", rows_per_file).parquet(draft)
         verify_row_counts(spark.read.schema(trips.schema).parquet(draft), days)
     log.info("compacted %d rows from %s into %s", rows, source, target)
 
@@ -77,3 +77,20 @@ def compaction_totals(spark: SparkSession, table: str) -> DataFrame:
     return sizes.join(offsets, "arrival_date").select(
         "arrival_date", "row_count", "offset_count", "total_revenue", "file_count"
     )
+
+
+def _one_partition_per_file(trips: DataFrame, days: DataFrame, rows_per_file: int) -> DataFrame:
+    files = days.select(
+        F.col("arrival_date").alias("file_date"),
+        F.ceil(F.col("day_rows") / rows_per_file).alias("day_files"),
+    )
+    counted = with_running_total(files, [], ["file_date"], F.col("day_files"))
+    first_file = (F.col("running_total") - F.col("day_files")).alias("first_file")
+    layout = lookup_table(counted.select(*files.columns, first_file))
+    tasks = layout.agg(F.sum("day_files")).first()[0] or 1
+
+    # A day's rows are dealt out in scan order, so even copies of one row fill files evenly.
+    dealt = trips.withColumn("scan_no", F.monotonically_increasing_id())
+    dealt = dealt.join(layout, F.col("arrival_date").eqNullSafe(F.col("file_date")), "left")
+    file_no = F.col("first_file") + F.col("scan_no") % F.col("day_files")
+    return dealt.repartitionById(tasks, file_no.cast("int")).select(*trips.columns)

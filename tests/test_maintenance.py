@@ -7,6 +7,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from faremill.plans import compaction
@@ -62,6 +63,25 @@ def test_a_busy_day_is_compacted_into_several_even_files(spark, tables, target):
     assert [(day.row_count, day.file_count) for day in totals] == [(900, 3), (100, 1)]
 
 
+def test_each_compacted_file_streams_through_its_own_task(spark, tables, target, monkeypatch):
+    write, open_files = DataFrameWriter.parquet, []
+
+    def watched_write(writer, path, **options):
+        if Path(path).parent == Path(target).parent:
+            open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, path, **options)
+
+    rows = [stored(day, NOON + timedelta(days=day)) for day in range(1, 41)] + [stored(0)] * 400
+    rows += [stored(41) | {"kafka_timestamp": None}] * 400
+    source = tables(stored_trips=rows).path("stored_trips")
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched_write)
+    compact_trips(spark, source, target, file_bytes=Path(source).stat().st_size // 3)
+    tasks = [int(path.name.split("-")[1]) for path in Path(target).rglob("part-*.parquet")]
+    assert sorted(tasks) == list(range(40 + 2 + 2))
+    # Spark starts to sort once a task has as many files open as it may.
+    assert min(open_files) > 1
+
+
 def test_a_compaction_that_lost_rows_is_not_put_to_use(spark, odd, target, monkeypatch):
     verify = compaction.verify_row_counts
 
