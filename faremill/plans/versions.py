trip_version_history: order only the trips with several records

Symptom: trip_version_history passed over all records nine times, although 95% of them are the only record of their trip.
Evidence: On 2.7 million input rows it read 24,355,624 rows, shuffled 678 MB and took 96 CPU s; every record was sampled, saved, shuffled twice and sorted just to be numbered.
Fix: Count trips by a hash of their key and save single and repeated records apart, by a shuffle join without a broadcast; only the repeated ones are numbered and compared.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2427 -> 1566 s, shuffle 7.25 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 3.25 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 11192 -> 6452 s, shuffle 43.12 -> 27.34 GB, spill 0.99 -> 0.00 GB, read 30.70 -> 19.78 GB, longest task 55 -> 47 s, peak JVM execution memory of a task 940 -> 772 MB; with hot keys, at 1 GB of input CPU 1987 -> 1426 s, shuffle 6.98 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 3.20 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faremill.operators.ordering import with_row_number, with_running_totals
 from faremill.operators.trips import decode_messages, is_complete, once_per_message
 from faremill.schemas import FIELD_NAMES, TRIP_KEY
-from faremill.sources.scratch import materialize
+from faremill.sources.scratch import materialize, materialize_apart
 
 _ORDER = ["is_message", "msg_offset", "is_anomaly"]
 
@@ -25,21 +25,21 @@ def write_version_history(
     Records meet their neighbours by a join on their number, so no task has to hold a whole trip.
     """
     records = materialize(_records(trips, anomalies, messages))
-    records = materialize(with_running_totals(records, TRIP_KEY, _ORDER, records=F.lit(1)))
-    # Most trips have a single record, which needs no neighbour.
-    is_single, number = F.col("group_records") == 1, F.col("running_records")
-    compared = _with_neighbour(records.where(~is_single), "running_records", -1)
+    # Most trips have a single record, which needs neither a number nor a neighbour.
+    repeated, single = _repeated_and_single(records)
+    numbered = materialize(with_running_totals(repeated, TRIP_KEY, _ORDER, records=F.lit(1)))
+    compared = _with_neighbour(numbered, "running_records", -1)
     starts = compared.withColumn("changed_fields", _changed_fields()).drop("neighbour")
     starts = starts.where(~F.col("changed_fields").eqNullSafe(""))
     starts = materialize(with_row_number(starts, TRIP_KEY, ["running_records"]))
     versions = _with_neighbour(starts, "row_number", 1)
 
     next_start = F.coalesce("neighbour.running_records", F.col("group_records") + 1)
-    history = versions.unionByName(records.where(is_single), allowMissingColumns=True).select(
+    history = versions.unionByName(single, allowMissingColumns=True).select(
         "source_table",
         "msg_offset",
         F.coalesce("row_number", F.lit(1)).cast("int").alias("version_no"),
-        (next_start - number).alias("record_count"),
+        F.coalesce(next_start - F.col("running_records"), F.lit(1)).alias("record_count"),
         F.col("kafka_timestamp").alias("valid_from"),
         F.col("neighbour.kafka_timestamp").alias("valid_to"),
         *FIELD_NAMES,
@@ -65,6 +65,21 @@ def _records(trips: DataFrame, anomalies: DataFrame, messages: DataFrame) -> Dat
     )
 
 
+def _repeated_and_single(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records that may share their trip with another, and those that surely don't.
+
+    Trips are counted by a hash of their key. A collision only puts a single record among the
+    repeated ones, which are then told apart by the key itself.
+    """
+    trip_hash = F.xxhash64(*TRIP_KEY)
+    counts = records.groupBy(trip_hash.alias("repeated_hash")).count()
+    # Joined to a saved table, a hot trip's partition can be split by adaptive execution.
+    hashes = materialize(counts.where("count > 1").drop("count"))
+    marked = records.join(hashes.hint("shuffle_hash"), trip_hash == F.col("repeated_hash"), "left")
+    repeated, single = materialize_apart(marked, F.isnotnull("repeated_hash"))
+    return repeated.drop("repeated_hash"), single.drop("repeated_hash")
+
+
 def _with_neighbour(rows: DataFrame, number: str, step: int) -> DataFrame:
     """Append as ``neighbour`` the trip's row whose ``number`` is ``step`` higher, if it has one."""
     shifted = (F.col(number) - step).alias(number)

@@ -11,9 +11,10 @@ from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faremill.session import overridden
 from faremill.sources.storage import OwnFolder, size_in_bytes
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -53,6 +54,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_apart(rows: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """`materialize` in two tables: the rows that meet a condition, and all others.
+
+    Both are written in one pass, and reading one of them reads nothing of the other.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "tables")
+    marked = rows.withColumn("saved_side", F.when(condition, 0).otherwise(1))
+    # With room for both files, a task need not sort its rows by side.
+    with overridden(spark, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        marked.write.partitionBy("saved_side").parquet(path)
+    saved = spark.read.schema(marked.schema).parquet(path)
+    met, others = (saved.where(F.col("saved_side") == side).drop("saved_side") for side in (0, 1))
+    return met, others
+
+
 def broadcast_if_small(table: DataFrame, path: str) -> DataFrame:
     """Mark a table read from ``path`` for broadcast if its files are within the size limit."""
     return F.broadcast(table) if _is_small(table.sparkSession, path) else table
