partition_topic_by_trip: number messages from counts

Symptom: partition_topic_by_trip passed over all messages ten times, eight of them for its two numberings.
Evidence: On 1 million messages it read 10,024,806 rows, shuffled 488 MB and took 44 CPU s; each numbering sampled, saved and twice shuffled every message, the first one with its payload.
Fix: Partition offsets start from counts per stretch of source offsets, so payloads are shuffled once; the existing count per trip picks the few messages that need a number within their trip.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 740 -> 765 s, shuffle 5.57 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 3.03 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 386 -> 269 MB; at 6 GB of input CPU 3680 -> 3139 s, shuffle 33.27 -> 14.81 GB, spill 0.00 -> 0.00 GB, read 38.17 -> 18.24 GB, longest task 35 -> 52 s, peak JVM execution memory of a task 805 -> 336 MB; with hot keys, at 1 GB of input CPU 980 -> 775 s, shuffle 5.57 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 6.36 -> 3.03 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 386 -> 269 MB.

@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faremill.functions.numbers import divide_whole
-from faremill.sources.scratch import materialize
+from faremill.sources.scratch import lookup_table, materialize
 from faremill.sources.tally import Tally
 
 _PART = ["block", "group"]
 
+# Fewer rows are not worth a task of their own.
+_LEAST_BLOCK_ROWS = 2**14
+
 
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **weights: Column
@@ -58,8 +61,17 @@ def with_running_total(
     return with_running_totals(rows, keys, order, total=weight)
 
 
-def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Append ``row_number``, counting each group's rows from 1 along ``order``."""
+def with_row_number(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: Column | None = None
+) -> DataFrame:
+    """Append ``row_number``, counting each group's rows from 1 along ``order``.
+
+    For saved rows, give a ``stretch`` if there is one: a value that never falls along ``order``,
+    and that some hundreds or thousands of a group's rows share. The rows are then counted by
+    stretch and shuffled once, instead of being sampled, saved again and shuffled twice.
+    """
+    if stretch is not None:
+        return _numbered_by_stretch(rows, keys, order, stretch)
     numbered = with_running_total(rows, keys, order, F.lit(1))
     return numbered.withColumnRenamed("running_total", "row_number").drop("group_total")
 
@@ -88,6 +100,30 @@ def quantile(percent: int) -> Column:
     return value_at(divide_whole(F.col("group_total") * percent + 99, 100))
 
 
+def _numbered_by_stretch(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], stretch: Column
+) -> DataFrame:
+    marked = rows.withColumn("stretch", F.struct(*keys, stretch))
+    counts = marked.groupBy(*keys, "stretch").count()
+    totals = with_running_total(counts, [], ["stretch"], F.col("count"))
+
+    # The counts tell where each stretch starts, which gives both its block and its first number.
+    start = F.col("running_total") - F.col("count")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_rows = F.greatest(F.col("group_total") / tasks, F.lit(_LEAST_BLOCK_ROWS))
+    starts = totals.select(
+        "stretch",
+        (start / block_rows).cast("int").alias("block"),
+        (start - F.min(start).over(Window.partitionBy(*keys))).alias("rows_before"),
+    )
+    tally = Tally(last_block=F.max("block"))
+    placed = marked.join(lookup_table(tally.watch(starts)), "stretch")
+    blocks = placed.repartitionById(tally["last_block"] + 1, "block")
+    in_stretch = Window.partitionBy(*keys, "block", "rows_before").orderBy(*order)
+    number = F.col("rows_before") + F.row_number().over(in_stretch)
+    return blocks.select(*rows.columns, number.alias("row_number"))
+
+
 def _weight_in_other_blocks(rows: DataFrame, weights: Mapping[str, Column]) -> DataFrame:
     parts = rows.groupBy(*_PART).agg(*(F.sum(value).alias(name) for name, value in weights.items()))
     group = Window.partitionBy("group")

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faremill.functions.numbers import divide_whole
 from faremill.functions.payloads import message_key
 from faremill.operators.ordering import with_row_number
 from faremill.operators.trips import is_complete, with_trip_fields
 from faremill.schemas import CORE_SCHEMA
-from faremill.sources.scratch import lookup_table, materialize
+from faremill.sources.scratch import lookup_table, materialize, materialize_apart
 from faremill.sources.storage import new_folder
 
+# Offsets are counted in stretches that give each partition about this many messages.
+_STRETCH_MESSAGES = 1024
+
 
 def partition_by_trip(messages: DataFrame, target: str, partitions: int = 8) -> DataFrame:
     """Copy all messages, unchanged, to a new folder with a subfolder per partition; return them.
@@ -30,7 +34,8 @@ def partition_by_trip(messages: DataFrame, target: str, partitions: int = 8) ->
     stray = F.when(F.isnull("message_key"), F.col("source_offset"))
     partition = F.pmod(F.xxhash64("message_key", stray), F.lit(partitions)).cast("int")
     placed = materialize(keyed.withColumn("topic_partition", partition))
-    numbered = with_row_number(placed, ["topic_partition"], ["source_offset"])
+    stretch = divide_whole(F.col("source_offset"), _STRETCH_MESSAGES * partitions)
+    numbered = with_row_number(placed, ["topic_partition"], ["source_offset"], stretch)
     records = numbered.withColumn("partition_offset", F.col("row_number") - 1).drop("row_number")
     with new_folder(messages.sparkSession, target) as draft:
         records.write.partitionBy("topic_partition").parquet(draft)
@@ -46,10 +51,15 @@ def trip_sequences(records: DataFrame) -> DataFrame:
         F.min("source_offset").alias("first_offset"), F.count("*").alias("messages")
     )
     repeated = lookup_table(trips.where(F.col("messages") > 1))
-    numbered = with_row_number(places, ["message_key"], ["source_offset"])
     has_trip = F.isnotnull("message_key")
-    return numbered.join(repeated, "message_key", "left").select(
+    marked = places.join(repeated, "message_key", "left").select(
         *places.drop("message_key").columns,
         F.when(has_trip, F.coalesce("first_offset", "source_offset")).alias("trip_first_offset"),
-        F.when(has_trip, F.col("row_number")).alias("trip_message_no"),
+        F.when(F.isnotnull("first_offset"), F.col("message_key")).alias("repeated_key"),
     )
+    # Most trips have a single message, which is their first without any sorting.
+    several, others = materialize_apart(marked, F.isnotnull("repeated_key"))
+    numbered = with_row_number(several, ["repeated_key"], ["source_offset"])
+    number = F.when(F.isnotnull("trip_first_offset"), F.coalesce("row_number", F.lit(1)))
+    sequences = numbered.unionByName(others, allowMissingColumns=True)
+    return sequences.withColumn("trip_message_no", number).drop("repeated_key", "row_number")

@@ -11,7 +11,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from faremill.operators.copies import one_row_per_key
-from faremill.operators.ordering import quantile, value_distribution, with_running_total
+from faremill.operators.ordering import (
+    quantile,
+    value_distribution,
+    with_row_number,
+    with_running_total,
+)
 from faremill.sources.scratch import materialize
 from faremill.sources.tally import Tally
 from tests.compare import assert_same_rows, rows_of
@@ -39,6 +44,16 @@ def test_one_group_of_nearly_equal_values_is_shared_out_evenly(spark, many_block
     assert max(share for _, share in shares) < 0.2
 
 
+def test_stretches_number_a_hot_group_in_even_blocks(spark):
+    key = F.when(F.col("id") % 5 == 0, F.col("id") % 3).alias("key")
+    rows = spark.range(-100_000, 100_000).select("id", key)
+    numbered = with_row_number(rows, ["key"], ["id"], stretch=F.floor(F.col("id") / 1000))
+    in_one_task = F.row_number().over(Window.partitionBy("key").orderBy("id"))
+    assert rows.select("*", in_one_task).exceptAll(numbered).isEmpty()
+    sizes = [size for _, size in numbered.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 200_000 and max(sizes) <= 200_000 / 8 + 1000
+
+
 def test_quantiles_are_exact(spark, many_blocks):
     chance = random.Random(2)
     values = [round(chance.gauss(0, 50), chance.choice([0, 6])) for _ in range(2000)]

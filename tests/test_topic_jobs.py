@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import json
 from collections import defaultdict
+from unittest.mock import patch
 
 import pandas as pd
+import pytest
 
+from faremill.operators import ordering
 from faremill.operators.trips import decode_messages
 from faremill.plans.recovery import recover_messages
 from faremill.plans.repartitioning import partition_by_trip
 from faremill.queries.sql import expand_sql
 from faremill.queries.topic import partition_topic_by_trip, recover_dead_letters
 from faremill.schemas import FIELD_NAMES, TRIP_KEY
+from faremill.sources.scratch import BROADCAST_LIMIT
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
 from tests.tables import INF, NAN, message, trip
 
@@ -47,6 +51,39 @@ def test_partitions_are_even_and_payloads_unchanged(sample, target):
     assert trips.topic_partition.value_counts(normalize=True).between(0.1, 0.15).all()
 
 
+def test_only_counts_and_repeated_trips_are_saved_for_numbering(spark, tables):
+    messages = [message(n, trip(trip_distance=float(n % 297))) for n in range(300)]
+    with patch.object(ordering, "materialize", wraps=ordering.materialize) as save:
+        partition_topic_by_trip(spark, tables(trip_messages=messages).root)
+    assert [call.args[0].count() for call in save.call_args_list] == [8, 6]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["0", "1000000"])
+def test_odd_offsets_and_payloads_keep_their_places(spark, tables, configure, broadcast_limit):
+    configure({BROADCAST_LIMIT: broadcast_limit, "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lowest, highest = -(2**63), 2**63 - 1
+    payloads = [
+        (None, b""),
+        (lowest, trip(trip_distance=0.0)),
+        (-1, None),
+        *[(5, trip())] * 2,
+        (9, trip(vendor_id=None)),
+        (10**12, trip(vendor_id=2)),
+        (highest, trip(trip_distance=-0.0)),
+    ]
+    folder = tables(trip_messages=[message(*payload) for payload in payloads]).root
+    found = partition_topic_by_trip(spark, folder, partitions=1).orderBy("source_offset").toArrow()
+    assert sorted(found["partition_offset"].to_pylist()[3:5]) == [3, 4]
+    assert found["partition_offset"].take([0, 1, 2, 5, 6, 7]).to_pylist() == [0, 1, 2, 5, 6, 7]
+    sequences = found.select(["source_offset", "trip_first_offset", "trip_message_no"])
+    assert set(rows_of(sequences)) == {
+        *((offset, None, None) for offset in (None, -1, 9)),
+        *((lowest, lowest, 1), (highest, lowest, 2)),
+        *((5, 5, 1), (5, 5, 2)),
+        (10**12, 10**12, 1),
+    }
+
+
 def test_every_dropped_message_is_tried_again(spark, data_dir):
     tried = recover_dead_letters(spark, data_dir)
     dropped = """
