@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
-from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 ORDINARY, TOXIC, POOLED = range(3)
@@ -28,9 +29,16 @@ LEVELS = {"pairs": 2, "contexts": 4, "words": 3, "stems": 4}
 # A word's id is a hash of its stem above this many bits of a hash of the whole word.
 WORD_BITS = 32
 _STEM_LENGTH = 4
-_TEXT_BOUNDARY = ""
 _UNIFORM = 2.0**-20
 
+# A word is a run of what Python's \w matches. Every other character is turned into a blank.
+_ASCII_SEPARATORS = b"".join(re.findall(rb"\W", bytes(range(128))))
+_ASCII_TO_BLANKS = bytes.maketrans(_ASCII_SEPARATORS, b" " * len(_ASCII_SEPARATORS))
+_OTHER_SEPARATOR = re.compile(r"[^\x00-\x7f\w]")
+
+# Ends every text. No word contains it, and it has the id of the empty word.
+_TEXT_BOUNDARY = b"."
+
 # 2**64 divided by the golden ratio, the usual multiplier for scrambling a hash.
 _SCRAMBLE = np.uint64(0x9E3779B97F4A7C15).view(np.int64)
 
@@ -59,9 +67,12 @@ class Counts:
         self._keys = pd.Index(keys)
         self._counts = np.pad(counts[first].astype(np.float32), [(0, 1), (0, 0), (0, 0)])
 
-    def of(self, keys: np.ndarray, views: np.ndarray) -> np.ndarray:
+    def of(self, keys: np.ndarray, views: np.ndarray | int) -> np.ndarray:
         """A row of counts for each key, in the view that goes with it."""
-        return self._counts[self._keys.get_indexer(keys), views]
+        _, view_count, width = self._counts.shape
+        places = self._keys.get_indexer(keys) * view_count + views % view_count
+        # Rows are short, so arithmetic on them is faster column by column.
+        return np.asfortranarray(self._counts.reshape(-1, width).take(places, axis=0))
 
 
 @dataclass(frozen=True)
@@ -86,37 +97,51 @@ class ClassModels:
 
     def probabilities(self, tokens: Tokens, views: np.ndarray) -> np.ndarray:
         """For each token, its probability after the one before under each of the two classes."""
-        classes, discounts = slice(POOLED), self.discounts
-        pairs, contexts, words, stems = (
-            getattr(self, level).of(keys, views) for level, keys in zip(LEVELS, level_keys(tokens))
+        chances = np.empty((POOLED, len(views)), np.float32)
+        for view in pd.unique(views):
+            rows = views == view
+            in_view = self._pair_probabilities(tokens.previous[rows], tokens.word[rows], view)
+            chances[ORDINARY][rows], chances[TOXIC][rows] = in_view.T
+        return chances.T
+
+    def _pair_probabilities(self, previous: np.ndarray, word: np.ndarray, view: int) -> np.ndarray:
+        # The lower levels don't depend on the word before, so each word needs them only once.
+        places, distinct = pd.factorize(word)
+        lower, shared, known = (
+            values.T.take(places, axis=1).T for values in self._word_probabilities(distinct, view)
         )
-        total, passed = self.continuations[views], self.passed_by_words[views]
+        kept = self.pairs.of(pair_keys(previous, word), view) - self.discounts.pair
+        pair = _interpolate(kept, *np.hsplit(self.contexts.of(previous, view), 2), lower)
+
+        # The smaller class passes on more mass, and would otherwise claim every unknown word.
+        return np.where(known, pair, shared)
+
+    def _word_probabilities(self, ids: np.ndarray, view: int) -> tuple[np.ndarray, ...]:
+        """Each word's probability in the classes and in the pool, and whether a class knows it."""
+        classes, discounts = slice(POOLED), self.discounts
+        words, stems = self.words.of(ids, view), self.stems.of(ids >> WORD_BITS, view)
+        total, passed = self.continuations[view], self.passed_by_words[view]
 
         def pooled(kept: np.ndarray, word_count: np.ndarray | int) -> np.ndarray:
-            uniform = word_count * _UNIFORM
-            return _interpolate(kept, total[:, POOLED], passed[:, POOLED], uniform)[:, None]
+            return _interpolate(kept, total[POOLED], passed[POOLED], word_count * _UNIFORM)[:, None]
 
         shared_word = pooled(words[:, POOLED] - discounts.word, 1)
         shared_stem = pooled(stems[:, -2], stems[:, -1] + 1)
         kept = stems[:, classes] - discounts.stem
-        stem = _interpolate(kept, passed[:, classes], self.passed_by_stems[views], shared_stem)
+        stem = _interpolate(kept, passed[classes], self.passed_by_stems[view], shared_stem)
         kept, lower = words[:, classes] - discounts.word, stem * shared_word / shared_stem
-        word = _interpolate(kept, total[:, classes], passed[:, classes], lower)
-        pair = _interpolate(pairs - discounts.pair, *np.hsplit(contexts, 2), word)
-
-        # The smaller class passes on more mass, and would otherwise claim every unknown word.
+        word = _interpolate(kept, total[classes], passed[classes], lower)
         known = (words[:, classes] > discounts.word) | (stems[:, classes] > discounts.stem)
-        return np.where(known.any(axis=1, keepdims=True), pair, shared_word)
+        return word, shared_word, known.any(axis=1, keepdims=True)
 
 
 def tokenize(texts: list[bytes]) -> Tokens:
     """The ids of the lower-cased words of UTF-8 texts."""
-    lowered = (text.decode(errors="replace").lower() for text in texts)
-    lists = [[*re.findall(r"\w+", text), _TEXT_BOUNDARY] for text in lowered]
-    codes, distinct = pd.factorize(np.fromiter(chain.from_iterable(lists), object))
-    words = np.fromiter(map(_word_id, distinct), np.uint64).view(np.int64)[codes]
-    numbers = np.repeat(np.arange(len(lists)), [len(one) for one in lists])
-    return Tokens(numbers, np.roll(words, 1), words)
+    lists = pc.ascii_split_whitespace(pa.array([*map(_spaced_words, texts)], pa.large_string()))
+    encoded = lists.flatten().dictionary_encode()
+    ids = _word_ids(pc.ascii_rtrim(encoded.dictionary, _TEXT_BOUNDARY))
+    words = ids[encoded.indices.to_numpy()]
+    return Tokens(pc.list_parent_indices(lists).to_numpy(), np.roll(words, 1), words)
 
 
 def pair_keys(previous: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -130,9 +155,23 @@ def level_keys(tokens: Tokens) -> list[np.ndarray]:
     return [pair_keys(previous, word), previous, word, word >> WORD_BITS]
 
 
-def _word_id(word: str) -> int:
-    stem = xxhash.xxh32_intdigest(word[:_STEM_LENGTH].encode())
-    return stem << WORD_BITS | xxhash.xxh32_intdigest(word.encode())
+def _spaced_words(text: bytes) -> bytes:
+    """A text's lower-cased words and the boundary mark, with only blanks between them."""
+    # Arrow's own Unicode rules differ from Python's, for instance in lowering a final sigma.
+    if not text.isascii():
+        text = _OTHER_SEPARATOR.sub(" ", text.decode(errors="replace").lower()).encode()
+    return (text.lower().translate(_ASCII_TO_BLANKS) + b" " + _TEXT_BOUNDARY).lstrip()
+
+
+def _word_ids(words: pa.Array) -> np.ndarray:
+    stems = pc.utf8_slice_codeunits(words, 0, _STEM_LENGTH).dictionary_encode()
+    stem_hashes = _hashes(stems.dictionary)[stems.indices.to_numpy()]
+    return (stem_hashes << WORD_BITS | _hashes(words)).view(np.int64)
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    encoded = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh32_intdigest, encoded), np.uint64, len(encoded))
 
 
 def _interpolate(
