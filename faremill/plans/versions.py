trip_version_history: keep a hot trip's blocks small

Symptom: With a fifth of 27 million records on one trip, numbering only the repeated trips took 218 MB in a task, against 185 MB for numbering all.
Evidence: Spark's event log shows the 80 blocks merged into 37 of up to 551,773 rows, as a hot trip's records compress well.
Fix: Leave the blocks of that numbering unmerged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2427 -> 1566 s, shuffle 7.25 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 5.17 -> 3.25 GB, longest task 28 -> 24 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 11192 -> 6452 s, shuffle 43.12 -> 27.34 GB, spill 0.99 -> 0.00 GB, read 30.70 -> 19.78 GB, longest task 55 -> 47 s, peak JVM execution memory of a task 940 -> 772 MB; with hot keys, at 1 GB of input CPU 1987 -> 1426 s, shuffle 6.98 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 5.15 -> 3.20 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from faremill.operators.ordering import with_row_number, with_running_totals
 from faremill.operators.trips import decode_messages, is_complete, once_per_message
 from faremill.schemas import FIELD_NAMES, TRIP_KEY
+from faremill.session import overridden
 from faremill.sources.scratch import materialize, materialize_apart
 
 _ORDER = ["is_message", "msg_offset", "is_anomaly"]
 
+# A hot trip's records compress so well that Spark would merge too many of them into one block.
+_UNMERGED_BLOCKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 def write_version_history(
     trips: DataFrame, anomalies: DataFrame, messages: DataFrame, target: str
@@ -27,8 +31,9 @@ def write_version_history(
     records = materialize(_records(trips, anomalies, messages))
     # Most trips have a single record, which needs neither a number nor a neighbour.
     repeated, single = _repeated_and_single(records)
-    numbered = materialize(with_running_totals(repeated, TRIP_KEY, _ORDER, records=F.lit(1)))
-    compared = _with_neighbour(numbered, "running_records", -1)
+    with overridden(trips.sparkSession, _UNMERGED_BLOCKS):
+        numbered = with_running_totals(repeated, TRIP_KEY, _ORDER, records=F.lit(1))
+    compared = _with_neighbour(materialize(numbered), "running_records", -1)
     starts = compared.withColumn("changed_fields", _changed_fields()).drop("neighbour")
     starts = starts.where(~F.col("changed_fields").eqNullSafe(""))
     starts = materialize(with_row_number(starts, TRIP_KEY, ["running_records"]))

@@ -30,6 +30,13 @@ def test_a_hot_trip_is_followed_across_tasks(spark, tables, configure):
     assert_matches_sql(history, folder, load_sql("trip_version_history"))
 
 
+def test_a_hot_trip_is_numbered_in_all_shuffle_partitions(spark, tables):
+    folder = tables(trip_messages=[message(n, trip()) for n in range(2000)]).root
+    with patch.object(versions, "_with_neighbour", wraps=versions._with_neighbour) as compare:
+        trip_version_history(spark, folder)
+    assert len(compare.call_args_list[0].args[0].inputFiles()) == 8
+
+
 def test_odd_trip_keys_are_grouped_by_their_values(spark, tables):
     keys = [
         *({"trip_distance": distance} for distance in (0.0, -0.0, NAN, -NAN)),
